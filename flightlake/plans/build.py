@@ -33,40 +33,52 @@ def merge_frames(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFra
 
 
 def touched_dates(batch: DataFrame, instant: str) -> list:
-    """UTC dates present in a batch (one row per date reaches the driver)."""
+    """UTC dates present in a batch, None for rows without an instant.
+
+    One row per date reaches the Spark driver.
+    """
     return [r[0] for r in batch.select(F.to_date(instant).alias("d")).distinct().collect()]
 
 
+def in_dates(col: str, dates: list) -> Column:
+    """``col`` is one of ``dates``; None in the list selects NULL."""
+    known = [d for d in dates if d is not None]
+    cond = F.col(col).isin(known) if known else F.lit(False)
+    return cond | F.col(col).isNull() if None in dates else cond
+
+
+def _text(dates: list) -> list:
+    return [None if d is None else d.isoformat() for d in dates]
+
+
 def merge_into(wh: Warehouse, logical: str, batch: DataFrame) -> list:
-    """Merges ``batch`` into a fact table, rewriting only the dates it touches."""
-    instant = FACT_INSTANT[logical]
-    dates = touched_dates(batch, instant)
+    """Merges ``batch`` into a fact table, rewriting only the dates it touches.
+
+    Equal keys have equal instants, so every target row a batch row can
+    replace lives in one of the batch's own date partitions.
+    """
+    dates = touched_dates(batch, FACT_INSTANT[logical])
     if not dates:
         return []
-    current = wh.read_stored(logical).filter(F.col("event_date").isin(dates))
+    current = wh.read_stored(logical).filter(in_dates("event_date", dates))
     merged = merge_frames(current.select(*S.LAYER_SCHEMAS[logical].fieldNames()), batch, FACT_KEYS[logical])
-    # The merged rows are materialised in their new location before the old
-    # partitions are released, so reading and replacing never overlap.
-    wh.swap_partitions(logical, merged, [None if d is None else d.isoformat() for d in dates if d is not None])
-    null_dates = [d for d in dates if d is None]
-    if null_dates:
-        # Rows without an instant cannot be matched by key: they are appended.
-        wh.append(logical, batch.filter(F.col(instant).isNull()))
+    # The merged rows are written to a new folder before the partitions are
+    # repointed, so reading the old rows and replacing them never overlap.
+    wh.swap_partitions(logical, merged, _text(dates))
     return dates
 
 
 def replace_range(wh: Warehouse, logical: str, rows: DataFrame, first: dt.date, last: dt.date) -> None:
-    """Makes the table's rows dated in [first, last] exactly ``rows`` in that range."""
-    instant = FACT_INSTANT[logical]
-    in_range = rows.filter(F.to_date(instant).between(F.lit(first), F.lit(last)))
+    """Makes the table's rows dated in [first, last] exactly ``rows`` in that range.
+
+    Partitions of the range are taken from the catalog; dates that have no
+    rows any more are unregistered, dates outside the range are untouched.
+    """
+    in_range = rows.filter(F.to_date(FACT_INSTANT[logical]).between(F.lit(first), F.lit(last)))
     existing = [
-        r[0]
-        for r in wh.read_stored(logical).select("event_date").distinct().collect()
-        if r[0] is not None and first <= r[0] <= last
+        v for v in wh.partition_values(logical) if v is not None and first <= dt.date.fromisoformat(v) <= last
     ]
-    fresh = touched_dates(in_range, instant)
-    dates = sorted({d for d in existing + fresh if d is not None})
-    wh.swap_partitions(logical, in_range, [d.isoformat() for d in dates])
+    wh.swap_partitions(logical, in_range, existing, include_new=True)
 
 
 def build_facts(wh: Warehouse, lay: Layers, typed: DataFrame, stamp: Column | None = None) -> None:
@@ -92,9 +104,9 @@ def refresh_marts_for_dates(wh: Warehouse, dates: list, report_tz: str = "UTC")
     if not dates:
         return
     stamp = F.lit(dt.datetime.now())
-    iso = [d.isoformat() for d in dates]
-    perf = wh.read_stored(S.PERFORMED_TABLE).filter(F.col("event_date").isin(dates))
-    canc = wh.read_stored(S.CANCELLED_TABLE).filter(F.col("event_date").isin(dates))
+    iso = _text(dates)
+    perf = wh.read_stored(S.PERFORMED_TABLE).filter(in_dates("event_date", dates))
+    canc = wh.read_stored(S.CANCELLED_TABLE).filter(in_dates("event_date", dates))
     delays = marts.flight_delays(perf.select(*S.PERFORMED_COLUMNS), report_tz, stamp)
     cancels = marts.flight_cancellations(canc.select(*S.CANCELLED_COLUMNS), report_tz, stamp)
     wh.swap_partitions(S.DELAY_MART_TABLE, delays, iso)

@@ -65,7 +65,7 @@ def merge_batch(wh: Warehouse, lay: Layers, folder_date: str) -> list:
     batch = lay.typed_for_folders(lambda c: c >= d)
     touched = build.merge_into(wh, S.PERFORMED_TABLE, lay.performed_from(batch, processed_dttm=stamp))
     touched_c = build.merge_into(wh, S.CANCELLED_TABLE, lay.cancelled_from(batch, processed_dttm=stamp))
-    return sorted({t for t in touched + touched_c if t is not None})
+    return list(dict.fromkeys(touched + touched_c))
 
 
 def refresh_marts_incremental(wh: Warehouse, lay: Layers, folder_date: str) -> DataFrame:
@@ -78,7 +78,7 @@ def refresh_marts_incremental(wh: Warehouse, lay: Layers, folder_date: str) -> D
     batch = lay.typed_for_folders(lambda c: c >= d)
     touched = build.merge_into(wh, S.PERFORMED_TABLE, lay.performed_from(batch, processed_dttm=stamp))
     touched_c = build.merge_into(wh, S.CANCELLED_TABLE, lay.cancelled_from(batch, processed_dttm=stamp))
-    build.refresh_marts_for_dates(wh, sorted({t for t in touched + touched_c if t is not None}))
+    build.refresh_marts_for_dates(wh, list(dict.fromkeys(touched + touched_c)))
     return wh.read(S.DELAY_MART_TABLE)
 
 

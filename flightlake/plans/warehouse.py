@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ PARTITION_COLUMN = {
     S.CANCEL_MART_TABLE: "flight_date",
 }
 FACT_INSTANT = {S.PERFORMED_TABLE: "flight_dttm_local", S.CANCELLED_TABLE: "sched_dttm_local"}
+# Folder name Spark gives the partition of NULL values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _ddl_type(dtype) -> str:
@@ -135,53 +138,65 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.table_name(logical))
 
     def replace(self, logical: str, df: DataFrame) -> str:
-        """Writes a new version of the whole table and repoints the table to it."""
+        """Replaces the whole table with ``df``'s rows.
+
+        An unpartitioned table gets a new version folder and the table is
+        repointed to it in one catalog change.  A partitioned table has each
+        partition repointed (new ones added, vanished ones unregistered), so
+        every partition switches as a unit; old files stay where they were.
+        """
+        part = PARTITION_COLUMN.get(logical)
+        if part is not None:
+            return self.swap_partitions(logical, df, self.partition_values(logical), include_new=True)
         version = f"v{uuid.uuid4().hex[:12]}"
         path = self.location(logical, version)
-        writer = self._storage_frame(logical, df).write.mode("errorifexists")
-        _, part = self.storage_schema(logical)
-        if part is not None:
-            writer = writer.partitionBy(part[0])
-        writer.parquet(path)
+        self._storage_frame(logical, df).write.mode("errorifexists").parquet(path)
         name = self.table_name(logical)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        if part is not None:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(name)
         return path
 
-    def swap_partitions(self, logical: str, df: DataFrame, replaced: list) -> str:
+    def partition_values(self, logical: str) -> list:
+        """Registered partition values of a table, from the catalog (no data read).
+
+        Values are text; None stands for the NULL partition.
+        """
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.table_name(logical)}").collect()
+        values = [unquote(r[0].split("=", 1)[1]) for r in rows]
+        return [None if v == NULL_PARTITION else v for v in values]
+
+    def swap_partitions(self, logical: str, df: DataFrame, replaced: list, include_new: bool = False) -> str:
         """Replaces whole partitions by repointing them, one metadata change each.
 
-        ``df`` holds the new rows of the partitions listed in ``replaced``.  The
-        rows go to a new directory; each listed partition is then pointed at its
-        new files, or unregistered when it has no new rows.  Other partitions
-        and the old files are untouched.
+        ``df`` holds the new rows of the partitions listed in ``replaced`` (text
+        values, None for the NULL partition).  The rows go to a new folder; each
+        listed partition is then pointed at its new files, or unregistered when
+        it has no new rows.  Other partitions and the old files are untouched.
+        With ``include_new`` every partition present in ``df`` is registered too.
         """
         part = PARTITION_COLUMN[logical]
         name = self.table_name(logical)
         path = self.location(logical, f"v{uuid.uuid4().hex[:12]}")
-        frame = self._storage_frame(logical, df)
-        frame.write.mode("errorifexists").partitionBy(part).parquet(path)
+        self._storage_frame(logical, df).write.mode("errorifexists").partitionBy(part).parquet(path)
         written = self._partition_values(path, part)
-        for value in replaced:
-            spec = f"(`{part}` = '{value}')"
+        targets = list(dict.fromkeys(list(replaced) + (sorted(written, key=str) if include_new else [])))
+        for value in targets:
+            spec = f"(`{part}` = NULL)" if value is None else f"(`{part}` = '{value}')"
+            folder = NULL_PARTITION if value is None else value
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION {spec}")
             if value in written:
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION {spec}")
-                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION {spec} LOCATION '{path}/{part}={value}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION {spec}")
+                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION {spec} LOCATION '{path}/{part}={folder}'")
         self.spark.catalog.refreshTable(name)
         return path
 
     def _partition_values(self, path: str, part: str) -> set:
-        """Partition values present under a freshly written folder (text form)."""
+        """Partition values present under a freshly written folder (text; None for NULL)."""
         try:
             values = self.spark.read.parquet(path).select(part).distinct().collect()
         except AnalysisException:
             # Nothing was written: the new rows were empty.
             return set()
-        return {str(r[0]) for r in values}
+        return {None if r[0] is None else str(r[0]) for r in values}
 
     # ------------------------------------------------------------- publishing
 
