@@ -79,7 +79,23 @@ def is_valid_ymd(c) -> Column:
     return F.coalesce(parse_ymd(c).isNotNull(), F.lit(False))
 
 
+# Unit separator: never part of a plain decimal, so it can join several values.
+_SEP = "\u001f"
+_ALL_PLAIN = "^(" + PLAIN_DECIMAL[1:-1] + ")(" + _SEP + PLAIN_DECIMAL[1:-1] + ")*$"
+
+
+def all_plain_decimals(cols: list[str]) -> Column:
+    """True when every non-NULL value among ``cols`` is a plain decimal.
+
+    The values are joined (``concat_ws`` skips NULLs) and matched by one
+    regular expression, which keeps the generated code small; a value holding
+    the separator is itself not a plain decimal, so joining cannot hide one.
+    """
+    joined = F.concat_ws(_SEP, *[empty_to_null(c) for c in cols])
+    return (joined == F.lit("")) | joined.rlike(_ALL_PLAIN)
+
+
 def is_bad_decimal(c) -> Column:
-    """True for a non-NULL value that is not a plain decimal."""
-    c = _col(c)
+    """True for a value that is not NULL (or empty) and not a plain decimal."""
+    c = empty_to_null(c)
     return c.isNotNull() & ~F.coalesce(is_plain_decimal(c), F.lit(False))

@@ -24,8 +24,13 @@ def _col(c) -> Column:
 
 
 def cents(c) -> Column:
-    """A decimal with two places as a whole number of hundredths."""
-    return (_col(c) * F.lit(100)).cast("long")
+    """A decimal(12,2) as a whole number of hundredths.
+
+    Computed in double precision and rounded: every decimal(12,2) value times
+    100 is an integer below 2**53, so the result is exact, and it avoids the
+    arbitrary-precision path that wide decimal arithmetic takes.
+    """
+    return F.round(_col(c).cast("double") * F.lit(100.0)).cast("long")
 
 
 def _half_away_div(num: Column, den: Column) -> Column:

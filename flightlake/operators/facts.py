@@ -15,20 +15,45 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.classify import delay_reason, flight_type
 from flightlake.functions.timefn import add_minutes, hhmm_wallclock, wallclock_to_utc
-from flightlake.operators.dimensions import airport_lookup, with_zone
+from flightlake.functions.timefn import UTC
+from flightlake.operators.dimensions import airport_lookup, zone_lookup
 from flightlake.schemas import CANCELLED_COLUMNS, CAUSE_COLUMNS, PERFORMED_COLUMNS
 
 
+def _joined(flights: DataFrame, airports: DataFrame, zones: DataFrame) -> DataFrame:
+    """Flights with the origin zone and both airports' lookups (left joins)."""
+    origin = airport_lookup(airports, "origin")
+    dest = airport_lookup(airports, "dest").drop("dest_airport_type")
+    return (
+        flights.join(zone_lookup(zones), "origin_code", "left")
+        .join(origin, "origin_code", "left")
+        .join(dest, "dest_code", "left")
+    )
+
+
+def _zone() -> Column:
+    return F.coalesce(F.col("_zone"), F.lit(UTC))
+
+
+def _sched_instant() -> Column:
+    """The scheduled HHMM on the flight date, read in the origin's zone, as UTC."""
+    wall = hhmm_wallclock(F.col("flight_dt"), F.col("scheduled_dep_tm"))
+    return wallclock_to_utc(wall, _zone())
+
+
 def with_instants(flights: DataFrame, zones: DataFrame) -> DataFrame:
     """Adds zone, sched_instant_utc and dep_instant_utc to staged flights.
 
     The scheduled ``HHMM`` on the flight date is read as wall-clock time in the
     origin's zone; the departure delay (NULL as 0) is added after conversion.
     """
-    f = with_zone(flights, zones)
-    wall = hhmm_wallclock(F.col("flight_dt"), F.col("scheduled_dep_tm"))
-    f = f.withColumn("sched_instant_utc", wallclock_to_utc(wall, F.col("zone")))
-    return f.withColumn("dep_instant_utc", add_minutes(F.col("sched_instant_utc"), F.col("dep_delay_min")))
+    sched = _sched_instant()
+    return flights.join(zone_lookup(zones), "origin_code", "left").select(
+        *[F.col(c) for c in flights.columns],
+        _zone().alias("zone"),
+        sched.alias("sched_instant_utc"),
+        add_minutes(sched, F.col("dep_delay_min")).alias("dep_instant_utc"),
+    )
 
 
 def departure_instants(typed: DataFrame, zones: DataFrame) -> DataFrame:
@@ -38,22 +63,14 @@ def departure_instants(typed: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def with_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Adds origin and destination keys, countries and the origin's type."""
-    origin = airport_lookup(airports, "origin")
-    dest = airport_lookup(airports, "dest").drop("dest_airport_type")
-    f = flights.join(origin, "origin_code", "left").join(dest, "dest_code", "left")
-    return f.withColumn("flight_type", flight_type("origin_country", "dest_country"))
-
-
 def _processed(processed_dttm: Column | None) -> Column:
     return (F.current_timestamp() if processed_dttm is None else processed_dttm).alias("processed_dttm")
 
 
-def performed_rows(typed: DataFrame, airports: DataFrame, zones: DataFrame) -> DataFrame:
-    """Performed flights enriched with instants and airports, before projection."""
-    flown = typed.filter(F.col("cancelled") == F.lit(False))
-    return with_airports(with_instants(flown, zones), airports)
+def _common(name: str) -> Column:
+    if name == "flight_type":
+        return flight_type("origin_country", "dest_country").alias(name)
+    return F.col(name)
 
 
 def flights_performed(
@@ -63,15 +80,19 @@ def flights_performed(
     processed_dttm: Column | None = None,
     extra: tuple = (),
 ) -> DataFrame:
-    """The performed-flights fact (cancelled false; NULL status reaches neither fact)."""
-    rows = performed_rows(typed, airports, zones)
-    cols = {
-        "flight_dttm_local": F.col("dep_instant_utc"),
-        "delay_reasons_code": delay_reason("dep_delay_min", CAUSE_COLUMNS),
+    """The performed-flights fact (cancelled false; NULL status reaches neither fact).
+
+    One projection over the three joins: instants, classes and the first
+    delay reason are computed in the same generated code.
+    """
+    flown = typed.filter(F.col("cancelled") == F.lit(False))
+    special = {
+        "flight_dttm_local": add_minutes(_sched_instant(), F.col("dep_delay_min")).alias("flight_dttm_local"),
+        "delay_reasons_code": delay_reason("dep_delay_min", CAUSE_COLUMNS).alias("delay_reasons_code"),
         "processed_dttm": _processed(processed_dttm),
     }
-    out = [cols.get(c, F.col(c)).alias(c) for c in PERFORMED_COLUMNS]
-    return rows.select(*out, *extra)
+    out = [special.get(c, _common(c)) for c in PERFORMED_COLUMNS]
+    return _joined(flown, airports, zones).select(*out, *_extra(extra))
 
 
 def flights_cancelled(
@@ -83,10 +104,20 @@ def flights_cancelled(
 ) -> DataFrame:
     """The cancelled-flights fact, at the scheduled instant with no delay added."""
     cancelled = typed.filter(F.col("cancelled") == F.lit(True))
-    rows = with_airports(with_instants(cancelled, zones), airports)
-    cols = {
-        "sched_dttm_local": F.col("sched_instant_utc"),
+    special = {
+        "sched_dttm_local": _sched_instant().alias("sched_dttm_local"),
         "processed_dttm": _processed(processed_dttm),
     }
-    out = [cols.get(c, F.col(c)).alias(c) for c in CANCELLED_COLUMNS]
-    return rows.select(*out, *extra)
+    out = [special.get(c, _common(c)) for c in CANCELLED_COLUMNS]
+    return _joined(cancelled, airports, zones).select(*out, *_extra(extra))
+
+
+def _extra(extra: tuple) -> list[Column]:
+    """Extra output columns; ``zone`` refers to the zone that produced the row."""
+    cols = []
+    for c in extra:
+        if isinstance(c, str) and c == "zone":
+            cols.append(_zone().alias("zone"))
+        else:
+            cols.append(c)
+    return cols

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.cleaning import (
+    all_plain_decimals,
     empty_to_null,
     is_bad_decimal,
     is_valid_ymd,
@@ -27,6 +28,7 @@ from flightlake.schemas import (
     STAGING_NAMES,
     TYPED_FLIGHT_COLUMNS,
 )
+from flightlake.schemas import DEC
 from flightlake.sources.landing import discover_files, folder_prefix, header_contract
 
 # Rejection reasons, in the order they are tested.
@@ -36,10 +38,8 @@ SAMPLE_SIZE = 5
 
 
 def _any_bad_value() -> Column:
-    bad = ~is_valid_ymd("flightdate")
-    for c in NUMERIC_RAW_COLUMNS:
-        bad = bad | is_bad_decimal(c)
-    return bad
+    """A line with an invalid flight date or a non-plain numeric value."""
+    return ~is_valid_ymd("flightdate") | ~all_plain_decimals(NUMERIC_RAW_COLUMNS)
 
 
 def line_stats(records: DataFrame) -> DataFrame:
@@ -97,27 +97,31 @@ def accepted_files(records: DataFrame, landing: DataFrame) -> DataFrame:
     return file_verdicts(records, landing).filter("accepted").select("path", "folder_date", "modified_at")
 
 
-def type_lines(records: DataFrame) -> DataFrame:
+def type_lines(records: DataFrame, checked: bool = True) -> DataFrame:
     """Renames and types raw lines into the staging columns.
 
     Text is kept exactly (empty becomes NULL), decimals round half away from
-    zero to two places and ``cancelled`` is true when numerically 1.  Values
-    that do not parse become NULL; acceptance is decided by the verdicts.
+    zero to two places and ``cancelled`` is true when numerically 1.  With
+    ``checked`` the lines belong to accepted files, whose values are already
+    known to be plain decimals and real dates, so they are cast directly;
+    otherwise values that do not parse become NULL.
     """
-    cols = []
+    exprs = {}
     for raw in RAW_FLIGHT_COLUMNS:
         name = STAGING_NAMES[raw]
         if raw == "flightdate":
-            cols.append(parse_ymd(raw).alias(name))
+            exprs[name] = F.try_to_date(raw, "yyyy-M-d") if checked else parse_ymd(raw)
         elif raw in DECIMAL_RAW_COLUMNS:
-            cols.append(to_decimal(raw).alias(name))
+            exprs[name] = F.col(raw).try_cast(DEC) if checked else to_decimal(raw)
         elif raw == "cancelled":
-            cols.append(to_flag(raw).alias(name))
+            exprs[name] = F.col(raw).try_cast("decimal(38,10)") == F.lit(1) if checked else to_flag(raw)
         else:
-            cols.append(empty_to_null(raw).alias(name))
-    typed = records.select(*cols, "source_file", F.col("record_no").cast("int").alias("record_no"))
-    typed = typed.withColumn("year", F.year("flight_dt")).withColumn("month", F.month("flight_dt"))
-    return typed.select(*TYPED_FLIGHT_COLUMNS)
+            exprs[name] = empty_to_null(raw)
+    exprs["year"] = F.year(exprs["flight_dt"])
+    exprs["month"] = F.month(exprs["flight_dt"])
+    exprs["source_file"] = F.col("source_file")
+    exprs["record_no"] = F.col("record_no").cast("int")
+    return records.select(*[exprs[c].alias(c) for c in TYPED_FLIGHT_COLUMNS])
 
 
 def typed_flights(records: DataFrame, landing: DataFrame) -> DataFrame:
@@ -155,6 +159,8 @@ def invalid_values_by_file(records: DataFrame, landing: DataFrame) -> DataFrame:
     """Per file and raw column, the values that fail typing."""
     headers = header_contract(landing).select(F.col("path").alias("source_file"), "n_header_fields")
     lines = records.filter(F.col("source_file").endswith(FLIGHT_FILE_SUFFIX)).join(headers, "source_file", "left")
+    # One cheap test first; the per-column tests run on bad lines only.
+    lines = lines.filter(line_is_bad(F.col("n_header_fields")))
     bad = lines.select(
         "source_file", "record_no", F.explode(_bad_entries(F.col("n_header_fields"))).alias("e")
     ).select("source_file", "record_no", "e.column_name", "e.example")

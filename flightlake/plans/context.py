@@ -26,7 +26,7 @@ class Layers:
 
     @property
     def spark(self) -> SparkSession:
-        return self.inputs.records.sparkSession
+        return self.inputs.landing.sparkSession
 
     @cached_property
     def verdicts(self) -> DataFrame:

@@ -193,7 +193,7 @@ def build_flight_cancellations(spark: SparkSession, base_dir: str, report_tz: st
 def flight_delays_local_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delay mart by the origin's local clock; each fact row keeps its zone."""
     lay = _layers(spark, base_dir)
-    fact = lay.performed_from(lay.typed, extra=(F.col("zone"),))
+    fact = lay.performed_from(lay.typed, extra=("zone",))
     return marts.flight_delays_local_hour(fact)
 
 
