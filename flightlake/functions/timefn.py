@@ -6,7 +6,7 @@ depends on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UTC = "UTC"
@@ -75,3 +75,58 @@ def calendar_parts(instant) -> list[Column]:
         F.hour(t).cast("int").alias("flight_hour"),
         (F.dayofweek(t) - F.lit(1)).cast("int").alias("flight_day_of_week"),
     ]
+
+
+# Longest span an HHMM text can add to its flight date: hours and minutes are two
+# digits each, so at most 99:99, a little over four days.
+MAX_HHMM_DAYS = 5
+
+
+def zone_offset_calendar(zones: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Per zone and year: the UTC shift at the span's start and every change of shift.
+
+    Built with Spark's own zone rules over the days from ``first_day`` to
+    ``last_day`` (plus the longest HHMM reach).  A row holds ``start_shift``
+    (seconds to add to a wall-clock time to get UTC), ``changes`` (the days on
+    which the shift changes, with the shift from the next day on) and
+    ``last_day`` of the covered span.  One row per zone and year, so the table
+    stays small whatever the number of flights.
+    """
+    zone = F.col("zone")
+    day = F.col("day")
+    grid = zones.select(zone).distinct().select(
+        zone, F.explode(F.sequence(first_day, F.date_add(last_day, MAX_HHMM_DAYS))).alias("day")
+    )
+    midnight = day.cast("timestamp_ntz")
+    next_midnight = F.date_add(day, 1).cast("timestamp_ntz")
+    shift = F.timestamp_diff("SECOND", midnight, wallclock_to_utc(midnight, zone))
+    shift_next = F.timestamp_diff("SECOND", next_midnight, wallclock_to_utc(next_midnight, zone))
+    days = grid.select(zone, day, F.year(day).alias("year"), shift.alias("shift"), shift_next.alias("shift_next"))
+    change = F.when(
+        F.col("shift") != F.col("shift_next"), F.struct(day.alias("day"), F.col("shift_next").alias("shift"))
+    )
+    return days.groupBy("zone", "year").agg(
+        F.min_by("shift", "day").alias("start_shift"),
+        F.array_sort(F.collect_list(change)).alias("changes"),
+        F.max("day").alias("last_day"),
+    )
+
+
+def wallclock_to_utc_by_calendar(wallclock, zone, zone_calendar_prefix: str = "_zc") -> Column:
+    """UTC instant of a wall-clock time using a joined zone calendar row.
+
+    Expects the columns ``{p}_start_shift``, ``{p}_changes`` and ``{p}_last_day``
+    (as joined from ``zone_offset_calendar`` on the zone and the wall-clock
+    year).  Days on which the shift changes, and times outside the
+    calendar, take the exact conversion; every other time is one addition.
+    """
+    p = zone_calendar_prefix
+    wall = _col(wallclock)
+    day = F.to_date(wall)
+    changes = F.col(f"{p}_changes")
+    before = F.filter(changes, lambda c: c["day"] < day)
+    shift = F.coalesce(F.try_element_at(before, F.lit(-1))["shift"], F.col(f"{p}_start_shift"))
+    on_change_day = F.exists(changes, lambda c: c["day"] == day)
+    covered = F.col(f"{p}_start_shift").isNotNull() & (day <= F.col(f"{p}_last_day")) & ~on_change_day
+    fast = wall + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), shift.cast("decimal(18,6)"))
+    return F.when(covered, fast).otherwise(wallclock_to_utc(wall, _col(zone)))

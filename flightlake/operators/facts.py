@@ -14,31 +14,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.classify import delay_reason, flight_type
-from flightlake.functions.timefn import add_minutes, hhmm_wallclock, wallclock_to_utc
+from flightlake.functions.timefn import (
+    add_minutes,
+    hhmm_wallclock,
+    wallclock_to_utc,
+    wallclock_to_utc_by_calendar,
+)
 from flightlake.functions.timefn import UTC
 from flightlake.operators.dimensions import airport_lookup, zone_lookup
 from flightlake.schemas import CANCELLED_COLUMNS, CAUSE_COLUMNS, PERFORMED_COLUMNS
 
 
-def _joined(flights: DataFrame, airports: DataFrame, zones: DataFrame) -> DataFrame:
-    """Flights with the origin zone and both airports' lookups (left joins)."""
+def _joined(flights: DataFrame, airports: DataFrame, zones: DataFrame, calendar: DataFrame | None) -> DataFrame:
+    """Flights with the origin zone, both airports' lookups and the zone calendar.
+
+    All joins are left joins against reference data: the airport and zone
+    lookups hold a few thousand rows, the calendar one row per zone and year.
+    """
     origin = airport_lookup(airports, "origin")
     dest = airport_lookup(airports, "dest").drop("dest_airport_type")
-    return (
+    f = (
         flights.join(zone_lookup(zones), "origin_code", "left")
         .join(origin, "origin_code", "left")
         .join(dest, "dest_code", "left")
     )
+    if calendar is None:
+        return f
+    cal = calendar.select(
+        F.col("zone").alias("_zc_zone"),
+        F.col("year").alias("_zc_year"),
+        F.col("start_shift").alias("_zc_start_shift"),
+        F.col("changes").alias("_zc_changes"),
+        F.col("last_day").alias("_zc_last_day"),
+    )
+    # One row per zone and year: bounded by the zone list and the years covered.
+    on = (_zone() == F.col("_zc_zone")) & (F.year(_wall()) == F.col("_zc_year"))
+    return f.join(F.broadcast(cal), on, "left")
 
 
 def _zone() -> Column:
     return F.coalesce(F.col("_zone"), F.lit(UTC))
 
 
-def _sched_instant() -> Column:
+def _wall() -> Column:
+    return hhmm_wallclock(F.col("flight_dt"), F.col("scheduled_dep_tm"))
+
+
+def _sched_instant(calendar: DataFrame | None = None) -> Column:
     """The scheduled HHMM on the flight date, read in the origin's zone, as UTC."""
-    wall = hhmm_wallclock(F.col("flight_dt"), F.col("scheduled_dep_tm"))
-    return wallclock_to_utc(wall, _zone())
+    if calendar is None:
+        return wallclock_to_utc(_wall(), _zone())
+    return wallclock_to_utc_by_calendar(_wall(), _zone())
 
 
 def with_instants(flights: DataFrame, zones: DataFrame) -> DataFrame:
@@ -79,20 +105,24 @@ def flights_performed(
     zones: DataFrame,
     processed_dttm: Column | None = None,
     extra: tuple = (),
+    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """The performed-flights fact (cancelled false; NULL status reaches neither fact).
 
-    One projection over the three joins: instants, classes and the first
-    delay reason are computed in the same generated code.
+    One projection over the joins: instants, classes and the first delay
+    reason are computed in the same generated code.  With a zone ``calendar``
+    (``zone_offset_calendar``) most instants need no per-row zone lookup.
     """
     flown = typed.filter(F.col("cancelled") == F.lit(False))
     special = {
-        "flight_dttm_local": add_minutes(_sched_instant(), F.col("dep_delay_min")).alias("flight_dttm_local"),
+        "flight_dttm_local": add_minutes(_sched_instant(calendar), F.col("dep_delay_min")).alias(
+            "flight_dttm_local"
+        ),
         "delay_reasons_code": delay_reason("dep_delay_min", CAUSE_COLUMNS).alias("delay_reasons_code"),
         "processed_dttm": _processed(processed_dttm),
     }
     out = [special.get(c, _common(c)) for c in PERFORMED_COLUMNS]
-    return _joined(flown, airports, zones).select(*out, *_extra(extra))
+    return _joined(flown, airports, zones, calendar).select(*out, *_extra(extra))
 
 
 def flights_cancelled(
@@ -101,15 +131,16 @@ def flights_cancelled(
     zones: DataFrame,
     processed_dttm: Column | None = None,
     extra: tuple = (),
+    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """The cancelled-flights fact, at the scheduled instant with no delay added."""
     cancelled = typed.filter(F.col("cancelled") == F.lit(True))
     special = {
-        "sched_dttm_local": _sched_instant().alias("sched_dttm_local"),
+        "sched_dttm_local": _sched_instant(calendar).alias("sched_dttm_local"),
         "processed_dttm": _processed(processed_dttm),
     }
     out = [special.get(c, _common(c)) for c in CANCELLED_COLUMNS]
-    return _joined(cancelled, airports, zones).select(*out, *_extra(extra))
+    return _joined(cancelled, airports, zones, calendar).select(*out, *_extra(extra))
 
 
 def _extra(extra: tuple) -> list[Column]:

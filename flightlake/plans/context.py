@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.functions.timefn import UTC, zone_offset_calendar
 from flightlake.operators import dimensions, facts, staging
 from flightlake.sources.inputs import Inputs, read_inputs
 
@@ -30,16 +31,29 @@ class Layers:
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        return staging.file_verdicts(self.inputs.records, self.inputs.landing)
+        """One row per listed flight file with its verdict.
+
+        Several parts of a plan read it (the accepted-file filter, the date
+        span of the zone calendar, reports), so it is cached: the aggregate
+        over the flight lines runs once, and the table is one row per file.
+        """
+        return staging.file_verdicts(self.inputs.records, self.inputs.landing).cache()
 
     @cached_property
     def typed(self) -> DataFrame:
         """typed_flights: the staging rows of every accepted file."""
-        return staging.typed_flights(self.inputs.records, self.inputs.landing)
+        ok = self.verdicts.filter("accepted").select(F.col("path").alias("source_file"))
+        return staging.type_lines(self.inputs.records.join(ok, "source_file", "left_semi"))
 
     @cached_property
     def typed_with_file(self) -> DataFrame:
-        return staging.typed_with_file(self.inputs.records, self.inputs.landing)
+        ok = self.verdicts.filter("accepted").select(
+            F.col("path").alias("source_file"), "folder_date", "modified_at"
+        )
+        typed = staging.type_lines(self.inputs.records.join(ok.select("source_file"), "source_file", "left_semi"))
+        return typed.join(ok, "source_file", "inner")
+
+
 
     @cached_property
     def airports(self) -> DataFrame:
@@ -50,18 +64,35 @@ class Layers:
     def zones(self) -> DataFrame:
         return dimensions.zones_by_position(self.inputs.airport_zones)
 
+    @cached_property
+    def zone_calendar(self) -> DataFrame:
+        """Zone offsets per zone and year over the accepted files' flight dates.
+
+        The span comes from the file verdicts (scalar subqueries), so building
+        the calendar needs no extra pass over the flight lines.
+        """
+        ok = self.verdicts.filter("accepted")
+        first = ok.agg(F.min("min_flight_dt")).scalar()
+        last = ok.agg(F.max("max_flight_dt")).scalar()
+        names = self.zones.select(F.coalesce(F.col("timezone"), F.lit(UTC)).alias("zone")).unionByName(
+            self.spark.range(1).select(F.lit(UTC).alias("zone"))
+        )
+        return zone_offset_calendar(names, first, last)
+
     @cached_property
     def performed(self) -> DataFrame:
-        return facts.flights_performed(self.typed, self.airports, self.zones)
+        return self.performed_from(self.typed)
 
     @cached_property
     def cancelled(self) -> DataFrame:
-        return facts.flights_cancelled(self.typed, self.airports, self.zones)
+        return self.cancelled_from(self.typed)
 
     def performed_from(self, typed: DataFrame, **kw) -> DataFrame:
+        kw.setdefault("calendar", self.zone_calendar)
         return facts.flights_performed(typed, self.airports, self.zones, **kw)
 
     def cancelled_from(self, typed: DataFrame, **kw) -> DataFrame:
+        kw.setdefault("calendar", self.zone_calendar)
         return facts.flights_cancelled(typed, self.airports, self.zones, **kw)
 
     def typed_for_folders(self, condition) -> DataFrame:
