@@ -128,13 +128,19 @@ class Warehouse:
         self._storage_frame(logical, df).write.insertInto(self.table_name(logical), overwrite=False)
 
     def overwrite_partitions(self, logical: str, df: DataFrame) -> None:
-        """Replaces exactly the partitions present in ``df``; others stay."""
-        prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        """Replaces exactly the partitions present in ``df``; others stay.
+
+        The mode is set on the session that runs the write, which inside a
+        streaming ``foreachBatch`` is the stream's own session.
+        """
+        session = df.sparkSession
+        key = "spark.sql.sources.partitionOverwriteMode"
+        prev = session.conf.get(key)
+        session.conf.set(key, "dynamic")
         try:
             self._storage_frame(logical, df).write.insertInto(self.table_name(logical), overwrite=True)
         finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+            session.conf.set(key, prev)
         self.spark.catalog.refreshTable(self.table_name(logical))
 
     def replace(self, logical: str, df: DataFrame) -> str:
