@@ -77,11 +77,15 @@ accepted AS (
 ),
 typed AS (
   SELECT CAST(strptime(r.flightdate, '%Y-%m-%d') AS DATE) AS flight_dt,
+         year(CAST(strptime(r.flightdate, '%Y-%m-%d') AS DATE)) AS year,
+         month(CAST(strptime(r.flightdate, '%Y-%m-%d') AS DATE)) AS month,
          r.reporting_airline AS carrier_code, r.tail_number AS tail_num,
          r.flight_number_reporting_airline AS carrier_flight_number,
          r.origin AS origin_code, r.dest AS dest_code, {_dec('r.distance')} AS distance,
-         r.crsdeptime AS scheduled_dep_tm,
-         {_dec('r.depdelayminutes')} AS dep_delay_min,
+         r.crsdeptime AS scheduled_dep_tm, r.deptime AS actual_dep_tm, r.crsarrtime AS scheduled_arr_tm,
+         r.arrtime AS actual_arr_tm, r.wheelsoff AS wheels_off_tm, r.wheelson AS wheels_on_tm,
+         {_dec('r.depdelayminutes')} AS dep_delay_min, {_dec('r.arrdelayminutes')} AS arr_delay_min,
+         {_dec('r.taxiout')} AS taxi_out_min, {_dec('r.taxiin')} AS taxi_in_min,
          {_dec('r.carrierdelay')} AS carrier_delay_min, {_dec('r.weatherdelay')} AS weather_delay_min,
          {_dec('r.nasdelay')} AS nas_delay_min, {_dec('r.securitydelay')} AS security_delay_min,
          {_dec('r.lateaircraftdelay')} AS late_aircraft_min,
@@ -117,7 +121,8 @@ enriched AS (
 ),
 performed AS (
   SELECT sched_utc + to_microseconds(CAST(coalesce(dep_delay_min, 0) * 60000000 AS BIGINT)) AS flight_dttm_local,
-         carrier_code, carrier_flight_number, origin_airport_dk, origin_airport_type, flight_type, distance,
+         carrier_code, carrier_flight_number, tail_num, origin_airport_dk, dest_airport_dk, origin_country,
+         dest_country, origin_airport_type, flight_type, distance,
          dep_delay_min, carrier_delay_min, weather_delay_min, nas_delay_min, security_delay_min,
          late_aircraft_min, zone, source_file, record_no, flight_dt, folder_date,
          CASE WHEN coalesce(carrier_delay_min, 0) > 0 THEN 'CARRIER'
@@ -132,8 +137,9 @@ performed AS (
   FROM enriched WHERE cancelled = false
 ),
 cancelled_fact AS (
-  SELECT sched_utc AS sched_dttm_local, carrier_code, carrier_flight_number, origin_airport_dk,
-         origin_airport_type, flight_type, cancellation_code
+  SELECT sched_utc AS sched_dttm_local, carrier_code, carrier_flight_number, tail_num, origin_airport_dk,
+         dest_airport_dk, origin_country, dest_country, origin_airport_type, flight_type, distance, cancelled,
+         cancellation_code
   FROM enriched WHERE cancelled = true
 )"""
 )
@@ -319,3 +325,163 @@ ORACLE_SQL = {
     "load_log_summary": LOAD_LOG_SUMMARY_SQL,
     "delay_histogram": DELAY_HISTOGRAM_SQL,
 }
+
+
+TYPED_FLIGHTS_SQL = f"""
+WITH {TYPED_FLIGHTS_CTE}
+SELECT * EXCLUDE (folder_date, modified_at), CAST(cancelled AS BOOLEAN) AS cancelled FROM typed"""
+
+BUILD_FLIGHTS_PERFORMED_SQL = f"""
+WITH {FACTS_CTE}
+SELECT * FROM performed"""
+
+BUILD_FLIGHTS_CANCELLED_SQL = f"""
+WITH {FACTS_CTE}
+SELECT * FROM cancelled_fact"""
+
+DEPARTURE_INSTANTS_SQL = f"""
+WITH {FACTS_CTE}
+SELECT t.source_file, t.record_no, coalesce(z.zone, 'UTC') AS zone,
+       CAST(timezone('UTC', (CAST(t.flight_dt AS TIMESTAMP)
+            + to_hours(CAST(substr(lpad(t.scheduled_dep_tm, 4, '0'), 1, 2) AS INTEGER))
+            + to_minutes(CAST(substr(lpad(t.scheduled_dep_tm, 4, '0'), 3, 2) AS INTEGER)))
+            AT TIME ZONE coalesce(z.zone, 'UTC')) AS TIMESTAMP) AS sched_instant_utc
+FROM typed t LEFT JOIN zones z ON z.iata_code = t.origin_code"""
+
+FLIGHT_DELAYS_LOCAL_HOUR_SQL = f"""
+WITH {FACTS_CTE},
+local AS (
+  SELECT *, CAST(timezone(zone, CAST(flight_dttm_local AS TIMESTAMP) AT TIME ZONE 'UTC') AS TIMESTAMP) AS lt
+  FROM performed
+)
+SELECT CAST(lt AS DATE) AS flight_date, hour(lt) AS flight_hour, dayofweek(lt) AS flight_day_of_week,
+       carrier_code, origin_airport_dk, origin_airport_type,
+       CASE WHEN distance < 500 THEN 'short' WHEN distance < 1500 THEN 'medium' ELSE 'long' END AS flight_range,
+       {_delay_measures()}
+FROM local GROUP BY ALL"""
+
+DAILY_NETWORK_SUMMARY_SQL = f"""
+WITH {TYPED_FLIGHTS_CTE}
+SELECT flight_dt, count(*) AS lines, count(*) FILTER (WHERE cancelled = false) AS performed,
+       count(*) FILTER (WHERE cancelled = true) AS cancelled,
+       count(DISTINCT carrier_code) FILTER (WHERE cancelled = false) AS carriers,
+       count(DISTINCT origin_code) FILTER (WHERE cancelled = false) AS origins,
+       count(DISTINCT (origin_code, dest_code)) FILTER (WHERE cancelled = false AND origin_code IS NOT NULL
+                                                        AND dest_code IS NOT NULL) AS routes,
+       coalesce(sum(distance) FILTER (WHERE cancelled = false), 0) AS miles
+FROM typed GROUP BY flight_dt"""
+
+ORIGIN_CARRIER_SHARE_SQL = f"""
+WITH {FACTS_CTE},
+g AS (SELECT origin_airport_dk, carrier_code, count(*) AS flights FROM performed GROUP BY ALL)
+SELECT origin_airport_dk, carrier_code, flights,
+       {_pct('flights', 'sum(flights) OVER (PARTITION BY origin_airport_dk)')} AS share_pct,
+       dense_rank() OVER (PARTITION BY origin_airport_dk ORDER BY flights DESC) AS carrier_rank
+FROM g"""
+
+DELAY_CAUSE_SHARES_SQL = f"""
+WITH {FACTS_CTE},
+g AS (
+  SELECT carrier_code,
+         coalesce(sum({_cents('carrier_delay_min')}) FILTER (WHERE carrier_delay_min > 0), 0) AS c1,
+         coalesce(sum({_cents('weather_delay_min')}) FILTER (WHERE weather_delay_min > 0), 0) AS c2,
+         coalesce(sum({_cents('nas_delay_min')}) FILTER (WHERE nas_delay_min > 0), 0) AS c3,
+         coalesce(sum({_cents('security_delay_min')}) FILTER (WHERE security_delay_min > 0), 0) AS c4,
+         coalesce(sum({_cents('late_aircraft_min')}) FILTER (WHERE late_aircraft_min > 0), 0) AS c5
+  FROM performed GROUP BY carrier_code
+)
+SELECT carrier_code, c1 * 0.01 AS carrier_min, c2 * 0.01 AS weather_min, c3 * 0.01 AS nas_min,
+       c4 * 0.01 AS security_min, c5 * 0.01 AS late_aircraft_min, (c1 + c2 + c3 + c4 + c5) * 0.01 AS total_min,
+       {_mean('(c1 * 10000)', '(c1 + c2 + c3 + c4 + c5)')} AS carrier_pct,
+       {_mean('(c2 * 10000)', '(c1 + c2 + c3 + c4 + c5)')} AS weather_pct,
+       {_mean('(c3 * 10000)', '(c1 + c2 + c3 + c4 + c5)')} AS nas_pct,
+       {_mean('(c4 * 10000)', '(c1 + c2 + c3 + c4 + c5)')} AS security_pct,
+       {_mean('(c5 * 10000)', '(c1 + c2 + c3 + c4 + c5)')} AS late_aircraft_pct
+FROM g"""
+
+ROUTE_DELAY_RANKING_SQL = f"""
+WITH {TYPED_FLIGHTS_CTE},
+g AS (
+  SELECT origin_code, dest_code, count(*) AS flights, sum({_cents('dep_delay_min')}) AS c,
+         count(dep_delay_min) AS n
+  FROM typed WHERE cancelled = false AND origin_code IS NOT NULL AND dest_code IS NOT NULL
+  GROUP BY ALL HAVING count(*) >= 50 AND count(dep_delay_min) > 0
+)
+SELECT row_number() OVER (ORDER BY CAST(c AS DOUBLE) / n DESC, origin_code, dest_code) AS rnk,
+       origin_code, dest_code, flights, {_mean('c', 'n')} AS avg_delay_mins
+FROM g ORDER BY rnk LIMIT 20"""
+
+TOP_ROUTES_SQL = f"""
+WITH {FACTS_CTE},
+g AS (
+  SELECT t.origin_code, ao.name AS origin_airport_name, t.dest_code, ad.name AS dest_airport_name,
+         count(*) AS flights_cnt
+  FROM typed t
+  LEFT JOIN airports ao ON ao.iata_code = t.origin_code
+  LEFT JOIN airports ad ON ad.iata_code = t.dest_code
+  GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY flights_cnt DESC, origin_code NULLS LAST, dest_code NULLS LAST,
+                          origin_airport_name NULLS LAST, dest_airport_name NULLS LAST) AS rnk, *
+FROM g ORDER BY rnk LIMIT 10"""
+
+ZONE_COVERAGE_SQL = f"""
+WITH {TYPED_FLIGHTS_CTE}
+SELECT origin_code, count(*) AS flights,
+       origin_code IN (SELECT iata_code FROM airport_directory WHERE iata_code IS NOT NULL) AS in_directory
+FROM typed
+WHERE origin_code IS NOT NULL
+  AND origin_code NOT IN (SELECT iata_code FROM airport_zones WHERE iata_code IS NOT NULL AND timezone IS NOT NULL)
+GROUP BY origin_code"""
+
+AIRPORT_CODE_CONFLICTS_SQL = """
+WITH d AS (SELECT iata_code, count(*) AS directory_rows FROM airport_directory WHERE iata_code IS NOT NULL GROUP BY 1),
+     z AS (SELECT iata_code, count(*) AS zone_rows, count(DISTINCT timezone) AS distinct_zones
+           FROM airport_zones WHERE iata_code IS NOT NULL GROUP BY 1)
+SELECT coalesce(d.iata_code, z.iata_code) AS iata_code, coalesce(directory_rows, 0) AS directory_rows,
+       coalesce(zone_rows, 0) AS zone_rows, coalesce(distinct_zones, 0) AS distinct_zones
+FROM d FULL JOIN z ON d.iata_code = z.iata_code
+WHERE coalesce(directory_rows, 0) > 1 OR coalesce(zone_rows, 0) > 1 OR coalesce(distinct_zones, 0) > 1"""
+
+LATEST_SUCCESS_SQL = """
+SELECT id, flow_name, source_file, flight_dt, rows_loaded, error_message, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY flow_name, source_file ORDER BY loaded_at DESC, id DESC) AS rn
+  FROM load_ledger WHERE status = 'success') WHERE rn = 1"""
+
+DUPLICATE_LOADS_SQL = """
+SELECT flow_name, source_file, count(*) AS success_rows_cnt FROM load_ledger
+WHERE flow_name = 'stg_flights_raw' AND status = 'success' GROUP BY ALL HAVING count(*) > 1"""
+
+REJECT_EMPTY_FILES_SQL = """
+SELECT path, header_line FROM landing_files
+WHERE starts_with(path, 'ontime/') AND ends_with(path, '.csv.gz')
+  AND path NOT IN (SELECT DISTINCT source_file FROM flight_records WHERE source_file IS NOT NULL)"""
+
+CHECK_FACT_KEY_UNIQUE_SQL = f"""
+WITH {FACTS_CTE}
+SELECT 'dds.flights_performed' AS fact, carrier_flight_number, flight_dttm_local AS instant, origin_airport_dk,
+       count(*) AS fact_rows
+FROM performed GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT 'dds.flights_cancelled', carrier_flight_number, sched_dttm_local, origin_airport_dk, count(*)
+FROM cancelled_fact GROUP BY ALL HAVING count(*) > 1"""
+
+ORACLE_SQL.update(
+    {
+        "typed_flights": TYPED_FLIGHTS_SQL,
+        "build_flights_performed": BUILD_FLIGHTS_PERFORMED_SQL,
+        "build_flights_cancelled": BUILD_FLIGHTS_CANCELLED_SQL,
+        "flight_delays_local_hour": FLIGHT_DELAYS_LOCAL_HOUR_SQL,
+        "daily_network_summary": DAILY_NETWORK_SUMMARY_SQL,
+        "origin_carrier_share": ORIGIN_CARRIER_SHARE_SQL,
+        "delay_cause_shares": DELAY_CAUSE_SHARES_SQL,
+        "route_delay_ranking": ROUTE_DELAY_RANKING_SQL,
+        "top_routes": TOP_ROUTES_SQL,
+        "zone_coverage": ZONE_COVERAGE_SQL,
+        "airport_code_conflicts": AIRPORT_CODE_CONFLICTS_SQL,
+        "latest_success": LATEST_SUCCESS_SQL,
+        "duplicate_loads": DUPLICATE_LOADS_SQL,
+        "reject_empty_files": REJECT_EMPTY_FILES_SQL,
+        "check_fact_key_unique": CHECK_FACT_KEY_UNIQUE_SQL,
+    }
+)
