@@ -35,11 +35,15 @@ def earliest_folder_date(spark: SparkSession, base_dir: str) -> str:
 
 
 def latest_accepted_folder_date(spark: SparkSession, base_dir: str) -> str:
+    """The latest folder date of an accepted file, else of any valid folder (one-row job)."""
     lay = _layers(spark, base_dir)
-    row = lay.verdicts.filter("accepted").agg(F.max("folder_date").alias("d")).first()
-    if row is None or row["d"] is None:
-        raise landing_src.LandingError("no accepted flight file")
-    return row["d"].isoformat()
+    row = lay.verdicts.agg(
+        F.max(F.when(F.col("accepted"), F.col("folder_date"))).alias("ok"), F.max("folder_date").alias("any")
+    ).first()
+    d = row["ok"] or row["any"]
+    if d is None:
+        raise landing_src.LandingError("no flight file under a valid folder date")
+    return d.isoformat()
 
 
 # ----------------------------------------------------------------- landing and staging

@@ -145,7 +145,9 @@ def hourly_delay_partials(landing: DataFrame, airports: DataFrame, zones: DataFr
         typed = staging.type_lines(accepted_lines(batch, landing))
         fact = facts.flights_performed(typed, airports, zones)
         return fact.groupBy(
-            F.window("flight_dttm_local", "1 hour").start.alias("window_start"), "carrier_code", "origin_airport_dk"
+            F.window("flight_dttm_local", "1 hour").start.cast("timestamp_ntz").alias("window_start"),
+            "carrier_code",
+            "origin_airport_dk",
         ).agg(
             F.count(F.lit(1)).alias("total_flights"),
             F.count_if(F.col("dep_delay_min") > F.lit(0)).alias("total_delayed_flights"),
@@ -156,9 +158,32 @@ def hourly_delay_partials(landing: DataFrame, airports: DataFrame, zones: DataFr
     return partial
 
 
+HOURLY_PARTIAL_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("carrier_code", T.StringType()),
+        T.StructField("origin_airport_dk", T.LongType()),
+        T.StructField("total_flights", T.LongType()),
+        T.StructField("total_delayed_flights", T.LongType()),
+        T.StructField("delay_cents", T.LongType()),
+        T.StructField("delay_values", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+CANCEL_PARTIAL_SCHEMA = T.StructType(
+    [
+        T.StructField("flight_date", T.DateType()),
+        T.StructField("origin_airport_dk", T.LongType()),
+        T.StructField("cancellation_code", T.StringType()),
+        T.StructField("cancelled_flights", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 def hourly_delays_result(spark: SparkSession, path: str) -> DataFrame:
     """The continuously maintained hourly delays: the sum of all batch partials."""
-    parts = spark.read.parquet(path)
+    parts = spark.read.schema(HOURLY_PARTIAL_SCHEMA).parquet(path)
     g = parts.groupBy("window_start", "carrier_code", "origin_airport_dk").agg(
         F.sum("total_flights").cast("long").alias("total_flights"),
         F.sum("total_delayed_flights").cast("long").alias("total_delayed_flights"),
@@ -187,7 +212,7 @@ def daily_cancellation_partials(landing: DataFrame, airports: DataFrame, zones:
 
 
 def daily_cancellations_result(spark: SparkSession, path: str) -> DataFrame:
-    parts = spark.read.parquet(path)
+    parts = spark.read.schema(CANCEL_PARTIAL_SCHEMA).parquet(path)
     return parts.groupBy("flight_date", "origin_airport_dk", "cancellation_code").agg(
         F.sum("cancelled_flights").cast("long").alias("cancelled_flights")
     )
