@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from flightlake.functions.cleaning import empty_to_null, is_plain_decimal, is_plain_integer
 from flightlake.operators.sequence import with_position
 from flightlake.schemas import AIRPORT_REQUIRED_COLUMNS, AIRPORT_SCHEMA, AIRPORT_TEXT_COLUMNS, COORD
-from flightlake.functions.timefn import UTC
 
 
 class AirportLoadError(ValueError):
@@ -96,13 +95,6 @@ def zone_lookup(zones: DataFrame) -> DataFrame:
     )
 
 
-def with_zone(flights: DataFrame, zones: DataFrame) -> DataFrame:
-    """Adds ``zone``: the origin's zone, ``UTC`` when there is none."""
-    return flights.join(zone_lookup(zones), "origin_code", "left").withColumn(
-        "zone", F.coalesce(F.col("_zone"), F.lit(UTC))
-    ).drop("_zone")
-
-
 def airport_code_conflicts(airports_raw: DataFrame, zones: DataFrame) -> DataFrame:
     """IATA codes held by several directory rows or mapped to several zones."""
     d = (

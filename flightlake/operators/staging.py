@@ -130,13 +130,6 @@ def typed_flights(records: DataFrame, landing: DataFrame) -> DataFrame:
     return type_lines(records.join(ok, "source_file", "left_semi"))
 
 
-def typed_with_file(records: DataFrame, landing: DataFrame) -> DataFrame:
-    """Typed lines of accepted files with their file's folder_date and arrival time."""
-    ok = accepted_files(records, landing).withColumnRenamed("path", "source_file")
-    typed = type_lines(records.join(ok.select("source_file"), "source_file", "left_semi"))
-    return typed.join(ok, "source_file", "inner")
-
-
 def _bad_entries(header_fields: Column) -> Column:
     """Array of (column_name, value) structs for every bad value of a line."""
     entries = [
