@@ -126,9 +126,10 @@ def watermark_batch(lay: Layers, folder_date: str) -> DataFrame:
     """
     d = F.lit(folder_date).cast("date")
     target = lay.performed_from(lay.typed_for_folders(lambda c: c < d))
-    wm = target.agg(watermark_of(target).alias("watermark"))
+    watermark = target.agg(watermark_of(target)).scalar()
     rows = lay.typed.filter(F.col("cancelled") == F.lit(False)).select("source_file", "record_no", "flight_dt")
-    return rows.crossJoin(F.broadcast(wm)).filter(F.col("flight_dt") > F.col("watermark"))
+    # A NULL watermark (empty target) selects nothing: the comparison is NULL.
+    return rows.withColumn("watermark", watermark).filter(F.col("flight_dt") > F.col("watermark"))
 
 
 def watermark_replay(lay: Layers) -> DataFrame:
