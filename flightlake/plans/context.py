@@ -23,6 +23,12 @@ class Layers:
 
     @classmethod
     def open(cls, spark: SparkSession, base_dir: str) -> "Layers":
+        """Opens a delivery; data cached from earlier reads of its path is dropped.
+
+        Spark matches cached plans by path, so without the refresh a session
+        could serve verdicts of files that have since changed.
+        """
+        spark.catalog.refreshByPath(base_dir)
         return cls(read_inputs(spark, base_dir))
 
     @property
