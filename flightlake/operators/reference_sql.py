@@ -485,3 +485,126 @@ ORACLE_SQL.update(
         "check_fact_key_unique": CHECK_FACT_KEY_UNIQUE_SQL,
     }
 )
+
+
+HEADER_CONTRACT_SQL = f"""
+WITH h AS (
+  SELECT path, coalesce(header_line, '') AS raw FROM landing_files WHERE ends_with(path, '.csv.gz')
+),
+n AS (
+  SELECT path, starts_with(raw, chr(65279)) AS has_bom,
+         list_transform(string_split(CASE WHEN starts_with(raw, chr(65279)) THEN substr(raw, 2) ELSE raw END, ','),
+                        lambda x: lower(trim(x, ' '))) AS names
+  FROM h
+)
+SELECT path, CAST(len(names) AS INTEGER) AS n_header_fields,
+       list_sort(list_distinct(list_filter({_REQUIRED}, lambda x: NOT list_contains(names, x)))) AS missing_columns,
+       list_sort(list_distinct(list_filter(names, lambda x: NOT list_contains({_REQUIRED}, x)))) AS extra_columns,
+       has_bom,
+       len(list_filter({_REQUIRED}, lambda x: NOT list_contains(names, x))) = 0 AS passed
+FROM n"""
+
+DISCOVER_FILES_SQL = """
+SELECT path, split_part(substr(path, 8), '/', 1) AS folder,
+       CASE WHEN regexp_full_match(split_part(substr(path, 8), '/', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+            THEN CAST(try_strptime(split_part(substr(path, 8), '/', 1), '%Y-%m-%d') AS DATE) END AS folder_date,
+       size_bytes, modified_at
+FROM landing_files WHERE starts_with(path, 'ontime/') AND ends_with(path, '.csv.gz')"""
+
+PENDING_FILES_SQL = """
+WITH f AS (
+  SELECT path,
+         CASE WHEN regexp_full_match(split_part(substr(path, 8), '/', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN CAST(try_strptime(split_part(substr(path, 8), '/', 1), '%Y-%m-%d') AS DATE) END AS folder_date
+  FROM landing_files WHERE starts_with(path, 'ontime/') AND ends_with(path, '.csv.gz')
+),
+e AS (
+  SELECT source_file, count(*) AS error_attempts, arg_max(error_message, (loaded_at, id)) AS last_error
+  FROM load_ledger WHERE flow_name = 'stg_flights_raw' AND status = 'error' GROUP BY source_file
+)
+SELECT f.path, f.folder_date, coalesce(e.error_attempts, 0) AS error_attempts, e.last_error
+FROM f LEFT JOIN e ON e.source_file = f.path
+WHERE f.path NOT IN (SELECT source_file FROM load_ledger
+                     WHERE flow_name = 'stg_flights_raw' AND status = 'success' AND source_file IS NOT NULL)"""
+
+LOAD_RETRY_REPORT_SQL = """
+SELECT source_file, count(*) AS attempts, count(*) FILTER (WHERE status = 'error') AS errors,
+       count(*) FILTER (WHERE status = 'success') AS successes,
+       CASE WHEN count(*) FILTER (WHERE status = 'success') >= 1 THEN 'loaded' ELSE 'failing' END AS state,
+       arg_max(error_message, (loaded_at, id)) FILTER (WHERE status = 'error') AS last_error,
+       min(loaded_at) AS first_at, max(loaded_at) AS last_at,
+       source_file IN (SELECT path FROM landing_files) AS in_landing
+FROM load_ledger WHERE flow_name = 'stg_flights_raw' GROUP BY source_file"""
+
+RECONCILE_LOAD_LOG_SQL = f"""
+WITH {TYPED_FLIGHTS_CTE},
+s AS (SELECT source_file, count(*) AS staged_rows FROM typed GROUP BY source_file),
+l AS (
+  SELECT source_file, count(*) AS success_records, min(rows_loaded) AS r, min(error_message) AS err
+  FROM load_ledger WHERE flow_name = 'stg_flights_raw' AND status = 'success' GROUP BY source_file
+),
+j AS (
+  SELECT coalesce(s.source_file, l.source_file) AS source_file, coalesce(staged_rows, 0) AS staged_rows,
+         coalesce(success_records, 0) AS success_records,
+         CASE WHEN success_records = 1 THEN r END AS logged_rows, err
+  FROM s FULL JOIN l ON s.source_file = l.source_file
+),
+p AS (
+  SELECT *, CASE WHEN staged_rows = 0 THEN 'no_staged_rows' WHEN success_records = 0 THEN 'no_success'
+                 WHEN success_records > 1 THEN 'many_successes' WHEN logged_rows <> staged_rows THEN 'count_mismatch'
+                 WHEN err IS NOT NULL THEN 'error_text' END AS problem
+  FROM j
+)
+SELECT source_file, staged_rows, success_records, logged_rows, problem, problem IS NULL AS passed FROM p"""
+
+ROWS_PER_FILE_SQL = f"""
+WITH {TYPED_FLIGHTS_CTE}
+SELECT source_file, count(*) AS staged_rows FROM typed
+WHERE starts_with(source_file, 'ontime/') AND ends_with(source_file, '.csv.gz') GROUP BY source_file"""
+
+FOLDER_DATE_MISMATCH_SQL = """
+WITH f AS (
+  SELECT path, CAST(try_strptime(split_part(substr(path, 8), '/', 1), '%Y-%m-%d') AS DATE) AS folder_date
+  FROM landing_files
+  WHERE starts_with(path, 'ontime/') AND ends_with(path, '.csv.gz')
+    AND regexp_full_match(split_part(substr(path, 8), '/', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+),
+s AS (
+  SELECT source_file, flightdate FROM (
+    SELECT source_file, flightdate, row_number() OVER (PARTITION BY source_file ORDER BY record_no) AS rn
+    FROM flight_records) WHERE rn <= 5
+)
+SELECT f.path, f.folder_date, list_sort(list_distinct(list(s.flightdate) FILTER (WHERE s.flightdate IS NOT NULL))) AS sample_dates,
+       'warning' AS severity
+FROM f JOIN s ON s.source_file = f.path
+WHERE f.folder_date IS NOT NULL
+GROUP BY f.path, f.folder_date
+HAVING NOT bool_or(coalesce(s.flightdate = strftime(f.folder_date, '%Y-%m-%d'), false))"""
+
+QUARANTINE_REJECTED_LINES_SQL = f"""
+WITH {TYPED_FLIGHTS_CTE},
+rejected AS (
+  SELECT f.path, len(f.names) AS width,
+         CASE WHEN len(list_filter({_REQUIRED}, lambda x: NOT list_contains(f.names, x))) > 0 THEN 'missing_columns'
+              WHEN s.line_count = 0 THEN 'no_rows'
+              WHEN s.max_fields > len(f.names) THEN 'long_line'
+              ELSE 'bad_value' END AS reason
+  FROM files f JOIN stats s ON s.source_file = f.path
+  WHERE f.folder_date IS NOT NULL AND f.path NOT IN (SELECT path FROM accepted)
+)
+SELECT r.source_file, r.record_no, x.reason, r.n_fields > x.width OR {_BAD_LINE} AS line_bad,
+       r.flightdate, r.origin, r.dest, r.depdelayminutes, r.cancelled, r.extra_fields
+FROM flight_records r JOIN rejected x ON x.path = r.source_file"""
+
+ORACLE_SQL.update(
+    {
+        "header_contract": HEADER_CONTRACT_SQL,
+        "discover_files": DISCOVER_FILES_SQL,
+        "pending_files": PENDING_FILES_SQL,
+        "load_retry_report": LOAD_RETRY_REPORT_SQL,
+        "reconcile_load_log": RECONCILE_LOAD_LOG_SQL,
+        "rows_per_file": ROWS_PER_FILE_SQL,
+        "folder_date_mismatch": FOLDER_DATE_MISMATCH_SQL,
+        "quarantine_rejected_lines": QUARANTINE_REJECTED_LINES_SQL,
+    }
+)
