@@ -19,7 +19,7 @@ from flightlake.functions.measures import (
     positive_or_null,
 )
 from flightlake.functions.timefn import UTC, calendar_parts, in_report_zone, utc_to_wallclock
-from flightlake.schemas import CAUSE_COLUMNS, CAUSE_MEAN_NAMES, DELAY_MART_KEYS
+from flightlake.schemas import CALENDAR_KEYS, CAUSE_COLUMNS, CAUSE_MEAN_NAMES, DELAY_MART_KEYS
 
 MART_CAUSES = list(zip(CAUSE_COLUMNS, CAUSE_MEAN_NAMES))
 
@@ -97,6 +97,19 @@ def flight_cancellations(cancelled: DataFrame, report_tz: str = UTC, processed_d
     )
 
 
+def flight_cancellations_local_hour(cancelled_with_zone: DataFrame) -> DataFrame:
+    """Cancellation mart bucketed by the origin's local clock instead of UTC.
+
+    Expects the cancelled fact with the ``zone`` that produced each row.
+    """
+    local = utc_to_wallclock(F.col("sched_dttm_local"), F.col("zone"))
+    keys = CALENDAR_KEYS + ["carrier_code", "origin_airport_dk", "origin_airport_type", "cancellation_code"]
+    keyed = cancelled_with_zone.select(
+        *calendar_parts(local), "carrier_code", "origin_airport_dk", "origin_airport_type", "cancellation_code"
+    )
+    return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_cancelled_flights"))
+
+
 def delays_by_carrier(performed: DataFrame) -> DataFrame:
     return performed.groupBy("carrier_code").agg(*delay_measures())
 

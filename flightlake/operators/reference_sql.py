@@ -139,7 +139,7 @@ performed AS (
 cancelled_fact AS (
   SELECT sched_utc AS sched_dttm_local, carrier_code, carrier_flight_number, tail_num, origin_airport_dk,
          dest_airport_dk, origin_country, dest_country, origin_airport_type, flight_type, distance, cancelled,
-         cancellation_code
+         cancellation_code, zone
   FROM enriched WHERE cancelled = true
 )"""
 )
@@ -337,7 +337,17 @@ SELECT * FROM performed"""
 
 BUILD_FLIGHTS_CANCELLED_SQL = f"""
 WITH {FACTS_CTE}
-SELECT * FROM cancelled_fact"""
+SELECT * EXCLUDE (zone) FROM cancelled_fact"""
+
+FLIGHT_CANCELLATIONS_LOCAL_HOUR_SQL = f"""
+WITH {FACTS_CTE},
+local AS (
+  SELECT *, CAST(timezone(zone, CAST(sched_dttm_local AS TIMESTAMP) AT TIME ZONE 'UTC') AS TIMESTAMP) AS lt
+  FROM cancelled_fact
+)
+SELECT CAST(lt AS DATE) AS flight_date, hour(lt) AS flight_hour, dayofweek(lt) AS flight_day_of_week,
+       carrier_code, origin_airport_dk, origin_airport_type, cancellation_code, count(*) AS total_cancelled_flights
+FROM local GROUP BY ALL"""
 
 DEPARTURE_INSTANTS_SQL = f"""
 WITH {FACTS_CTE}
@@ -606,5 +616,6 @@ ORACLE_SQL.update(
         "rows_per_file": ROWS_PER_FILE_SQL,
         "folder_date_mismatch": FOLDER_DATE_MISMATCH_SQL,
         "quarantine_rejected_lines": QUARANTINE_REJECTED_LINES_SQL,
+        "flight_cancellations_local_hour": FLIGHT_CANCELLATIONS_LOCAL_HOUR_SQL,
     }
 )

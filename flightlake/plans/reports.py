@@ -201,6 +201,13 @@ def flight_delays_local_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.flight_delays_local_hour(fact)
 
 
+def flight_cancellations_local_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cancellation mart by the origin's local clock; each fact row keeps its zone."""
+    lay = _layers(spark, base_dir)
+    fact = lay.cancelled_from(lay.typed, extra=("zone",))
+    return marts.flight_cancellations_local_hour(fact)
+
+
 def delays_by_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.delays_by_carrier(_layers(spark, base_dir).performed)
 
