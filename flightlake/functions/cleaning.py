@@ -57,11 +57,6 @@ def to_flag(c) -> Column:
     return F.when(is_plain_decimal(c), c.try_cast("decimal(38,10)") == F.lit(1))
 
 
-def to_strict_int(c, dtype: str = "int") -> Column:
-    c = _col(c)
-    return F.when(is_plain_integer(c), c.try_cast(dtype))
-
-
 def parse_ymd(c) -> Column:
     """Strict year-month-day date (``yyyy-M-d``); NULL when not a real date."""
     c = _col(c)
