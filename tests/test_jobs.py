@@ -146,3 +146,23 @@ def test_layer_tables_are_created_once(spark):
     first = jobs.layer_tables(wh).collect()
     assert {r["table_name"] for r in first} == set(S.LAYER_SCHEMAS)
     assert jobs.layer_tables(wh).collect() == first
+
+
+def test_refresh_warehouse_runs_every_layer_when_gates_pass(spark):
+    d = Delivery(spark)
+    d.add_file("ontime/2024-03-05/a.csv.gz", [line(dep="0830"), line(dep="0915", delay="20.00", flight_number_reporting_airline="0202")])
+    d.add_file("ontime/2024-03-05/b.csv.gz", [line(dep="1000", cancelled="1.00", cancellationcode="B", flight_number_reporting_airline="0303")])
+    inputs = d.inputs()
+    wh = new_warehouse(spark, inputs)
+    lay = Layers(inputs)
+    counts = {r["table_name"]: r["row_count"] for r in jobs.refresh_warehouse(wh, lay, "2024-03-05", f"{wh.prefix}consumer").collect()}
+    assert counts["stg.flights_raw"] == 3 and counts["stg.airports"] == 2
+    assert counts["dds.flights_performed"] == 2 and counts["dds.flights_cancelled"] == 1
+    assert counts["dm.flight_delays"] == 2 and counts["dm.flight_cancellations"] == 1
+    assert counts["dds.airports_timezones"] == 2
+    # Two staging successes plus one success per fact flow and file.
+    assert counts["meta.etl_load_log"] == 2 + 4
+    assert spark.table(f"{wh.prefix}consumer.flight_delays").count() == 2
+    # A second run for the same folder builds nothing twice.
+    again = {r["table_name"]: r["row_count"] for r in jobs.refresh_warehouse(wh, lay, "2024-03-05", f"{wh.prefix}consumer").collect()}
+    assert again["dds.flights_performed"] == 2 and again["stg.flights_raw"] == 3
