@@ -6,7 +6,7 @@ files rather than with the number of flight lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.schemas import ERROR, STAGING_FLOW, SUCCESS
@@ -61,14 +61,17 @@ def duplicate_loads(ledger: DataFrame, flow_name: str = STAGING_FLOW) -> DataFra
 
 
 def latest_success(ledger: DataFrame) -> DataFrame:
-    """The newest success record of every (flow, file), ties broken by the larger id."""
-    w = Window.partitionBy("flow_name", "source_file").orderBy(F.desc("loaded_at"), F.desc("id"))
-    return (
+    """The newest success record of every (flow, file), ties broken by the larger id.
+
+    A ``max_by`` aggregate over (loaded_at, id): partial per task, no sort.
+    """
+    cols = ["id", "flow_name", "source_file", "flight_dt", "rows_loaded", "error_message", "loaded_at"]
+    newest = (
         ledger.filter(F.col("status") == F.lit(SUCCESS))
-        .withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .select("id", "flow_name", "source_file", "flight_dt", "rows_loaded", "error_message", "loaded_at")
+        .groupBy("flow_name", "source_file")
+        .agg(F.max_by(F.struct(*cols), F.struct("loaded_at", "id")).alias("_r"))
     )
+    return newest.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def load_retry_report(ledger: DataFrame, landing: DataFrame, flow_name: str = STAGING_FLOW) -> DataFrame:

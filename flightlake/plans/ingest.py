@@ -16,7 +16,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake import schemas as S
@@ -46,8 +46,8 @@ def folder_outcomes(records: DataFrame, landing: DataFrame, ledger: DataFrame, f
     flagged = verdicts.join(done.withColumn("_done", F.lit(True)), "path", "left").withColumn(
         "_done", F.coalesce("_done", F.lit(False))
     )
-    # One row per file of one folder: the window over the folder is bounded.
-    first_bad = F.min(F.when(~F.col("_done") & ~F.col("accepted"), F.col("path"))).over(Window.partitionBy())
+    # The first rejected pending file of the folder, as a scalar subquery.
+    first_bad = flagged.agg(F.min(F.when(~F.col("_done") & ~F.col("accepted"), F.col("path")))).scalar()
     outcome = (
         F.when(F.col("_done"), F.lit("skipped"))
         .when(F.col("_first_bad").isNull() | (F.col("path") < F.col("_first_bad")), F.lit("loaded"))
