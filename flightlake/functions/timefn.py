@@ -88,8 +88,8 @@ def zone_offset_calendar(zones: DataFrame, first_day: Column, last_day: Column)
     Built with Spark's own zone rules over the days from ``first_day`` to
     ``last_day`` (plus the longest HHMM reach).  A row holds ``start_shift``
     (seconds to add to a wall-clock time to get UTC), ``changes`` (the days on
-    which the shift changes, with the shift from the next day on) and
-    ``last_day`` of the covered span.  One row per zone and year, so the table
+    which the shift changes, with the shift from the next day on) and the
+    ``first_day`` and ``last_day`` of the covered span.  One row per zone and year, so the table
     stays small whatever the number of flights.
     """
     zone = F.col("zone")
@@ -108,6 +108,7 @@ def zone_offset_calendar(zones: DataFrame, first_day: Column, last_day: Column)
     return days.groupBy("zone", "year").agg(
         F.min_by("shift", "day").alias("start_shift"),
         F.array_sort(F.collect_list(change)).alias("changes"),
+        F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
 
@@ -115,7 +116,7 @@ def zone_offset_calendar(zones: DataFrame, first_day: Column, last_day: Column)
 def wallclock_to_utc_by_calendar(wallclock, zone, zone_calendar_prefix: str = "_zc") -> Column:
     """UTC instant of a wall-clock time using a joined zone calendar row.
 
-    Expects the columns ``{p}_start_shift``, ``{p}_changes`` and ``{p}_last_day``
+    Expects the columns ``{p}_start_shift``, ``{p}_changes``, ``{p}_first_day`` and ``{p}_last_day``
     (as joined from ``zone_offset_calendar`` on the zone and the wall-clock
     year).  Days on which the shift changes, and times outside the
     calendar, take the exact conversion; every other time is one addition.
@@ -127,6 +128,7 @@ def wallclock_to_utc_by_calendar(wallclock, zone, zone_calendar_prefix: str = "_
     before = F.filter(changes, lambda c: c["day"] < day)
     shift = F.coalesce(F.try_element_at(before, F.lit(-1))["shift"], F.col(f"{p}_start_shift"))
     on_change_day = F.exists(changes, lambda c: c["day"] == day)
-    covered = F.col(f"{p}_start_shift").isNotNull() & (day <= F.col(f"{p}_last_day")) & ~on_change_day
+    in_span = (day >= F.col(f"{p}_first_day")) & (day <= F.col(f"{p}_last_day"))
+    covered = F.col(f"{p}_start_shift").isNotNull() & in_span & ~on_change_day
     fast = wall + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), shift.cast("decimal(18,6)"))
     return F.when(covered, fast).otherwise(wallclock_to_utc(wall, _col(zone)))

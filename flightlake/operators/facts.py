@@ -45,6 +45,7 @@ def _joined(flights: DataFrame, airports: DataFrame, zones: DataFrame, calendar:
         F.col("year").alias("_zc_year"),
         F.col("start_shift").alias("_zc_start_shift"),
         F.col("changes").alias("_zc_changes"),
+        F.col("first_day").alias("_zc_first_day"),
         F.col("last_day").alias("_zc_last_day"),
     )
     # One row per zone and year: bounded by the zone list and the years covered.

@@ -159,3 +159,30 @@ def test_exact_rounding_of_means(spark):
     from flightlake.functions.measures import exact_mean
 
     assert half.agg(exact_mean("dep_delay_min").alias("m")).first()["m"] == D("0.01")
+
+
+def test_calendar_outside_its_span_falls_back_to_exact(spark, dims):
+    """A calendar built for April must not be trusted for a January flight."""
+    from flightlake.functions.timefn import zone_offset_calendar
+
+    airports, zones = dims
+    names = zones.select(F.col("timezone").alias("zone"))
+    cal = zone_offset_calendar(names, F.lit("2024-04-01").cast("date"), F.lit("2024-04-30").cast("date"))
+    rows = typed_rows()[:1]
+    jan = [tuple(dt.date(2024, 1, 15) if f.name == "flight_dt" else v for f, v in zip(TYPED_FLIGHT_SCHEMA.fields, rows[0]))]
+    typed = spark.createDataFrame(jan, TYPED_FLIGHT_SCHEMA)
+    fact = facts.flights_performed(typed, airports, zones, calendar=cal)
+    # 09:00 in New York in January is 14:00 UTC (standard time).
+    assert fact.first()["flight_dttm_local"] == dt.datetime(2024, 1, 15, 14, 0)
+
+
+def test_performed_edge_rows_through_the_zone_calendar(spark, dims):
+    from flightlake.functions.timefn import UTC, zone_offset_calendar
+
+    airports, zones = dims
+    names = zones.select(F.col("timezone").alias("zone")).unionByName(spark.range(1).select(F.lit(UTC).alias("zone")))
+    cal = zone_offset_calendar(names, F.lit("2024-02-25").cast("date"), F.lit("2024-11-30").cast("date"))
+    typed = spark.createDataFrame(typed_rows(), TYPED_FLIGHT_SCHEMA)
+    fact = facts.flights_performed(typed, airports, zones, extra=(F.col("record_no"),), calendar=cal)
+    got = fact.select("record_no", "flight_dttm_local").orderBy("record_no").collect()
+    assert [r[1] for r in got] == [e[0] for e in EXPECTED]
