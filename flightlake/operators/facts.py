@@ -144,6 +144,31 @@ def flights_cancelled(
     return _joined(cancelled, airports, zones, calendar).select(*out, *_extra(extra))
 
 
+def flights_by_status(
+    typed: DataFrame, airports: DataFrame, zones: DataFrame, calendar: DataFrame | None = None
+) -> DataFrame:
+    """Rows of both facts from one pass over the staged lines.
+
+    ``status`` is ``performed`` or ``cancelled`` (NULL-status lines reach
+    neither); ``instant`` is the fact's time key (delayed departure for
+    performed rows, scheduled departure for cancelled rows).  Queries that
+    combine the two facts read the lines once instead of once per fact.
+    """
+    rows = typed.filter(F.col("cancelled").isNotNull())
+    sched = _sched_instant(calendar)
+    instant = F.when(F.col("cancelled"), sched).otherwise(add_minutes(sched, F.col("dep_delay_min")))
+    return _joined(rows, airports, zones, calendar).select(
+        F.when(F.col("cancelled"), F.lit("cancelled")).otherwise(F.lit("performed")).alias("status"),
+        instant.alias("instant"),
+        "carrier_code",
+        "carrier_flight_number",
+        "origin_airport_dk",
+        "origin_airport_type",
+        "dep_delay_min",
+        "cancellation_code",
+    )
+
+
 def _extra(extra: tuple) -> list[Column]:
     """Extra output columns; ``zone`` refers to the zone that produced the row."""
     cols = []

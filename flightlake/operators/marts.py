@@ -114,27 +114,18 @@ def delays_by_carrier(performed: DataFrame) -> DataFrame:
     return performed.groupBy("carrier_code").agg(*delay_measures())
 
 
-def daily_origin_delays(performed: DataFrame, cancelled: DataFrame) -> DataFrame:
-    """Per UTC flight date and origin: performed, cancelled and delay measures."""
-    p = performed.select(
-        F.to_date("flight_dttm_local").alias("flight_date"),
-        "origin_airport_dk",
-        F.lit(1).alias("_p"),
-        F.lit(0).alias("_c"),
-        "dep_delay_min",
-    )
-    c = cancelled.select(
-        F.to_date("sched_dttm_local").alias("flight_date"),
-        "origin_airport_dk",
-        F.lit(0).alias("_p"),
-        F.lit(1).alias("_c"),
-        F.lit(None).cast("decimal(12,2)").alias("dep_delay_min"),
-    )
-    g = p.unionByName(c).groupBy("flight_date", "origin_airport_dk").agg(
-        F.sum("_p").cast("long").alias("performed"),
-        F.sum("_c").cast("long").alias("cancelled"),
-        F.count_if(F.col("dep_delay_min") > F.lit(0)).alias("delayed"),
-        exact_mean("dep_delay_min").alias("avg_delay_mins"),
+def daily_origin_delays(both: DataFrame) -> DataFrame:
+    """Per UTC flight date and origin: performed, cancelled and delay measures.
+
+    Takes ``facts.flights_by_status`` rows, so both facts come from one pass.
+    """
+    performed = F.col("status") == F.lit("performed")
+    delay = F.when(performed, F.col("dep_delay_min"))
+    g = both.groupBy(F.to_date("instant").alias("flight_date"), "origin_airport_dk").agg(
+        F.count_if(performed).alias("performed"),
+        F.count_if(~performed).alias("cancelled"),
+        F.count_if(delay > F.lit(0)).alias("delayed"),
+        exact_mean(delay).alias("avg_delay_mins"),
     )
     return g.withColumn("cancelled_pct", pct(F.col("cancelled"), F.col("performed") + F.col("cancelled")))
 
@@ -151,23 +142,21 @@ def origin_hour_profile(performed: DataFrame) -> DataFrame:
     return g.withColumn("share_pct", pct(F.col("total_flights"), origin_total))
 
 
-def cancellations_by_code_carrier(performed: DataFrame, cancelled: DataFrame) -> DataFrame:
-    carrier_flights = (
-        performed.select("carrier_code")
-        .unionByName(cancelled.select("carrier_code"))
-        .groupBy("carrier_code")
-        .agg(F.count(F.lit(1)).alias("carrier_flights"))
-    )
-    by_code = cancelled.groupBy("carrier_code", "cancellation_code").agg(
-        F.count(F.lit(1)).alias("cancelled_flights")
-    )
-    out = by_code.join(carrier_flights, by_code["carrier_code"].eqNullSafe(carrier_flights["carrier_code"]), "left")
+def cancellations_by_code_carrier(both: DataFrame) -> DataFrame:
+    """Cancellations by carrier and code with the carrier's cancellation rate.
+
+    One aggregate over ``facts.flights_by_status`` rows by (carrier, status,
+    code); the carrier totals are a window over that small result.
+    """
+    g = both.groupBy("carrier_code", "status", "cancellation_code").agg(F.count(F.lit(1)).alias("n"))
+    carrier_flights = F.sum("n").over(Window.partitionBy("carrier_code"))
+    out = g.withColumn("carrier_flights", carrier_flights).filter(F.col("status") == F.lit("cancelled"))
     return out.select(
-        by_code["carrier_code"],
+        "carrier_code",
         "cancellation_code",
-        "cancelled_flights",
+        F.col("n").alias("cancelled_flights"),
         "carrier_flights",
-        pct(F.col("cancelled_flights"), F.col("carrier_flights")).alias("rate_pct"),
+        pct(F.col("n"), F.col("carrier_flights")).alias("rate_pct"),
     )
 
 

@@ -93,6 +93,11 @@ class Layers:
     def cancelled(self) -> DataFrame:
         return self.cancelled_from(self.typed)
 
+    @cached_property
+    def both_facts(self) -> DataFrame:
+        """Rows of both facts with a status column, from one pass over the lines."""
+        return facts.flights_by_status(self.typed, self.airports, self.zones, self.zone_calendar)
+
     def performed_from(self, typed: DataFrame, **kw) -> DataFrame:
         kw.setdefault("calendar", self.zone_calendar)
         return facts.flights_performed(typed, self.airports, self.zones, **kw)

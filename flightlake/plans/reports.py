@@ -213,8 +213,7 @@ def delays_by_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_origin_delays(spark: SparkSession, base_dir: str) -> DataFrame:
-    lay = _layers(spark, base_dir)
-    return marts.daily_origin_delays(lay.performed, lay.cancelled)
+    return marts.daily_origin_delays(_layers(spark, base_dir).both_facts)
 
 
 def origin_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,8 +221,7 @@ def origin_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cancellations_by_code_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
-    lay = _layers(spark, base_dir)
-    return marts.cancellations_by_code_carrier(lay.performed, lay.cancelled)
+    return marts.cancellations_by_code_carrier(_layers(spark, base_dir).both_facts)
 
 
 def flight_type_range_mix(spark: SparkSession, base_dir: str) -> DataFrame:
