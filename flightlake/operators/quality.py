@@ -102,6 +102,53 @@ def check_fact_key_unique(performed: DataFrame, cancelled: DataFrame) -> DataFra
     return parts[0].unionByName(parts[1])
 
 
+_STATUS_FACT = {"performed": PERFORMED_TABLE, "cancelled": CANCELLED_TABLE}
+_STATUS_INSTANT = {"performed": "flight_dttm_local", "cancelled": "sched_dttm_local"}
+
+
+def _fact_name(status: Column) -> Column:
+    return F.when(status == F.lit("performed"), F.lit(PERFORMED_TABLE)).otherwise(F.lit(CANCELLED_TABLE))
+
+
+def fact_keys_not_null_by_status(both: DataFrame) -> DataFrame:
+    """check_fact_keys_not_null over ``facts.flights_by_status`` rows: one pass, six rows."""
+    counts = both.agg(
+        *[
+            F.count_if((F.col("status") == F.lit(st)) & F.col(src).isNull()).alias(f"{st}_{col}")
+            for st in ("performed", "cancelled")
+            for col, src in (
+                ("carrier_flight_number", "carrier_flight_number"),
+                (_STATUS_INSTANT[st], "instant"),
+                ("origin_airport_dk", "origin_airport_dk"),
+            )
+        ]
+    )
+    rows = [
+        F.struct(F.lit(_STATUS_FACT[st]).alias("fact"), F.lit(col).alias("column_name"), F.col(f"{st}_{col}").alias("null_rows"))
+        for st in ("performed", "cancelled")
+        for col in ("carrier_flight_number", _STATUS_INSTANT[st], "origin_airport_dk")
+    ]
+    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*").withColumn(
+        "passed", F.col("null_rows") == 0
+    )
+
+
+def fact_key_unique_by_status(both: DataFrame) -> DataFrame:
+    """check_fact_key_unique over ``facts.flights_by_status`` rows: one grouping for both facts."""
+    return (
+        both.groupBy("status", "carrier_flight_number", "instant", "origin_airport_dk")
+        .agg(F.count(F.lit(1)).alias("fact_rows"))
+        .filter(F.col("fact_rows") > 1)
+        .select(
+            _fact_name(F.col("status")).alias("fact"),
+            "carrier_flight_number",
+            "instant",
+            "origin_airport_dk",
+            "fact_rows",
+        )
+    )
+
+
 def ledger_row(failed_files: DataFrame, prefix: str) -> DataFrame:
     a = failed_files.agg(F.count(F.lit(1)).alias("n"))
     return _explode_rows(a, [_row("ledger_reconciled", prefix, F.col("n"), "error", F.col("n") == 0)])

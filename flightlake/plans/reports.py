@@ -292,13 +292,13 @@ def check_staged_flights(spark: SparkSession, base_dir: str, prefix: str = LANDI
 
 
 def check_fact_keys_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
-    lay = _layers(spark, base_dir)
-    return quality.check_fact_keys_not_null(lay.performed, lay.cancelled)
+    """NULL counts of both facts' key columns, from one pass over the lines."""
+    return quality.fact_keys_not_null_by_status(_layers(spark, base_dir).both_facts)
 
 
 def check_fact_key_unique(spark: SparkSession, base_dir: str) -> DataFrame:
-    lay = _layers(spark, base_dir)
-    return quality.check_fact_key_unique(lay.performed, lay.cancelled)
+    """Repeated keys of both facts, from one pass over the lines."""
+    return quality.fact_key_unique_by_status(_layers(spark, base_dir).both_facts)
 
 
 def staging_report(lay: Layers, typed: DataFrame, ledger_df: DataFrame, prefix: str) -> DataFrame:
