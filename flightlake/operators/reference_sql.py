@@ -619,3 +619,37 @@ ORACLE_SQL.update(
         "flight_cancellations_local_hour": FLIGHT_CANCELLATIONS_LOCAL_HOUR_SQL,
     }
 )
+
+
+MISSING_AIRPORT_CODES_SQL = f"""
+WITH {TYPED_FLIGHTS_CTE},
+known AS (SELECT DISTINCT iata_code AS code FROM airport_directory WHERE iata_code IS NOT NULL AND iata_code <> ''),
+o AS (SELECT DISTINCT origin_code AS code FROM typed WHERE origin_code IS NOT NULL
+      AND starts_with(source_file, 'ontime/') AND origin_code NOT IN (SELECT code FROM known)),
+d AS (SELECT DISTINCT dest_code AS code FROM typed WHERE dest_code IS NOT NULL
+      AND starts_with(source_file, 'ontime/') AND dest_code NOT IN (SELECT code FROM known))
+SELECT 'origin' AS side, (SELECT count(*) FROM o) AS missing_codes,
+       coalesce((SELECT list_sort(list(code)) FROM o), []) AS codes, 'warning' AS severity
+UNION ALL
+SELECT 'dest', (SELECT count(*) FROM d), coalesce((SELECT list_sort(list(code)) FROM d), []), 'warning'"""
+
+CHECK_STAGED_FLIGHTS_SQL = f"""
+WITH {TYPED_FLIGHTS_CTE},
+a AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE flight_dt IS NULL) AS null_dt,
+         count(*) FILTER (WHERE source_file IS NULL) AS null_file, min(flight_dt) AS lo, max(flight_dt) AS hi
+  FROM typed WHERE starts_with(source_file, 'ontime/')
+)
+SELECT 'staged_rows' AS "check", 'ontime/' AS subject, CAST(n AS VARCHAR) AS observed, 'error' AS severity, n > 0 AS passed FROM a
+UNION ALL SELECT 'null_flight_dt', 'ontime/', CAST(null_dt AS VARCHAR), 'error', null_dt = 0 FROM a
+UNION ALL SELECT 'null_source_file', 'ontime/', CAST(null_file AS VARCHAR), 'error', null_file = 0 FROM a
+UNION ALL SELECT 'flight_dt_range', 'ontime/',
+                 CASE WHEN n > 0 THEN strftime(lo, '%Y-%m-%d') || '..' || strftime(hi, '%Y-%m-%d') ELSE '' END,
+                 'info', true FROM a"""
+
+ORACLE_SQL.update(
+    {
+        "missing_airport_codes": MISSING_AIRPORT_CODES_SQL,
+        "check_staged_flights": CHECK_STAGED_FLIGHTS_SQL,
+    }
+)
