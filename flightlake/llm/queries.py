@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.llm.decontaminate import find_benchmark_text, is_contaminated
 from flightlake.llm.exact_dedup import exact_duplicates
 from flightlake.llm.packing import pack, token_pieces
 from flightlake.llm.token_counts import length_totals
@@ -31,6 +32,21 @@ def vocabulary() -> str:
     return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and from which items."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    marked = find_benchmark_text(docs, read(spark, data_dir, "benchmark"))
+    names = F.array_sort(F.array_distinct("matches.found.item_id").cast("array<string>"))
+    return marked.select(
+        "doc_id",
+        "matches.n_words",
+        "matches.n_hit",
+        F.size(names).cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"),
+    )
+
+
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents have the same text but for the case of A-Z, and which one stays."""
     return exact_duplicates(read(spark, data_dir, "documents"))
