@@ -48,7 +48,7 @@ def exact_duplicates(
             F.col("id").alias(key),
             "keep_id",
             "group_size",
-            (F.col("id") == F.col("keep_id")).alias("kept"),
+            F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.col("digest").alias("text_sha256"),
         )
     )

@@ -9,10 +9,20 @@ from pyspark.sql import functions as F
 
 from flightlake.llm.decontaminate import find_benchmark_text, is_contaminated
 from flightlake.llm.exact_dedup import exact_duplicates
+from flightlake.llm.languages import (
+    declared_language,
+    fit_text_model,
+    identify_languages,
+    page_text,
+)
+from flightlake.llm.near_dedup import near_duplicates
 from flightlake.llm.packing import pack, token_pieces
 from flightlake.llm.token_counts import length_totals
 from flightlake.llm.tokens import read_vocabulary, with_token_count
-from flightlake.llm.url_filter import ALLOW, BLOCK, UNWANTED, address_rule, judge_urls
+from flightlake.llm.url_filter import ALLOW, BLOCK, UNWANTED, address_rule, host_of, judge_urls
+
+#: Languages of the corpus.
+LANGUAGES = ("en", "de", "fr", "es")
 
 #: Addresses whose treatment is settled, whatever the general patterns say.
 ADDRESS_RULES = (
@@ -52,6 +62,33 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read(spark, data_dir, "documents"))
 
 
+def language_evidence(docs: DataFrame) -> DataFrame:
+    """Documents with their declared language, and their source as the host."""
+    return docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every web page, and how sure it is."""
+    docs, pages = read(spark, data_dir, "documents"), read(spark, data_dir, "pages")
+    host = host_of(F.col("url"))
+    web = pages.select(
+        "page_id",
+        page_text(F.col("html")).alias("text"),
+        declared_language(F.col("html")).alias("declared"),
+        F.nullif(F.substring_index(host, ".", -1), F.lit("")).alias("suffix"),
+        F.nullif(F.substring_index(host, ".", -2), F.lit("")).alias("domain"),
+        F.nullif(host, F.lit("")).alias("host"),
+    )
+    texts = language_evidence(docs).unionByName(web, allowMissingColumns=True)
+    found = identify_languages(texts, fit_text_model(docs, LANGUAGES))
+    return found.select("doc_id", "page_id", "language", "probability", "accepted")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of each document, and which document of it stays."""
+    return near_duplicates(read(spark, data_dir, "documents"))
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and the address rule that says so."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")

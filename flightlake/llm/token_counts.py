@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlake.llm.lineage import materialised
+
 #: Lengths summed together before the sums of blocks are combined.
 BLOCK = 1024
 
@@ -24,7 +26,7 @@ def length_totals(counted: DataFrame, tokens: str = "n_tokens") -> DataFrame:
     """
     length = F.coalesce(F.col(tokens), F.lit(0)).cast("long")
     histogram = counted.groupBy(length.alias("n_tokens")).agg(F.count("*").alias("documents"))
-    histogram = histogram.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
+    histogram = materialised(histogram).withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     own_tokens = F.col("n_tokens") * F.col("documents")
 
     blocks = histogram.groupBy("block").agg(
