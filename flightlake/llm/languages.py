@@ -55,8 +55,8 @@ def fit_text_model(
     short = F.octet_length(text) <= SAMPLE_BYTES
     for i, name in enumerate(languages):
         own = labelled.where((F.col(language) == name) & short).select(F.col(text).alias("text"))
-        for batch in own.limit(SAMPLE_DOCUMENTS).toArrow().to_batches():
-            counts[:, i] += np.bincount(_triples(batch.column("text"))[0], minlength=BUCKETS)
+        sample = pa.array([row.text for row in own.take(SAMPLE_DOCUMENTS)], pa.string())
+        counts[:, i] += np.bincount(_triples(sample)[0], minlength=BUCKETS)
     return TextModel(tuple(languages), np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 

@@ -15,6 +15,7 @@ from flightlake.llm.languages import (
     identify_languages,
     page_text,
 )
+from flightlake.llm.licenses import find_licenses
 from flightlake.llm.near_dedup import near_duplicates
 from flightlake.llm.packing import pack, token_pieces
 from flightlake.llm.token_counts import length_totals
@@ -84,6 +85,11 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "page_id", "language", "probability", "accepted")
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in each document, with their place and how complete they are."""
+    return find_licenses(read(spark, data_dir, "documents"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates of each document, and which document of it stays."""
     return near_duplicates(read(spark, data_dir, "documents"))
