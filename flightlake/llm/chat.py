@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.llm.lineage import materialised
+
 #: JSON types by their schema names.
 TYPES = {
     "string": str,
@@ -129,7 +131,8 @@ def chat_lines(messages: DataFrame, schemas: Mapping[str, Any]) -> DataFrame:
 
     read = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
     types = dict(read.dtypes)
-    lines = read.mapInPandas(serialise, LINES.format(conv=types["conv_id"], turn=types["turn"]))
+    schema = LINES.format(conv=types["conv_id"], turn=types["turn"])
+    lines = materialised(read.mapInPandas(serialise, schema))
 
     calls, results = lines.where("kind = 'call'"), lines.where("kind = 'result'")
     identity = ["conv_id", "call_id"]

@@ -18,6 +18,7 @@ from flightlake.llm.languages import (
 from flightlake.llm.licenses import find_licenses
 from flightlake.llm.near_dedup import near_duplicates
 from flightlake.llm.packing import pack, token_pieces
+from flightlake.llm.substring_dedup import without_repeats
 from flightlake.llm.token_counts import length_totals
 from flightlake.llm.tokens import read_vocabulary, with_token_count
 from flightlake.llm.url_filter import ALLOW, BLOCK, UNWANTED, address_rule, host_of, judge_urls
@@ -68,6 +69,18 @@ def language_evidence(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the passages of 400 bytes that occur elsewhere."""
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
+    return without_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        length.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and every web page, and how sure it is."""
     docs, pages = read(spark, data_dir, "documents"), read(spark, data_dir, "pages")
