@@ -95,55 +95,6 @@ typed AS (
   FROM flight_records r JOIN accepted a ON a.path = r.source_file
 )"""
 
-# Airports with surrogate keys, zones, and the performed and cancelled facts.
-FACTS_CTE = (
-    TYPED_FLIGHTS_CTE
-    + """,
-airports AS (
-  SELECT row_number() OVER (ORDER BY CAST(id AS BIGINT)) AS airport_dk, iata_code, iso_country, type, name
-  FROM airport_directory
-),
-zones AS (SELECT iata_code, coalesce(timezone, 'UTC') AS zone FROM airport_zones WHERE iata_code IS NOT NULL),
-enriched AS (
-  SELECT t.*, ao.airport_dk AS origin_airport_dk, ad.airport_dk AS dest_airport_dk,
-         ao.iso_country AS origin_country, ad.iso_country AS dest_country, ao.type AS origin_airport_type,
-         CASE WHEN ao.iso_country IS NULL OR ad.iso_country IS NULL THEN 'Unknown'
-              WHEN ao.iso_country = ad.iso_country THEN 'Domestic' ELSE 'International' END AS flight_type,
-         coalesce(z.zone, 'UTC') AS zone,
-         CAST(timezone('UTC', (CAST(t.flight_dt AS TIMESTAMP)
-              + to_hours(CAST(substr(lpad(t.scheduled_dep_tm, 4, '0'), 1, 2) AS INTEGER))
-              + to_minutes(CAST(substr(lpad(t.scheduled_dep_tm, 4, '0'), 3, 2) AS INTEGER)))
-              AT TIME ZONE coalesce(z.zone, 'UTC')) AS TIMESTAMP) AS sched_utc
-  FROM typed t
-  LEFT JOIN airports ao ON ao.iata_code = t.origin_code
-  LEFT JOIN airports ad ON ad.iata_code = t.dest_code
-  LEFT JOIN zones z ON z.iata_code = t.origin_code
-),
-performed AS (
-  SELECT sched_utc + to_microseconds(CAST(coalesce(dep_delay_min, 0) * 60000000 AS BIGINT)) AS flight_dttm_local,
-         carrier_code, carrier_flight_number, tail_num, origin_airport_dk, dest_airport_dk, origin_country,
-         dest_country, origin_airport_type, flight_type, distance,
-         dep_delay_min, carrier_delay_min, weather_delay_min, nas_delay_min, security_delay_min,
-         late_aircraft_min, zone, source_file, record_no, flight_dt, folder_date,
-         CASE WHEN coalesce(carrier_delay_min, 0) > 0 THEN 'CARRIER'
-              WHEN coalesce(weather_delay_min, 0) > 0 THEN 'WEATHER'
-              WHEN coalesce(nas_delay_min, 0) > 0 THEN 'NAS'
-              WHEN coalesce(security_delay_min, 0) > 0 THEN 'SECURITY'
-              WHEN coalesce(late_aircraft_min, 0) > 0 THEN 'LATE_AIRCRAFT'
-              WHEN coalesce(dep_delay_min, 0) > 0 AND coalesce(carrier_delay_min, 0) = 0
-                   AND coalesce(weather_delay_min, 0) = 0 AND coalesce(nas_delay_min, 0) = 0
-                   AND coalesce(security_delay_min, 0) = 0 AND coalesce(late_aircraft_min, 0) = 0
-                   THEN 'UNKNOWN' END AS delay_reasons_code
-  FROM enriched WHERE cancelled = false
-),
-cancelled_fact AS (
-  SELECT sched_utc AS sched_dttm_local, carrier_code, carrier_flight_number, tail_num, origin_airport_dk,
-         dest_airport_dk, origin_country, dest_country, origin_airport_type, flight_type, distance, cancelled,
-         cancellation_code, zone
-  FROM enriched WHERE cancelled = true
-)"""
-)
-
 
 def _mean(sum_cents: str, n: str) -> str:
     """Exact mean from a cent sum and a count, rounded half away from zero."""
@@ -161,98 +112,6 @@ def _pct(part: str, whole: str) -> str:
     return _mean(f"(CAST({part} AS BIGINT) * 10000)", f"CAST({whole} AS BIGINT)")
 
 
-def _delay_measures() -> str:
-    causes = [
-        ("carrier_delay_min", "avg_carrier_delay_min"),
-        ("weather_delay_min", "avg_weather_delay_min"),
-        ("nas_delay_min", "avg_nas_delay_min"),
-        ("security_delay_min", "avg_security_delay_min"),
-        ("late_aircraft_min", "avg_late_aircraft_min"),
-    ]
-    parts = [
-        "count(*) AS total_flights",
-        "count(*) FILTER (WHERE dep_delay_min > 0) AS total_delayed_flights",
-        f"{_mean('sum(' + _cents('dep_delay_min') + ')', 'count(dep_delay_min)')} AS avg_delay_mins",
-        f"{_pct('count(*) FILTER (WHERE dep_delay_min > 0)', 'count(*)')} AS delayed_pct",
-    ]
-    for c, name in causes:
-        positive = f"CASE WHEN {c} > 0 THEN {c} END"
-        parts.append(f"{_mean(f'sum({_cents(positive)})', f'count({positive})')} AS {name}")
-    return ",\n       ".join(parts)
-
-
-TYPED_FLIGHTS_COUNT_BY_FILE_SQL = f"""
-WITH {TYPED_FLIGHTS_CTE}
-SELECT source_file, count(*) AS lines FROM typed GROUP BY source_file"""
-
-DELAYS_BY_CARRIER_SQL = f"""
-WITH {FACTS_CTE}
-SELECT carrier_code,
-       {_delay_measures()}
-FROM performed GROUP BY carrier_code"""
-
-FLIGHT_DELAYS_SQL = f"""
-WITH {FACTS_CTE}
-SELECT CAST(flight_dttm_local AS DATE) AS flight_date, hour(flight_dttm_local) AS flight_hour,
-       dayofweek(flight_dttm_local) AS flight_day_of_week, carrier_code, origin_airport_dk, origin_airport_type,
-       CASE WHEN distance < 500 THEN 'short' WHEN distance < 1500 THEN 'medium' ELSE 'long' END AS flight_range,
-       {_delay_measures()}
-FROM performed GROUP BY ALL"""
-
-FLIGHT_CANCELLATIONS_SQL = f"""
-WITH {FACTS_CTE}
-SELECT CAST(sched_dttm_local AS DATE) AS flight_date, hour(sched_dttm_local) AS flight_hour,
-       dayofweek(sched_dttm_local) AS flight_day_of_week, carrier_code, origin_airport_dk, origin_airport_type,
-       cancellation_code, count(*) AS total_cancelled_flights
-FROM cancelled_fact GROUP BY ALL"""
-
-DAILY_ORIGIN_DELAYS_SQL = f"""
-WITH {FACTS_CTE},
-u AS (
-  SELECT CAST(flight_dttm_local AS DATE) AS flight_date, origin_airport_dk, 1 AS p, 0 AS c, dep_delay_min FROM performed
-  UNION ALL
-  SELECT CAST(sched_dttm_local AS DATE), origin_airport_dk, 0, 1, NULL FROM cancelled_fact
-)
-SELECT flight_date, origin_airport_dk, sum(p) AS performed, sum(c) AS cancelled,
-       count(*) FILTER (WHERE dep_delay_min > 0) AS delayed,
-       {_mean(f"sum({_cents('dep_delay_min')})", 'count(dep_delay_min)')} AS avg_delay_mins,
-       {_pct('sum(c)', 'sum(p) + sum(c)')} AS cancelled_pct
-FROM u GROUP BY flight_date, origin_airport_dk"""
-
-ORIGIN_HOUR_PROFILE_SQL = f"""
-WITH {FACTS_CTE},
-g AS (
-  SELECT origin_airport_dk, hour(flight_dttm_local) AS flight_hour, count(*) AS total_flights,
-         count(*) FILTER (WHERE dep_delay_min > 0) AS total_delayed_flights,
-         {_mean(f"sum({_cents('dep_delay_min')})", 'count(dep_delay_min)')} AS avg_delay_mins
-  FROM performed GROUP BY ALL
-)
-SELECT *, {_pct('total_flights', 'sum(total_flights) OVER (PARTITION BY origin_airport_dk)')} AS share_pct FROM g"""
-
-CANCELLATIONS_BY_CODE_CARRIER_SQL = f"""
-WITH {FACTS_CTE},
-cf AS (
-  SELECT carrier_code, count(*) AS carrier_flights FROM (
-    SELECT carrier_code FROM performed UNION ALL SELECT carrier_code FROM cancelled_fact) x
-  GROUP BY carrier_code
-),
-bc AS (SELECT carrier_code, cancellation_code, count(*) AS cancelled_flights FROM cancelled_fact GROUP BY ALL)
-SELECT bc.carrier_code, bc.cancellation_code, bc.cancelled_flights, cf.carrier_flights,
-       {_pct('bc.cancelled_flights', 'cf.carrier_flights')} AS rate_pct
-FROM bc LEFT JOIN cf ON cf.carrier_code IS NOT DISTINCT FROM bc.carrier_code"""
-
-FLIGHT_TYPE_RANGE_MIX_SQL = f"""
-WITH {FACTS_CTE}
-SELECT flight_type,
-       CASE WHEN distance < 500 THEN 'short' WHEN distance < 1500 THEN 'medium' ELSE 'long' END AS flight_range,
-       count(*) AS total_flights, count(*) FILTER (WHERE dep_delay_min > 0) AS total_delayed_flights,
-       {_mean(f"sum({_cents('dep_delay_min')})", 'count(dep_delay_min)')} AS avg_delay_mins
-FROM performed GROUP BY ALL"""
-
-DELAY_REASON_COUNTS_SQL = f"""
-WITH {FACTS_CTE}
-SELECT carrier_code, delay_reasons_code, count(*) AS flights FROM performed GROUP BY ALL"""
-
 STATUS_SPLIT_COUNTS_SQL = f"""
 WITH {TYPED_FLIGHTS_CTE}
 SELECT folder_date, count(*) AS lines, count(*) FILTER (WHERE cancelled = false) AS performed,
@@ -299,31 +158,14 @@ SELECT status, count(*) AS log_rows_cnt, sum(rows_loaded) AS rows_loaded_sum,
        min(flight_dt) AS min_flight_dt, max(flight_dt) AS max_flight_dt
 FROM load_ledger WHERE flow_name = 'stg_flights_raw' GROUP BY status"""
 
-DELAY_HISTOGRAM_SQL = f"""
-WITH {FACTS_CTE}
-SELECT carrier_code,
-       CASE WHEN dep_delay_min IS NULL THEN 'none' WHEN dep_delay_min <= 0 THEN '0'
-            WHEN dep_delay_min <= 15 THEN '1-15' WHEN dep_delay_min <= 60 THEN '16-60'
-            WHEN dep_delay_min <= 180 THEN '61-180' ELSE '181+' END AS band,
-       count(*) AS flights
-FROM performed GROUP BY ALL"""
 
 ORACLE_SQL = {
-    "delays_by_carrier": DELAYS_BY_CARRIER_SQL,
-    "build_flight_delays": FLIGHT_DELAYS_SQL,
-    "build_flight_cancellations": FLIGHT_CANCELLATIONS_SQL,
-    "daily_origin_delays": DAILY_ORIGIN_DELAYS_SQL,
-    "origin_hour_profile": ORIGIN_HOUR_PROFILE_SQL,
-    "cancellations_by_code_carrier": CANCELLATIONS_BY_CODE_CARRIER_SQL,
-    "flight_type_range_mix": FLIGHT_TYPE_RANGE_MIX_SQL,
-    "delay_reason_counts": DELAY_REASON_COUNTS_SQL,
     "status_split_counts": STATUS_SPLIT_COUNTS_SQL,
     "arrival_lag_profile": ARRIVAL_LAG_PROFILE_SQL,
     "carrier_monthly_on_time": CARRIER_MONTHLY_ON_TIME_SQL,
     "duplicate_flight_lines": DUPLICATE_FLIGHT_LINES_SQL,
     "staging_volume": STAGING_VOLUME_SQL,
     "load_log_summary": LOAD_LOG_SUMMARY_SQL,
-    "delay_histogram": DELAY_HISTOGRAM_SQL,
 }
 
 
@@ -331,44 +173,6 @@ TYPED_FLIGHTS_SQL = f"""
 WITH {TYPED_FLIGHTS_CTE}
 SELECT * EXCLUDE (folder_date, modified_at), CAST(cancelled AS BOOLEAN) AS cancelled FROM typed"""
 
-BUILD_FLIGHTS_PERFORMED_SQL = f"""
-WITH {FACTS_CTE}
-SELECT * FROM performed"""
-
-BUILD_FLIGHTS_CANCELLED_SQL = f"""
-WITH {FACTS_CTE}
-SELECT * EXCLUDE (zone) FROM cancelled_fact"""
-
-FLIGHT_CANCELLATIONS_LOCAL_HOUR_SQL = f"""
-WITH {FACTS_CTE},
-local AS (
-  SELECT *, CAST(timezone(zone, CAST(sched_dttm_local AS TIMESTAMP) AT TIME ZONE 'UTC') AS TIMESTAMP) AS lt
-  FROM cancelled_fact
-)
-SELECT CAST(lt AS DATE) AS flight_date, hour(lt) AS flight_hour, dayofweek(lt) AS flight_day_of_week,
-       carrier_code, origin_airport_dk, origin_airport_type, cancellation_code, count(*) AS total_cancelled_flights
-FROM local GROUP BY ALL"""
-
-DEPARTURE_INSTANTS_SQL = f"""
-WITH {FACTS_CTE}
-SELECT t.source_file, t.record_no, coalesce(z.zone, 'UTC') AS zone,
-       CAST(timezone('UTC', (CAST(t.flight_dt AS TIMESTAMP)
-            + to_hours(CAST(substr(lpad(t.scheduled_dep_tm, 4, '0'), 1, 2) AS INTEGER))
-            + to_minutes(CAST(substr(lpad(t.scheduled_dep_tm, 4, '0'), 3, 2) AS INTEGER)))
-            AT TIME ZONE coalesce(z.zone, 'UTC')) AS TIMESTAMP) AS sched_instant_utc
-FROM typed t LEFT JOIN zones z ON z.iata_code = t.origin_code"""
-
-FLIGHT_DELAYS_LOCAL_HOUR_SQL = f"""
-WITH {FACTS_CTE},
-local AS (
-  SELECT *, CAST(timezone(zone, CAST(flight_dttm_local AS TIMESTAMP) AT TIME ZONE 'UTC') AS TIMESTAMP) AS lt
-  FROM performed
-)
-SELECT CAST(lt AS DATE) AS flight_date, hour(lt) AS flight_hour, dayofweek(lt) AS flight_day_of_week,
-       carrier_code, origin_airport_dk, origin_airport_type,
-       CASE WHEN distance < 500 THEN 'short' WHEN distance < 1500 THEN 'medium' ELSE 'long' END AS flight_range,
-       {_delay_measures()}
-FROM local GROUP BY ALL"""
 
 DAILY_NETWORK_SUMMARY_SQL = f"""
 WITH {TYPED_FLIGHTS_CTE}
@@ -381,33 +185,6 @@ SELECT flight_dt, count(*) AS lines, count(*) FILTER (WHERE cancelled = false) A
        coalesce(sum(distance) FILTER (WHERE cancelled = false), 0) AS miles
 FROM typed GROUP BY flight_dt"""
 
-ORIGIN_CARRIER_SHARE_SQL = f"""
-WITH {FACTS_CTE},
-g AS (SELECT origin_airport_dk, carrier_code, count(*) AS flights FROM performed GROUP BY ALL)
-SELECT origin_airport_dk, carrier_code, flights,
-       {_pct('flights', 'sum(flights) OVER (PARTITION BY origin_airport_dk)')} AS share_pct,
-       dense_rank() OVER (PARTITION BY origin_airport_dk ORDER BY flights DESC) AS carrier_rank
-FROM g"""
-
-DELAY_CAUSE_SHARES_SQL = f"""
-WITH {FACTS_CTE},
-g AS (
-  SELECT carrier_code,
-         coalesce(sum({_cents('carrier_delay_min')}) FILTER (WHERE carrier_delay_min > 0), 0) AS c1,
-         coalesce(sum({_cents('weather_delay_min')}) FILTER (WHERE weather_delay_min > 0), 0) AS c2,
-         coalesce(sum({_cents('nas_delay_min')}) FILTER (WHERE nas_delay_min > 0), 0) AS c3,
-         coalesce(sum({_cents('security_delay_min')}) FILTER (WHERE security_delay_min > 0), 0) AS c4,
-         coalesce(sum({_cents('late_aircraft_min')}) FILTER (WHERE late_aircraft_min > 0), 0) AS c5
-  FROM performed GROUP BY carrier_code
-)
-SELECT carrier_code, c1 * 0.01 AS carrier_min, c2 * 0.01 AS weather_min, c3 * 0.01 AS nas_min,
-       c4 * 0.01 AS security_min, c5 * 0.01 AS late_aircraft_min, (c1 + c2 + c3 + c4 + c5) * 0.01 AS total_min,
-       {_mean('(c1 * 10000)', '(c1 + c2 + c3 + c4 + c5)')} AS carrier_pct,
-       {_mean('(c2 * 10000)', '(c1 + c2 + c3 + c4 + c5)')} AS weather_pct,
-       {_mean('(c3 * 10000)', '(c1 + c2 + c3 + c4 + c5)')} AS nas_pct,
-       {_mean('(c4 * 10000)', '(c1 + c2 + c3 + c4 + c5)')} AS security_pct,
-       {_mean('(c5 * 10000)', '(c1 + c2 + c3 + c4 + c5)')} AS late_aircraft_pct
-FROM g"""
 
 ROUTE_DELAY_RANKING_SQL = f"""
 WITH {TYPED_FLIGHTS_CTE},
@@ -421,19 +198,6 @@ SELECT row_number() OVER (ORDER BY CAST(c AS DOUBLE) / n DESC, origin_code, dest
        origin_code, dest_code, flights, {_mean('c', 'n')} AS avg_delay_mins
 FROM g ORDER BY rnk LIMIT 20"""
 
-TOP_ROUTES_SQL = f"""
-WITH {FACTS_CTE},
-g AS (
-  SELECT t.origin_code, ao.name AS origin_airport_name, t.dest_code, ad.name AS dest_airport_name,
-         count(*) AS flights_cnt
-  FROM typed t
-  LEFT JOIN airports ao ON ao.iata_code = t.origin_code
-  LEFT JOIN airports ad ON ad.iata_code = t.dest_code
-  GROUP BY ALL
-)
-SELECT row_number() OVER (ORDER BY flights_cnt DESC, origin_code NULLS LAST, dest_code NULLS LAST,
-                          origin_airport_name NULLS LAST, dest_airport_name NULLS LAST) AS rnk, *
-FROM g ORDER BY rnk LIMIT 10"""
 
 ZONE_COVERAGE_SQL = f"""
 WITH {TYPED_FLIGHTS_CTE}
@@ -467,32 +231,17 @@ SELECT path, header_line FROM landing_files
 WHERE starts_with(path, 'ontime/') AND ends_with(path, '.csv.gz')
   AND path NOT IN (SELECT DISTINCT source_file FROM flight_records WHERE source_file IS NOT NULL)"""
 
-CHECK_FACT_KEY_UNIQUE_SQL = f"""
-WITH {FACTS_CTE}
-SELECT 'dds.flights_performed' AS fact, carrier_flight_number, flight_dttm_local AS instant, origin_airport_dk,
-       count(*) AS fact_rows
-FROM performed GROUP BY ALL HAVING count(*) > 1
-UNION ALL
-SELECT 'dds.flights_cancelled', carrier_flight_number, sched_dttm_local, origin_airport_dk, count(*)
-FROM cancelled_fact GROUP BY ALL HAVING count(*) > 1"""
 
 ORACLE_SQL.update(
     {
         "typed_flights": TYPED_FLIGHTS_SQL,
-        "build_flights_performed": BUILD_FLIGHTS_PERFORMED_SQL,
-        "build_flights_cancelled": BUILD_FLIGHTS_CANCELLED_SQL,
-        "flight_delays_local_hour": FLIGHT_DELAYS_LOCAL_HOUR_SQL,
         "daily_network_summary": DAILY_NETWORK_SUMMARY_SQL,
-        "origin_carrier_share": ORIGIN_CARRIER_SHARE_SQL,
-        "delay_cause_shares": DELAY_CAUSE_SHARES_SQL,
         "route_delay_ranking": ROUTE_DELAY_RANKING_SQL,
-        "top_routes": TOP_ROUTES_SQL,
         "zone_coverage": ZONE_COVERAGE_SQL,
         "airport_code_conflicts": AIRPORT_CODE_CONFLICTS_SQL,
         "latest_success": LATEST_SUCCESS_SQL,
         "duplicate_loads": DUPLICATE_LOADS_SQL,
         "reject_empty_files": REJECT_EMPTY_FILES_SQL,
-        "check_fact_key_unique": CHECK_FACT_KEY_UNIQUE_SQL,
     }
 )
 
@@ -616,7 +365,6 @@ ORACLE_SQL.update(
         "rows_per_file": ROWS_PER_FILE_SQL,
         "folder_date_mismatch": FOLDER_DATE_MISMATCH_SQL,
         "quarantine_rejected_lines": QUARANTINE_REJECTED_LINES_SQL,
-        "flight_cancellations_local_hour": FLIGHT_CANCELLATIONS_LOCAL_HOUR_SQL,
     }
 )
 

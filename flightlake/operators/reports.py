@@ -119,11 +119,12 @@ def top_routes(typed: DataFrame, airports: DataFrame, k: int = 10) -> DataFrame:
     o = names.select(F.col("iata_code").alias("origin_code"), F.col("name").alias("origin_airport_name"))
     d = names.select(F.col("iata_code").alias("dest_code"), F.col("name").alias("dest_airport_name"))
     g = (
-        typed.select("origin_code", "dest_code")
+        typed.groupBy("origin_code", "dest_code")
+        .agg(F.count(F.lit(1)).alias("_n"))
         .join(o, "origin_code", "left")
         .join(d, "dest_code", "left")
         .groupBy("origin_code", "origin_airport_name", "dest_code", "dest_airport_name")
-        .agg(F.count(F.lit(1)).alias("flights_cnt"))
+        .agg(F.sum("_n").alias("flights_cnt"))
     )
     order = [F.desc("flights_cnt")] + _nulls_last_order(
         ["origin_code", "dest_code", "origin_airport_name", "dest_airport_name"]

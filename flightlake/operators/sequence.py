@@ -1,9 +1,9 @@
 """Dense 1-based positions over a whole table without a single-task sort.
 
-The table is range-partitioned on the ordering column and sorted within each
-partition; ``monotonically_increasing_id`` then encodes (partition, position
-in partition).  Only the per-partition row counts (one row per partition)
-are combined into offsets, so no task ever holds more than its own range.
+Rows are counted per range of the ordering number, and the ranges' counts are
+summed into offsets; positions inside a range come from a window over it.
+Ranges are taken from the values, never from how Spark happens to split the
+table, so adaptive execution cannot change the result.
 """
 
 from __future__ import annotations
@@ -11,27 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
+# Values per range, so also the most rows of unique values in one window.
+RANGE_WIDTH = 4096
 
 
 def with_position(df: DataFrame, order_col: str, name: str) -> DataFrame:
-    """Adds ``name``: the 1-based position of each row ordered by ``order_col``.
+    """Adds ``name``: the 1-based position of each row ordered by the integer ``order_col``.
 
-    ``order_col`` must be unique for the positions to be a rank.
+    ``order_col`` must be unique for the positions to be a rank; NULLs come first.
     """
-    ordered = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
-    ids = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    ids = ids.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
-    )
-    counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded table, so a single window over it is fine.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
+    below_all = F.lit(-(1 << 62))
+    ranged = df.withColumn("_range", F.coalesce(F.floor(F.col(order_col) / RANGE_WIDTH), below_all))
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per range of values.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
     return (
-        ids.join(F.broadcast(offsets), "_part", "inner")
-        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + F.lit(1)).cast("long"))
-        .drop("_mid", "_part", "_local", "_offset")
+        ranged.join(offsets, "_range", "inner")
+        .withColumn(name, (F.col("_offset") + inside).cast("long"))
+        .drop("_range", "_offset")
     )

@@ -1,7 +1,7 @@
 """The derived layers of one delivery, built lazily from the inputs.
 
-Nothing here runs a job: each property is a DataFrame plan, and Spark only
-executes the parts a query actually selects.
+Each property is a DataFrame plan, and Spark only executes the parts a query
+actually selects.  Only the small table of file verdicts is computed at once.
 """
 
 from __future__ import annotations
@@ -31,6 +31,12 @@ class Layers:
         spark.catalog.refreshByPath(base_dir)
         return cls(read_inputs(spark, base_dir))
 
+    def with_dimensions(self, airports: DataFrame, zones: DataFrame) -> "Layers":
+        """The same delivery over loaded dimension tables, whose keys the facts then carry."""
+        other = Layers(self.inputs)
+        other.verdicts, other.airports, other.zones = self.verdicts, airports, zones
+        return other
+
     @property
     def spark(self) -> SparkSession:
         return self.inputs.landing.sparkSession
@@ -42,8 +48,12 @@ class Layers:
         Several parts of a plan read it (the accepted-file filter, the date
         span of the zone calendar, reports), so it is cached: the aggregate
         over the flight lines runs once, and the table is one row per file.
+        It is filled before any plan reads it: Spark then knows its true size
+        and sends it to the flight lines instead of shuffling them.
         """
-        return staging.file_verdicts(self.inputs.records, self.inputs.landing).cache()
+        verdicts = staging.file_verdicts(self.inputs.records, self.inputs.landing).cache()
+        verdicts.count()
+        return verdicts
 
     @cached_property
     def typed(self) -> DataFrame:

@@ -158,8 +158,16 @@ def ingest_day(
     now = dt.datetime.now()
     if to_load:
         paths = [r["path"] for r in to_load]
-        stage_files(wh, inputs.records, paths, next_seq, now)
-        result.loaded = paths
+        try:
+            stage_files(wh, inputs.records, paths, next_seq, now)
+            result.loaded = paths
+        except Exception as exc:
+            # The write is all or nothing: no file is loaded, and the first one carries the error.
+            log.exception("writing the files of %s failed", folder_date)
+            first, to_load, failed = to_load[0], [], []
+            result.failed, result.reason = first["path"], str(exc)[:ERROR_TEXT_LIMIT]
+            record = (next_id, S.STAGING_FLOW, first["path"], first["first_flight_dt"], 0, S.ERROR, result.reason, now, now)
+            wh.append(S.LEDGER_TABLE, _ledger_rows(spark, [record]))
     ledger_rows = [
         (next_id + i, S.STAGING_FLOW, r["path"], r["first_flight_dt"], int(r["line_count"]), S.SUCCESS, None, now, now)
         for i, r in enumerate(to_load)
@@ -197,6 +205,30 @@ def ingest_day(
     return result
 
 
+def record_empty_files(wh: Warehouse, inputs: Inputs) -> DataFrame:
+    """Flight files without data lines, each recorded as an error attempt."""
+    empty = staging.reject_empty_files(inputs.records, inputs.landing)
+    now, next_id = dt.datetime.now(), _next_ids(wh)[0]
+    # One row per empty file reaches the Spark driver.
+    paths = sorted(r["path"] for r in empty.select("path").collect())
+    records = [
+        (next_id + i, S.STAGING_FLOW, path, None, 0, S.ERROR, "file rejected: no data lines", now, now)
+        for i, path in enumerate(paths)
+    ]
+    if records:
+        wh.append(S.LEDGER_TABLE, _ledger_rows(wh.spark, records))
+    return empty
+
+
+def quarantine_lines(wh: Warehouse, inputs: Inputs) -> DataFrame:
+    """Writes every line of rejected files to a table of its own and reads it back."""
+    wh.create_missing([S.STAGING_RAW_TABLE])
+    name = wh.table_name("stg.flights_quarantined")
+    lines = staging.quarantine_rejected_lines(inputs.records, inputs.landing)
+    lines.write.mode("overwrite").option("path", wh.location("stg.flights_quarantined")).saveAsTable(name)
+    return wh.spark.table(name)
+
+
 def backfill(wh: Warehouse, inputs: Inputs, airports: DataFrame, folder_dates: list[str]) -> list[IngestResult]:
     """Runs ingest_day for each date in order, stopping after the first failing date."""
     results = []

@@ -95,6 +95,23 @@ def rebuild_facts_range(wh: Warehouse, lay: Layers, first: str, last: str) -> Da
     return wh.read(S.PERFORMED_TABLE).filter(F.to_date("flight_dttm_local").between(F.lit(a), F.lit(b)))
 
 
+def build_layer(wh: Warehouse, lay: Layers, logical: str) -> DataFrame:
+    """Builds the facts, tests their keys and, for a mart, replaces it whole; returns the table.
+
+    Rows that fail a key test are reported; the table keeps them.
+    """
+    wh.create_missing()
+    build.build_facts(wh, lay, lay.typed)
+    not_null, repeated = build.fact_tests(wh)
+    for row in not_null.where("not passed").collect():
+        log.warning("%s.%s has %s NULL keys", row["fact"], row["column_name"], row["null_rows"])
+    for row in repeated.groupBy("fact").count().collect():
+        log.warning("%s has %s repeated keys", row["fact"], row["count"])
+    if logical in (S.DELAY_MART_TABLE, S.CANCEL_MART_TABLE):
+        build.rebuild_marts(wh)
+    return wh.read(logical)
+
+
 def publish_marts(wh: Warehouse, consumer_db: str) -> DataFrame:
     """Consumer views over both marts, created only where absent."""
     wh.publish(consumer_db, CONSUMER_NAMES)
@@ -169,8 +186,8 @@ def refresh_warehouse(wh: Warehouse, lay: Layers, folder_date: str, consumer_db:
         return row_counts(wh)
     if staged.gate_errors:
         return row_counts(wh)
-    reload_timezones(wh, lay)
-    build_pending_facts(wh, lay)
+    zones = reload_timezones(wh, lay)
+    build_pending_facts(wh, lay.with_dimensions(airports, zones))
     not_null, unique = build.fact_tests(wh)
     fact_gate = (
         not_null.select(

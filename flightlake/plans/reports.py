@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators import dimensions, facts, ledger, marts, quality, reports, staging
+from flightlake.operators import dimensions, facts, ledger, marts, monitoring, quality, reports, staging
 from flightlake.plans.context import Layers
 from flightlake.schemas import LANDING_PREFIX
 from flightlake.sources import landing as landing_src
@@ -248,6 +248,30 @@ def approx_delay_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.approx_delay_percentiles(_layers(spark, base_dir).performed)
 
 
+# ----------------------------------------------------------------- monitoring
+
+
+def latest_flight_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest delivered version of every flight."""
+    return monitoring.latest_flight_versions(_layers(spark, base_dir).typed_with_file)
+
+
+def aircraft_rotations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every aircraft followed from flight to flight."""
+    lay = _layers(spark, base_dir)
+    return monitoring.aircraft_rotations(monitoring.latest_flight_versions(lay.typed_with_file), lay.zones)
+
+
+def carrier_delay_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly delays per carrier with the change from the week before."""
+    return monitoring.carrier_delay_trend(_layers(spark, base_dir).performed)
+
+
+def origin_delay_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which an origin's departures ran far later than usual there."""
+    return monitoring.origin_delay_alerts(_layers(spark, base_dir).performed)
+
+
 # ----------------------------------------------------------------- ledger
 
 

@@ -83,7 +83,7 @@ class Warehouse:
         created = []
         for logical in tables or S.LAYER_SCHEMAS:
             layer = logical.split(".")[0]
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION '{self.root}/{layer}'")
             if self.exists(logical):
                 continue
             fields, part = self.storage_schema(logical)
@@ -175,22 +175,28 @@ class Warehouse:
         """Replaces whole partitions by repointing them, one metadata change each.
 
         ``df`` holds the new rows of the partitions listed in ``replaced`` (text
-        values, None for the NULL partition).  The rows go to a new folder; each
-        listed partition is then pointed at its new files, or unregistered when
-        it has no new rows.  Other partitions and the old files are untouched.
+        values, None for the NULL partition).  The rows go to a new folder, each
+        date gathered into few files; each listed partition is then pointed at its
+        new files in one step, so readers always find it, or unregistered when it
+        has no new rows.  Other partitions and the old files are untouched.
         With ``include_new`` every partition present in ``df`` is registered too.
         """
         part = PARTITION_COLUMN[logical]
         name = self.table_name(logical)
         path = self.location(logical, f"v{uuid.uuid4().hex[:12]}")
-        self._storage_frame(logical, df).write.mode("errorifexists").partitionBy(part).parquet(path)
+        rows = self._storage_frame(logical, df).hint("rebalance", F.col(part))
+        rows.write.mode("errorifexists").partitionBy(part).parquet(path)
+        registered = set(self.partition_values(logical))
         written = self._partition_values(path, part)
         targets = list(dict.fromkeys(list(replaced) + (sorted(written, key=str) if include_new else [])))
         for value in targets:
             spec = f"(`{part}` = NULL)" if value is None else f"(`{part}` = '{value}')"
             folder = NULL_PARTITION if value is None else value
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION {spec}")
-            if value in written:
+            if value not in written:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION {spec}")
+            elif value in registered:
+                self.spark.sql(f"ALTER TABLE {name} PARTITION {spec} SET LOCATION '{path}/{part}={folder}'")
+            else:
                 self.spark.sql(f"ALTER TABLE {name} ADD PARTITION {spec} LOCATION '{path}/{part}={folder}'")
         self.spark.catalog.refreshTable(name)
         return path
@@ -208,7 +214,7 @@ class Warehouse:
 
     def publish(self, consumer_db: str, names: dict[str, str]) -> None:
         """Creates consumer views over layer tables, only where absent (no copy)."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {consumer_db}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {consumer_db} LOCATION '{self.root}/{consumer_db}'")
         for view, logical in names.items():
             cols = ", ".join(f"`{c}`" for c in S.LAYER_SCHEMAS[logical].fieldNames())
             self.spark.sql(

@@ -24,8 +24,6 @@ from pyspark.sql import types as T
 
 from flightlake.schemas import AIRPORT_REQUIRED_COLUMNS, RAW_FLIGHT_COLUMNS
 
-# Widest line the reader keeps field by field; longer lines are still counted.
-MAX_FIELDS = 64
 # Every narrower line is "short" for the reader, which then keeps its raw text
 # here; the line's field count is read from that text.
 _RAW = "_raw_record"
@@ -72,12 +70,17 @@ def _positional_schema(width: int) -> T.StructType:
     )
 
 
-def read_csv_rows(spark: SparkSession, paths: list[str], width: int = MAX_FIELDS) -> DataFrame:
+def read_csv_rows(spark: SparkSession, paths: list[str], width: int | None = None) -> DataFrame:
     """Rows of CSV files with file path, position, fields and field count (header included).
 
     Empty fields read as NULL.  The field count comes from the raw record:
-    commas outside quoted sections, plus one.
+    commas outside quoted sections, plus one.  ``width`` defaults to the fields
+    of the widest record (one pass over the files), so that no field is cut.
     """
+    if width is None:
+        # Spark does not answer from raw records alone, so a parsed field is read with them.
+        widest = read_csv_rows(spark, paths, 1).agg(F.max("_n"), F.max(F.col("_fields")[0]))
+        width = widest.first()[0] or 1
     fields = [F.col(f"_c{i}") for i in range(width)]
     raw = F.col(_RAW)
     counted = F.size(F.split(F.regexp_replace(raw, _QUOTED, ""), ",", -1))
@@ -117,20 +120,24 @@ def read_flight_lines(spark: SparkSession, root: str, paths: list[str] | None =
     first = rows.groupBy("_file").agg(
         F.min_by("_fields", "_id").alias("_head"),
         F.min_by("_raw", "_id").alias("_head_raw"),
+        F.min_by("_n", "_id").alias("_head_n"),
         F.min("_id").alias("_head_id"),
     )
+    # An empty name keeps its place, so the names after it still bind to their own fields.
     names = F.transform(
-        F.filter(F.col("_head"), lambda v: v.isNotNull()), lambda v: F.lower(F.trim(F.regexp_replace(v, "^\ufeff", "")))
+        F.slice("_head", F.lit(1), F.col("_head_n")),
+        lambda v: F.lower(F.trim(F.regexp_replace(F.coalesce(v, F.lit("")), "^\ufeff", ""))),
     )
     heads = first.select("_file", "_head_id", names.alias("_names"), "_head", "_head_raw")
-    data = rows.join(F.broadcast(heads), "_file", "inner").filter(F.col("_id") != F.col("_head_id"))
+    data = rows.join(heads, "_file", "inner").filter(F.col("_id") != F.col("_head_id"))
     n_fields = F.col("_n")
     width = F.size(F.col("_names"))
     extra = F.slice(F.col("_fields"), width + 1, F.greatest(n_fields - width, F.lit(0)))
     cols = []
     for name in RAW_FLIGHT_COLUMNS:
-        pos = F.array_position(F.col("_names"), F.lit(name))
-        value = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
+        # Of equal names the last one counts.
+        from_end = F.array_position(F.reverse("_names"), F.lit(name))
+        value = F.when(from_end > 0, F.element_at(F.col("_fields"), (width - from_end + 1).cast("int")))
         cols.append(value.alias(name))
     lines = data.select(
         _relative(F.col("_file"), _uri(root)).alias("source_file"),

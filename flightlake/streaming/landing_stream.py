@@ -145,7 +145,8 @@ def hourly_delay_partials(landing: DataFrame, airports: DataFrame, zones: DataFr
         typed = staging.type_lines(accepted_lines(batch, landing))
         fact = facts.flights_performed(typed, airports, zones)
         return fact.groupBy(
-            F.window("flight_dttm_local", "1 hour").start.cast("timestamp_ntz").alias("window_start"),
+            # Unlike a time window, the truncated hour keeps rows without an instant.
+            F.to_timestamp_ntz(F.date_format("flight_dttm_local", "yyyy-MM-dd HH:00:00")).alias("window_start"),
             "carrier_code",
             "origin_airport_dk",
         ).agg(

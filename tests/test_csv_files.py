@@ -25,6 +25,25 @@ def write_gz(path: str, header: list[str], rows: list[list[str]], bom: bool = Fa
         f.write(text)
 
 
+def test_wide_files_and_empty_or_repeated_names_bind_right(spark):
+    root = run_dir(spark, "csv-wide")
+    folder = os.path.join(root.replace("file:", ""), "ontime", "2024-03-05")
+    wide = [f"Extra{i}" for i in range(86)] + RAW_FLIGHT_COLUMNS
+    values = [f"x{i}" for i in range(86)] + row(base_values(cancelled="1.00"), RAW_FLIGHT_COLUMNS)
+    write_gz(os.path.join(folder, "wide.csv.gz"), wide, [values, values + [f"y{i}" for i in range(40)]])
+    gap = RAW_FLIGHT_COLUMNS[:3] + [""] + RAW_FLIGHT_COLUMNS[3:]
+    values = row(base_values(), RAW_FLIGHT_COLUMNS)
+    write_gz(os.path.join(folder, "gap.csv.gz"), gap, [values[:3] + ["none"] + values[3:]])
+    twice = ["Origin", *RAW_FLIGHT_COLUMNS]
+    write_gz(os.path.join(folder, "twice.csv.gz"), twice, [["OLD", *values]])
+    lines, _ = csv_files.read_flight_lines(spark, root)
+    got = {(r["source_file"].split("/")[-1], r["record_no"]): r for r in lines.collect()}
+    assert got["wide.csv.gz", 1]["cancelled"] == "1.00" and got["wide.csv.gz", 1]["n_fields"] == 110
+    assert got["wide.csv.gz", 2]["extra_fields"] == ",".join(f"y{i}" for i in range(40))
+    assert (got["gap.csv.gz", 1]["dest"], got["gap.csv.gz", 1]["distance"]) == ("BBB", "612.00")
+    assert got["twice.csv.gz", 1]["origin"] == "AAA"
+
+
 def row(values: dict, order: list[str]) -> list[str]:
     return [values.get(c, "") for c in order]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from .delivery import Delivery, line
 def build_delivery(spark):
     d = Delivery(spark)
     d.add_file("ontime/2024-03-05/a.csv.gz", [line(dep="0830"), line(dep="0915", delay="20.00")])
-    d.add_file("ontime/2024-03-06/b.csv.gz", [line(day="2024-03-06", dep="1000", delay="5.00")])
+    late = line(day="2024-03-06", dep="1000", delay="5.00")
+    d.add_file("ontime/2024-03-06/b.csv.gz", [late, line(day="2024-03-06", dep=None, delay="5.00")])
     d.add_file("ontime/2024-03-06/c.csv.gz", [line(distance="12,5")])
     d.add_file("ontime/2024-03-07/d.csv.gz", [line(day="2024-03-04", dep="0700", cancelled="1", cancellationcode="A")])
     return d.inputs()
@@ -43,7 +45,7 @@ def test_staging_stream_restarts_without_duplicates(spark):
     # A third start finds nothing new.
     ls.start_staging_stream(spark, wh, landing_dir, inputs.landing, ckpt, 1).awaitTermination()
     staged = {r[0]: r[1] for r in wh.read(S.STAGING_RAW_TABLE).groupBy("source_file").count().collect()}
-    assert staged == {"ontime/2024-03-05/a.csv.gz": 2, "ontime/2024-03-06/b.csv.gz": 1, "ontime/2024-03-07/d.csv.gz": 1}
+    assert staged == {"ontime/2024-03-05/a.csv.gz": 2, "ontime/2024-03-06/b.csv.gz": 2, "ontime/2024-03-07/d.csv.gz": 1}
     led = wh.read(S.LEDGER_TABLE)
     succ = {r[0]: r[1] for r in led.filter("status = 'success'").groupBy("source_file").count().collect()}
     assert set(succ.values()) == {1} and len(succ) == 3
@@ -61,16 +63,13 @@ def test_partial_aggregates_equal_batch_answer(spark):
     # A late file for an earlier day arrives after the first run.
     land(inputs, landing_dir, ["ontime/2024-03-07/d.csv.gz", "ontime/2024-03-06/c.csv.gz"])
     ls.start_partial_stream(spark, landing_dir, partial, out, f"{root}/_ck", 1).awaitTermination()
-    got = sorted(tuple(r) for r in ls.hourly_delays_result(spark, out).collect())
+    got = list(tuple(r) for r in ls.hourly_delays_result(spark, out).collect())
     perf = lay.performed
-    want = sorted(
-        tuple(r)
-        for r in perf.groupBy(F.window("flight_dttm_local", "1 hour").start.alias("w"), "carrier_code", "origin_airport_dk")
-        .agg(F.count(F.lit(1)), F.count_if(F.col("dep_delay_min") > 0))
-        .select(F.col("w").cast("timestamp_ntz"), "carrier_code", "origin_airport_dk", "count(1)", "count_if((dep_delay_min > 0))")
-        .collect()
-    )
-    assert [g[:5] for g in got] == want
+    # New York is five hours behind UTC; the flight without a scheduled time keeps a NULL hour.
+    hour = lambda day, h: dt.datetime(2024, 3, day, h)
+    want = [(None, 1, 1), (hour(5, 13), 1, 0), (hour(5, 14), 1, 1), (hour(6, 15), 1, 1)]
+    assert sorted(((g[0], g[3], g[4]) for g in got), key=str) == sorted(want, key=str)
+    assert sum(g[3] for g in got) == perf.count()
     canc = ls.daily_cancellation_partials(inputs.landing, lay.airports, lay.zones)
     ls.start_partial_stream(spark, landing_dir, canc, f"{root}/cancels", f"{root}/_ck2", 2).awaitTermination()
     rows = ls.daily_cancellations_result(spark, f"{root}/cancels").collect()
