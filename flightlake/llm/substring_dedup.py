@@ -41,6 +41,12 @@ END = 0xFF
 
 BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 RANGES = "array<struct<start: int, stop: int>>"
+# Join keys that cannot be null need no filter, so that Spark shuffles each table once for all joins.
+PIECES = "row binary not null, start int not null, anchor long not null, piece binary not null"
+HASHED = (
+    "anchor long not null, digest binary not null, start int not null, n long not null, "
+    "a long not null, b long not null"
+)
 
 
 def rolling_hashes(data: np.ndarray, size: int, base: np.uint64 = BASES[0]) -> np.ndarray:
@@ -99,7 +105,10 @@ def ranges_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _anchors(docs: DataFrame, size: int) -> DataFrame:
     """Runs of strings that share an anchor: ``row``, ``start``, ``stop``, ``anchor`` and the
     anchors ``before`` and ``after`` in the same text; ``places`` is 2 if it recurs in the run."""
-    schema = "row binary, start int, stop int, anchor long, before long, after long, places int"
+    schema = (
+        "row binary not null, start int not null, stop int not null, anchor long not null, "
+        "before long, after long, places int not null"
+    )
     width = size - ANCHOR_BYTES + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +190,7 @@ def _stretches(docs: DataFrame, size: int) -> DataFrame:
                 ["row", "start", "anchor", "piece"],
             )
 
-    return docs.join(per_row, "row").mapInArrow(cut, "row binary, start int, anchor long, piece binary")
+    return docs.join(per_row, "row").mapInArrow(cut, PIECES)
 
 
 def _by_suffix_arrays(pieces: DataFrame, size: int) -> DataFrame:
@@ -223,7 +232,7 @@ def _by_suffix_arrays(pieces: DataFrame, size: int) -> DataFrame:
             yield found()
 
     dealt = pieces.select("anchor", "piece", "n").repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(search, f"anchor long, digest binary, found {RANGES}")
+    return dealt.mapInArrow(search, f"anchor long not null, digest binary not null, found {RANGES}")
 
 
 def _by_whole_strings(pieces: DataFrame, size: int) -> DataFrame:
@@ -248,7 +257,7 @@ def _by_whole_strings(pieces: DataFrame, size: int) -> DataFrame:
                 )
 
     strings = pieces.select("anchor", "piece", "n").mapInArrow(
-        spread, "anchor long, digest binary, start int, n long, a long, b long"
+        spread, HASHED
     )
     repeated = strings.groupBy("a", "b").agg(F.sum("n").alias("n")).where("n > 1").select("a", "b")
     one = F.struct("start", (F.col("start") + 1).alias("stop"))
@@ -267,7 +276,7 @@ def without_repeats(
     """
     named = F.concat_ws("\0", F.col(key).cast("string"), F.col(text))
     rows = docs.select(
-        F.unhex(F.md5(named)).alias("row"), F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")
+        F.coalesce(F.unhex(F.md5(named)), F.lit(b"")).alias("row"), F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")
     )
     stretches = _stretches(rows, size)
     pieces = stretches.groupBy("anchor", "piece").agg(F.count("*").alias("n"))
