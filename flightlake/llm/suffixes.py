@@ -25,8 +25,12 @@ def smaller_types(text: np.ndarray) -> np.ndarray:
 def _ranks(keys: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Refines positions in sorted order: ``groups`` holds how many elements lie before each group
     of ties, and ``keys`` orders the members of a group."""
-    order = np.lexsort((keys, groups))
-    keys, groups = keys[order], groups[order]
+    order = np.lexsort((keys, groups)) if groups.any() else np.argsort(keys)
+    return _positions(order, keys[order], groups[order])
+
+
+def _positions(order: np.ndarray, keys: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """New positions from keys and groups in sorted order; equal keys of a group stay tied."""
     at = np.arange(len(order))
     new_group = np.ones(len(order), bool)
     new_group[1:] = groups[1:] != groups[:-1]
@@ -45,7 +49,7 @@ def _tied(ranks: np.ndarray) -> np.ndarray:
 def sort_leftmost(text: np.ndarray, smaller: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
     """Sorts the suffixes that begin with a leftmost-smaller substring.
 
-    The substrings get names in their order, then pairs of names get names, then pairs of pairs,
+    The substrings get names in their order, then neighbouring names get joint names, and so on,
     until the named stretches are longer than ``depth`` or all names differ.
     """
     symbols = np.zeros(len(text) + PACKED, np.uint64)
@@ -60,14 +64,20 @@ def sort_leftmost(text: np.ndarray, smaller: np.ndarray, starts: np.ndarray, dep
         ranks[live] = _ranks(keys, ranks[live])
         done += PACKED
         live = live[(lengths[live] > done) & _tied(ranks)[live]]
-    joined = 1
+    # As many names as fit into 63 bits are compared at once.
+    bits = int(len(ranks) + 1).bit_length()
+    together, joined = max(2, 63 // bits), 1
     while 2 * joined <= depth:  # a substring advances by two bytes at least
         live = np.flatnonzero(_tied(ranks))
         if not len(live):
             break
-        after = np.where(live + joined < len(ranks), ranks[np.minimum(live + joined, len(ranks) - 1)] + 1, 0)
-        ranks[live] = _ranks(after, ranks[live])
-        joined *= 2
+        following = np.append(ranks + 1, np.zeros(1, np.int64))
+        keys = ranks[live]
+        for i in range(1, together):
+            keys = (keys << bits) | following[np.minimum(live + i * joined, len(ranks))]
+        order = np.argsort(keys)
+        ranks[live] = _positions(order, keys[order], ranks[live][order])
+        joined *= together
     return starts[np.argsort(ranks, kind="stable")]
 
 
