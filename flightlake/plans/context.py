@@ -88,8 +88,10 @@ class Layers:
         the calendar needs no extra pass over the flight lines.
         """
         ok = self.verdicts.filter("accepted")
-        first = ok.agg(F.min("min_flight_dt")).scalar()
         last = ok.agg(F.max("max_flight_dt")).scalar()
+        # A mistyped year must not stretch the table, which is sent to every task; times outside
+        # it are converted exactly.
+        first = F.greatest(ok.agg(F.min("min_flight_dt")).scalar(), F.add_months(last, -1200))
         names = self.zones.select(F.coalesce(F.col("timezone"), F.lit(UTC)).alias("zone")).unionByName(
             self.spark.range(1).select(F.lit(UTC).alias("zone"))
         )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake import schemas as S
-from flightlake.operators import dimensions, ledger as ledger_ops, quality
+from flightlake.operators import dimensions, ledger as ledger_ops, marts, quality
 from flightlake.plans import build, ingest
 from flightlake.plans.context import Layers
 from flightlake.plans.warehouse import Warehouse
@@ -96,19 +96,25 @@ def rebuild_facts_range(wh: Warehouse, lay: Layers, first: str, last: str) -> Da
 
 
 def build_layer(wh: Warehouse, lay: Layers, logical: str) -> DataFrame:
-    """Builds the facts, tests their keys and, for a mart, replaces it whole; returns the table.
+    """Builds a fact and tests its keys or, for a mart, builds its fact and replaces the mart whole.
 
-    Rows that fail a key test are reported; the table keeps them.
+    Rows that fail a key test are reported; the table keeps them.  Returns the built table.
     """
     wh.create_missing()
-    build.build_facts(wh, lay, lay.typed)
+    stamp = F.lit(dt.datetime.now())
+    if logical in (S.PERFORMED_TABLE, S.DELAY_MART_TABLE):
+        wh.replace(S.PERFORMED_TABLE, lay.performed_from(lay.typed, processed_dttm=stamp))
+    else:
+        wh.replace(S.CANCELLED_TABLE, lay.cancelled_from(lay.typed, processed_dttm=stamp))
     not_null, repeated = build.fact_tests(wh)
     for row in not_null.where("not passed").collect():
         log.warning("%s.%s has %s NULL keys", row["fact"], row["column_name"], row["null_rows"])
     for row in repeated.groupBy("fact").count().collect():
         log.warning("%s has %s repeated keys", row["fact"], row["count"])
-    if logical in (S.DELAY_MART_TABLE, S.CANCEL_MART_TABLE):
-        build.rebuild_marts(wh)
+    if logical == S.DELAY_MART_TABLE:
+        wh.replace(logical, marts.flight_delays(wh.read(S.PERFORMED_TABLE), processed_dttm=stamp))
+    elif logical == S.CANCEL_MART_TABLE:
+        wh.replace(logical, marts.flight_cancellations(wh.read(S.CANCELLED_TABLE), processed_dttm=stamp))
     return wh.read(logical)
 
 

@@ -8,6 +8,7 @@ writes anything.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -346,23 +347,30 @@ def check_staging(spark: SparkSession, base_dir: str, prefix: str = LANDING_PREF
 
 
 def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One labelled row count per warehouse table, each from a full build."""
+    """One labelled row count per warehouse table.
+
+    A mart's rows add up to its fact's, so each fact is built once for both counts.
+    """
     lay = _layers(spark, base_dir)
     tables = [
         ("stg.flights_raw", lay.typed),
         ("stg.airports", lay.airports),
         ("meta.etl_load_log", lay.inputs.ledger),
         ("dds.airports_timezones", lay.zones),
-        ("dds.flights_performed", lay.performed),
-        ("dds.flights_cancelled", lay.cancelled),
-        ("dm.flight_delays", marts.flight_delays(lay.performed)),
-        ("dm.flight_cancellations", marts.flight_cancellations(lay.cancelled)),
     ]
-    out = None
-    for name, df in tables:
-        one = df.agg(F.count(F.lit(1)).alias("rows_cnt")).select(F.lit(name).alias("table_name"), "rows_cnt")
-        out = one if out is None else out.unionByName(one)
-    return out
+    built = [
+        ("dds.flights_performed", "dm.flight_delays", marts.flight_delays(lay.performed), "total_flights"),
+        ("dds.flights_cancelled", "dm.flight_cancellations", marts.flight_cancellations(lay.cancelled), "total_cancelled_flights"),
+    ]
+    rows = F.count(F.lit(1))
+    counts = [df.agg(rows.alias("rows_cnt")).select(F.lit(name).alias("table_name"), "rows_cnt") for name, df in tables]
+    for fact, mart, df, flights in built:
+        pair = F.array(
+            F.struct(F.lit(fact).alias("table_name"), F.coalesce(F.sum(flights), F.lit(0)).alias("rows_cnt")),
+            F.struct(F.lit(mart).alias("table_name"), rows.alias("rows_cnt")),
+        )
+        counts.append(df.agg(pair.alias("pair")).select(F.inline("pair")))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def first_week(spark: SparkSession, base_dir: str) -> tuple[str, str]:

@@ -64,6 +64,13 @@ class StagingSink:
         self.landing = landing
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self.stage(batch)
+        finally:
+            batch.unpersist()
+
+    def stage(self, batch: DataFrame) -> None:
         wh = self.wh
         done = ledger_ops.successes(wh.read(S.LEDGER_TABLE)).select("source_file").distinct()
         fresh = batch.join(done, "source_file", "left_anti")
