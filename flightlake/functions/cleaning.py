@@ -13,7 +13,8 @@ from flightlake.schemas import DEC
 
 # A plain decimal: optional sign, digits, optional fraction.  Words such as
 # ``nan``, thousands commas and letters are rejected.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
+PLAIN_DECIMAL = rf"^{_NUMBER}\z"
 # A strict integer: optional sign and digits only (``1.0`` is rejected).
 PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # Year-month-day with a four-digit year and one- or two-digit month and day.
@@ -76,7 +77,7 @@ def is_valid_ymd(c) -> Column:
 
 # Unit separator: never part of a plain decimal, so it can join several values.
 _SEP = "\u001f"
-_ALL_PLAIN = "^(" + PLAIN_DECIMAL[1:-1] + ")(" + _SEP + PLAIN_DECIMAL[1:-1] + ")*\z"
+_ALL_PLAIN = rf"^({_NUMBER})({_SEP}({_NUMBER}))*\z"
 
 
 def all_plain_decimals(cols: list[str]) -> Column:
