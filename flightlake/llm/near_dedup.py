@@ -18,6 +18,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 4
+BLOCK_MEMBERS = 256
 
 _SEED = np.uint64(0xD6E8FEB86659FD93)
 
@@ -102,12 +103,14 @@ def _running_sums(gap: np.ndarray, first: np.ndarray, draws: np.ndarray, start:
 
 
 def signatures(docs: DataFrame, key: str, text: str, bands: int, band_rows: int) -> DataFrame:
-    """Per document with words: ``id``, ``content`` (equal for equal shingle multisets), ``bands``."""
+    """Per document with words: ``id``, ``content`` (equal for equal shingle multisets),
+    ``bands`` and ``sketch``, one byte per place of the signature."""
     schema = T.StructType(
         [
             T.StructField("id", docs.schema[key].dataType),
             T.StructField("content", T.BinaryType()),
             T.StructField("bands", T.ArrayType(T.LongType())),
+            T.StructField("sketch", T.BinaryType()),
         ]
     )
 
@@ -125,6 +128,7 @@ def signatures(docs: DataFrame, key: str, text: str, bands: int, band_rows: int)
                 running = np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(i) * _SEED)))
                 sums[:n, i] = np.diff(running[rows])
             content = [sums[i].tobytes() for i in range(n)]
+            sketch = mix(found.view(np.uint64)).astype(np.uint8)
             filled = pa.array(np.diff(rows) > 0)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -134,6 +138,7 @@ def signatures(docs: DataFrame, key: str, text: str, bands: int, band_rows: int)
                         pa.array(np.arange(n + 1, dtype=np.int32) * bands),
                         pa.array(joined.reshape(-1).view(np.int64)),
                     ),
+                    pa.array([line.tobytes() for line in sketch], pa.binary()),
                 ],
                 schema.names,
             ).filter(filled)
@@ -153,16 +158,86 @@ def overlap(left: Words, right: Words, n_rows: int) -> np.ndarray:
     return common / np.maximum(np.bincount(row[first], np.maximum(in_a, in_b), n_rows), 1)
 
 
-def verified(pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``, ``text_a``, ``text_b``) whose multisets overlap enough."""
+def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) of ids whose whole texts (``id``, ``text``) overlap enough."""
     schema = T.StructType([pairs.schema["a"], pairs.schema["b"]])
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = materialised(docs.join(compared, "id").dropDuplicates(["id"]))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches, "text_a"), "text_b"):
             found = overlap(Words(batch.column("text_a")), Words(batch.column("text_b")), batch.num_rows)
             yield batch.select(["a", "b"]).filter(pa.array(found >= similarity))
 
-    return pairs.mapInArrow(check, schema)
+    with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return with_texts.mapInArrow(check, schema)
+
+
+def unlinked_lookalikes(
+    banded: DataFrame, sketches: DataFrame, linked: DataFrame, places: int, similarity: float
+) -> DataFrame:
+    """Pairs (``a``, ``b``) that share a band, are not yet in one class and look alike.
+
+    ``banded`` holds the members (``id``) of each ``band``. Those outside the largest class of their
+    band are set against all its members, in blocks of some 256 by 256 that spread over the cluster.
+    A block returns only pairs whose sketches agree in nearly as many places as ``similarity`` lets
+    expect (four standard deviations below).
+    """
+    enough = places * similarity - 4 * np.sqrt(places * similarity * (1 - similarity))
+    members = materialised(
+        banded.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
+            "band", "id", F.coalesce("root", "id").alias("root")
+        )
+    )
+    split = (
+        members.groupBy("band", "root")
+        .agg(F.count("*").alias("n"))
+        .groupBy("band")
+        .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"))
+        .where("most < n")
+        .select(
+            "band",
+            "main",
+            F.ceil((F.col("n") - F.col("most")) / BLOCK_MEMBERS).cast("int").alias("rows"),
+            F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("columns"),
+        )
+    )
+    placed = members.join(split, "band").join(sketches, "id").withColumn("at", F.xxhash64("id"))
+    entry = ["band", "id", "root", "sketch", (F.col("root") == F.col("main")).alias("in_main")]
+    down = placed.where("root != main").select(
+        *entry,
+        F.lit(True).alias("is_row"),
+        F.expr("int(pmod(at, rows))").alias("row"),
+        F.explode(F.expr("sequence(0, columns - 1)")).alias("column"),
+    )
+    across = placed.select(
+        *entry,
+        F.lit(False).alias("is_row"),
+        F.explode(F.expr("sequence(0, rows - 1)")).alias("row"),
+        F.expr("int(pmod(at, columns))").alias("column"),
+    )
+    ids = members.schema["id"].dataType
+    schema = T.StructType([T.StructField("a", ids), T.StructField("b", ids)])
+
+    def compare(block: pa.Table) -> pa.Table:
+        is_row = block.column("is_row").to_numpy()
+        sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(-1, places)
+        _, root = np.unique(block.column("root").to_numpy(), return_inverse=True)
+        _, order = np.unique(block.column("id").to_numpy(), return_inverse=True)
+        in_main = block.column("in_main").to_numpy()
+        other = np.flatnonzero(~is_row)
+        found = [np.zeros((0, 2), np.int64)]
+        for one in np.flatnonzero(is_row):
+            # Two members outside the main class meet twice, so only one order counts.
+            left = other[(root[other] != root[one]) & (in_main[other] | (order[other] > order[one]))]
+            left = left[(sketch[left] == sketch[one]).sum(axis=1) >= enough]
+            found.append(np.column_stack([np.full(len(left), one), left]))
+        a, b = np.concatenate(found).T
+        return pa.table([block.column("id").take(pa.array(a)), block.column("id").take(pa.array(b))], ["a", "b"])
+
+    blocks = down.unionByName(across).groupBy("band", "row", "column")
+    found = blocks.applyInArrow(compare, schema)
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -182,27 +257,29 @@ def near_duplicates(
 
     Documents with equal multisets share one representative. Representatives that agree in a band
     of their signatures are compared, on their whole texts, with the first and the last member of
-    that band's group, never with all. Two documents at the limit of 0.8 agree in 13 of 32 bands on
-    average and in none with a chance below one in ten million, and each band has other first and
-    last members.
+    that band's group, which joins most of a group in one class. Members that are still apart are then
+    compared with each other wherever their signatures look alike. Two documents at the limit of 0.8
+    agree in 13 of 32 bands on average, and in none with a chance below one in ten million.
     """
     signed = materialised(signatures(docs, key, text, bands, band_rows))
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     same = signed.groupBy("content").agg(F.min("id").alias("id"))
     heads = signed.join(same, ["content", "id"], "left_semi").dropDuplicates(["content"])
     banded = heads.select("id", F.explode("bands").alias("band"))
     ends = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = materialised(banded.join(ends.where("first < last"), "band"))
     pairs = materialised(
-        banded.join(ends.where("first < last"), "band")
-        .select("id", F.explode(F.array("first", "last")).alias("hub"))
+        shared.select("id", F.explode(F.array("first", "last")).alias("hub"))
         .where("id != hub")
         .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
         .distinct()
     )
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(compared, "id")
-    texts = materialised(texts.dropDuplicates(["id"]))
-    with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    linked = components(verified(with_texts, similarity))
+    linked = components(verified(pairs, texts, similarity))
+    between = shared.where("id != first and id != last").select("band", "id")
+    sketches = heads.select("id", "sketch")
+    rest = materialised(unlinked_lookalikes(between, sketches, linked, bands * band_rows, similarity))
+    more = verified(rest, texts, similarity)
+    linked = components(linked.toDF("a", "b").union(more))
 
     classes = same.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
         "content", F.coalesce("root", "id").alias("class_id")

@@ -57,6 +57,26 @@ def test_classes_equal_brute_force(spark):
     assert near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_links_inside_a_group_of_lookalikes(spark):
+    """Variants of one page that are too far apart to be linked, some with a longer copy of their own."""
+    rng = random.Random(8)
+    page = [f"w{i}" for i in range(200)]
+    docs = []
+    for variant in range(300):
+        text = list(page)
+        for at in rng.sample(range(10, 200, 10), 5):
+            text[at] = f"v{variant}"
+        docs.append(text)
+        if variant % 5 == 0:
+            docs.append([*text[:100], *(f"n{variant}-{i}" for i in range(13)), *text[100:]])
+    rng.shuffle(docs)
+    rows = [(i, " ".join(text)) for i, text in enumerate(docs)]
+    expected = classes_by_hand(rows)
+    assert len(set(expected.values())) == 300
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == expected
+
+
 def test_signatures_estimate_the_weighted_overlap():
     rng = np.random.default_rng(1)
     items = rng.integers(1, 2**63, 60).astype(np.uint64)
