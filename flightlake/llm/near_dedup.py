@@ -18,7 +18,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 4
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 1024
 
 _SEED = np.uint64(0xD6E8FEB86659FD93)
 
@@ -173,15 +173,33 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     return with_texts.mapInArrow(check, schema)
 
 
-def unlinked_lookalikes(
-    banded: DataFrame, sketches: DataFrame, linked: DataFrame, places: int, similarity: float
+def with_occurrences(docs: DataFrame) -> DataFrame:
+    """``id`` and ``items``: sorted 32-bit hashes, one for every occurrence of a shingle in ``text``."""
+    schema = T.StructType([docs.schema["id"], T.StructField("items", T.BinaryType())])
+
+    def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            shingles, rows = Words(batch.column("text")).shingles(SHINGLE_WORDS)
+            found = []
+            for start, end in zip(rows[:-1], rows[1:]):
+                own = np.sort(shingles[start:end])
+                nth = np.arange(len(own)) - np.searchsorted(own, own)
+                found.append(np.unique(mix(own + nth.astype(np.uint64) * _SEED).astype(np.uint32)).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], schema.names)
+
+    return docs.select("id", "text").mapInArrow(items, schema)
+
+
+def missed_links(
+    banded: DataFrame, heads: DataFrame, linked: DataFrame, docs: DataFrame, places: int, similarity: float
 ) -> DataFrame:
-    """Pairs (``a``, ``b``) that share a band, are not yet in one class and look alike.
+    """Pairs (``a``, ``b``) that share a band, are not yet in one class and seem to overlap enough.
 
     ``banded`` holds the members (``id``) of each ``band``. Those outside the largest class of their
-    band are set against all its members, in blocks of some 256 by 256 that spread over the cluster.
-    A block returns only pairs whose sketches agree in nearly as many places as ``similarity`` lets
-    expect (four standard deviations below).
+    band are set against all its members, in blocks of some 1024 by 1024 that spread over the cluster.
+    A block first compares sketches, which must agree in nearly as many places as ``similarity`` lets
+    expect (four standard deviations below), then short hashes of all shingles. Chance matches of
+    these move an overlap by far less than the margin of 0.001, so few pairs remain to be verified.
     """
     enough = places * similarity - 4 * np.sqrt(places * similarity * (1 - similarity))
     members = materialised(
@@ -202,8 +220,11 @@ def unlinked_lookalikes(
             F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("columns"),
         )
     )
-    placed = members.join(split, "band").join(sketches, "id").withColumn("at", F.xxhash64("id"))
-    entry = ["band", "id", "root", "sketch", (F.col("root") == F.col("main")).alias("in_main")]
+    apart = materialised(members.join(split, "band"))
+    items = with_occurrences(docs.join(apart.select("id").distinct(), "id").dropDuplicates(["id"]))
+    known = materialised(items.join(heads.select("id", "sketch", "bands"), "id"))
+    placed = apart.join(known, "id").withColumn("at", F.xxhash64("id"))
+    entry = ["band", "id", "root", "sketch", "bands", "items", (F.col("root") == F.col("main")).alias("in_main")]
     down = placed.where("root != main").select(
         *entry,
         F.lit(True).alias("is_row"),
@@ -225,13 +246,21 @@ def unlinked_lookalikes(
         _, root = np.unique(block.column("root").to_numpy(), return_inverse=True)
         _, order = np.unique(block.column("id").to_numpy(), return_inverse=True)
         in_main = block.column("in_main").to_numpy()
+        bands = block.column("bands").combine_chunks().flatten().to_numpy().reshape(len(sketch), -1)
+        band = block.column("band")[0].as_py()
+        items = [np.frombuffer(own, np.uint32) for own in block.column("items").to_pylist()]
         other = np.flatnonzero(~is_row)
         found = [np.zeros((0, 2), np.int64)]
         for one in np.flatnonzero(is_row):
             # Two members outside the main class meet twice, so only one order counts.
             left = other[(root[other] != root[one]) & (in_main[other] | (order[other] > order[one]))]
             left = left[(sketch[left] == sketch[one]).sum(axis=1) >= enough]
-            found.append(np.column_stack([np.full(len(left), one), left]))
+            # A pair is compared in the first band that it shares.
+            first = (bands[left] == bands[one]).argmax(axis=1)
+            for two in left[bands[one][first] == band]:
+                common = len(np.intersect1d(items[one], items[two], assume_unique=True))
+                if common >= (similarity - 0.001) * (len(items[one]) + len(items[two]) - common):
+                    found.append(np.array([[one, two]]))
         a, b = np.concatenate(found).T
         return pa.table([block.column("id").take(pa.array(a)), block.column("id").take(pa.array(b))], ["a", "b"])
 
@@ -276,8 +305,7 @@ def near_duplicates(
     )
     linked = components(verified(pairs, texts, similarity))
     between = shared.where("id != first and id != last").select("band", "id")
-    sketches = heads.select("id", "sketch")
-    rest = materialised(unlinked_lookalikes(between, sketches, linked, bands * band_rows, similarity))
+    rest = materialised(missed_links(between, heads, linked, texts, bands * band_rows, similarity))
     more = verified(rest, texts, similarity)
     linked = components(linked.toDF("a", "b").union(more))
 
