@@ -21,6 +21,17 @@ SAMPLE_BYTES = 100_000
 BUCKETS = 1 << 15
 #: Triples of a text depend on each other; beyond so many, more text adds no certainty.
 INDEPENDENT_TRIPLES = 60
+#: A text is judged by passages of so many triples, each in the language that suits it best, so that
+#: a text in several known languages is not taken for a foreign one.
+PASSAGE_TRIPLES = 50
+#: Texts with fewer triples are too short to tell a foreign language from a name or a rare word.
+JUDGED_TRIPLES = 10
+#: More triples than these do not narrow how far a text may lie from the usual one.
+STEADY_TRIPLES = 400
+#: How much further than nearly all held-out texts a text may lie from the usual one.
+ROOM = 1.75
+#: Chance alone takes texts this far, about five standard deviations of one triple.
+LEAST_SPREAD = 10.0
 #: How many documents the prior of the level above counts for.
 PRIOR_DOCUMENTS = 5.0
 
@@ -28,56 +39,106 @@ EVIDENCE = ("declared", "suffix", "domain", "host")
 
 
 class TextModel(NamedTuple):
-    """Log-probabilities of hashed letter triples: one row per triple, one column per language."""
+    """Log-probabilities of hashed letter triples: one row per triple, one column per language.
+
+    ``usual`` is the mean log-probability of a triple in unseen texts of each language, and
+    ``spread`` the distance below it at which a text is in none of them.
+    """
 
     languages: tuple[str, ...]
     table: np.ndarray
+    usual: np.ndarray
+    spread: float
 
 
-def _triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed triples of folded letters, and the row of each; those of separators only are left out."""
+def _triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed triples of folded letters, the row of each, and whether it is free of digits; those of
+    separators only are left out."""
     data, rows = flat(column)
     folded = np.take(FOLD, data).astype(np.uint32)
     if len(folded) < 3:
-        return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, bool)
     codes = (folded[:-2] << 16) | (folded[1:-1] << 8) | folded[2:]
     row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     used = (codes != 0) & (row[:-2] == row[2:])
-    return (codes[used] * np.uint32(2654435761)) >> np.uint32(17), row[:-2][used]
+    digit = (folded >= ord("0")) & (folded <= ord("9"))
+    wordy = ~(digit[:-2] | digit[1:-1] | digit[2:])
+    return (codes[used] * np.uint32(2654435761)) >> np.uint32(17), row[:-2][used], wordy[used]
+
+
+def _distance(
+    table: np.ndarray, usual: np.ndarray, triples: np.ndarray, row: np.ndarray, n_rows: int
+) -> np.ndarray:
+    """How far each row's triples lie below the usual likelihood in the languages that suit its
+    passages best, comparable between lengths; 0 for rows too short to judge."""
+    found = np.bincount(row, minlength=n_rows)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(found) - found, found)
+    starts = nth % PASSAGE_TRIPLES == 0
+    passage = np.cumsum(starts) - 1
+    best = np.full(np.count_nonzero(starts), -np.inf)
+    for i in range(table.shape[1]):
+        best = np.maximum(best, np.bincount(passage, table[triples, i] - usual[i], len(best)))
+    below = -np.bincount(row[starts], best, n_rows) / np.maximum(found, 1)
+    return np.where(found >= JUDGED_TRIPLES, below * np.sqrt(np.minimum(found, STEADY_TRIPLES)), 0.0)
+
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    return np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
 def fit_text_model(
     labelled: DataFrame, languages: Sequence[str], text: str = "text", language: str = "lang"
 ) -> TextModel:
     """Learns how likely each letter triple is in each language, from a bounded sample of documents
-    that carry its label."""
-    counts = np.ones((BUCKETS, len(languages)))
+    that carry its label.
+
+    Half of the sample is first held against a model of the other half, to learn how much texts in
+    the known languages differ.
+    """
+    counts = np.zeros((2, BUCKETS, len(languages)))
     short = F.octet_length(text) <= SAMPLE_BYTES
+    held_out, worded = [], np.zeros((BUCKETS, len(languages)))
     for i, name in enumerate(languages):
         own = labelled.where((F.col(language) == name) & short).select(F.col(text).alias("text"))
-        sample = pa.array([row.text for row in own.take(SAMPLE_DOCUMENTS)], pa.string())
-        counts[:, i] += np.bincount(_triples(sample)[0], minlength=BUCKETS)
-    return TextModel(tuple(languages), np.log(counts / counts.sum(axis=0)).astype(np.float32))
+        texts = [row.text for row in own.take(SAMPLE_DOCUMENTS)]
+        for half in range(2):
+            sample = pa.record_batch([pa.array(texts[half::2], pa.string())], ["text"])
+            for part in slices(iter([sample]), "text"):
+                triples, _, wordy = _triples(part.column("text"))
+                counts[half, :, i] += np.bincount(triples, minlength=BUCKETS)
+                if half:
+                    worded[:, i] += np.bincount(triples[wordy], minlength=BUCKETS)
+                    held_out.append(part.column("text"))
+    seen = _log_shares(counts[0] + 1)
+    usual = (worded * seen).sum(axis=0) / np.maximum(worded.sum(axis=0), 1)
+    distances = [np.zeros(1)]
+    for part in held_out:
+        triples, row, wordy = _triples(part)
+        distances.append(_distance(seen, usual, triples[wordy], row[wordy], len(part)))
+    spread = max(LEAST_SPREAD, ROOM * float(np.quantile(np.concatenate(distances), 0.998)))
+    return TextModel(tuple(languages), _log_shares(counts.sum(axis=0) + 1), usual, spread)
 
 
 def _text_evidence(texts: DataFrame, model: TextModel, text: str) -> DataFrame:
-    """Every column but the text, and ``from_text``: log-likelihoods, null for a text without letters."""
+    """Every column but the text, and ``from_text``: log-likelihoods, null for a text without letters
+    or in none of the languages."""
     sent = texts.sparkSession.sparkContext.broadcast(model)
     kept = [f for f in texts.schema.fields if f.name not in (text, "from_text")]
     n = len(model.languages)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = sent.value.table
+        table, usual, spread = sent.value.table, sent.value.usual, sent.value.spread
         for batch in slices(batches, text):
-            triples, row = _triples(batch.column(text))
+            triples, row, wordy = _triples(batch.column(text))
             found = np.bincount(row, minlength=batch.num_rows)
             scores = np.empty((batch.num_rows, n))
             for i in range(n):
                 scores[:, i] = np.bincount(row, table[triples, i], batch.num_rows)
             scores *= (np.minimum(found, INDEPENDENT_TRIPLES) / np.maximum(found, 1))[:, None]
             scores -= scores.max(axis=1, keepdims=True)
+            foreign = _distance(table, usual, triples[wordy], row[wordy], batch.num_rows) > spread
             offsets = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * n)
-            values = pa.ListArray.from_arrays(offsets, pa.array(scores.reshape(-1)), mask=pa.array(found == 0))
+            values = pa.ListArray.from_arrays(offsets, pa.array(scores.reshape(-1)), mask=pa.array((found == 0) | foreign))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(f.name) for f in kept), values], [*(f.name for f in kept), "from_text"]
             )
@@ -99,8 +160,9 @@ def identify_languages(
 
     ``texts`` may have the columns ``declared`` (the language its markup names), ``suffix`` (of
     the address), ``domain`` and ``host``; a missing column or a null says nothing. A text
-    without letters has a null language and is not accepted; others are when the best language
-    reaches the probability ``least``. Columns of the added names are replaced.
+    without letters, or with letters unlike those of every language of the model, has a null language
+    and is not accepted, whatever its markup names; others are when the best language reaches the
+    probability ``least``. Columns of the added names are replaced.
 
     Each kind of evidence is a table of how often its values go with each language, counted over
     all texts by what their own letters say. Rare values lean on the level above: hosts on their
@@ -156,8 +218,8 @@ def identify_languages(
 
 
 def page_text(html: Column) -> Column:
-    """What a page shows: scripts, styles, comments and tags are blanks."""
-    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    """What a page shows: scripts, styles, comments, tags and character references are blanks."""
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", " ")
 
 
 def declared_language(html: Column) -> Column:

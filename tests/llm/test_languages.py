@@ -35,6 +35,22 @@ def test_held_out_accuracy(spark, model):
     assert right >= 0.98 * len(rows)
 
 
+def test_texts_in_other_languages_are_not_accepted(spark, model):
+    rng = random.Random(5)
+    others = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах",
+        "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw",
+        "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti",
+    ]
+    rows = [("other", declared, text) for text in others for declared in ("ru", "en", None)]
+    rows += [("known", None, made_up(lang, n, rng)) for lang in WORDS for n in (1, 5, 30, 300)]
+    rows += [("known", None, " ".join(made_up(lang, 40, rng) for lang in WORDS)), ("known", "en", "the 4407620926593142")]
+    found = identify_languages(spark.createDataFrame(rows, "kind string, declared string, text string"), model)
+    assert found.where("kind = 'other' and (accepted or language is not null)").count() == 0
+    assert found.where("kind = 'known' and not accepted").count() == 0
+
+
 def test_host_and_markup_decide_unclear_texts(spark, model):
     rng = random.Random(3)
     rows = [("fr.example", "example", "fr", made_up("fr", 30, rng)) for _ in range(20)]
@@ -53,7 +69,7 @@ def test_host_and_markup_decide_unclear_texts(spark, model):
 
 
 def test_markup(spark):
-    html = '<!DOCTYPE html><HTML dir=ltr lang="DE-at"><style>p{}</style><p>Der <b>Text</b><!-- no --></p>'
+    html = '<!DOCTYPE html><HTML dir=ltr lang="DE-at"><style>p{}</style><p>Der&nbsp;<b>Text</b><!-- no --></p>'
     row = spark.createDataFrame([(html,), ("plain",), (None,)], "html string").select(
         declared_language(F.col("html")).alias("lang"), page_text(F.col("html")).alias("text")
     )
