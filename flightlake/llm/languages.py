@@ -53,13 +53,18 @@ class TextModel(NamedTuple):
 
 def _triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed triples of folded letters, the row of each, and whether it is free of digits; those of
-    separators only are left out."""
+    separators only are left out. Each row begins and ends with a separator, so that a single letter
+    has a triple."""
     data, rows = flat(column)
-    folded = np.take(FOLD, data).astype(np.uint32)
-    if len(folded) < 3:
+    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows) + 2)
+    if not len(row):
         return np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, bool)
+    inner = np.ones(len(row), bool)
+    inner[rows[:-1] + 2 * np.arange(len(rows) - 1)] = False
+    inner[rows[1:] + 2 * np.arange(len(rows) - 1) + 1] = False
+    folded = np.zeros(len(row), np.uint32)
+    folded[inner] = np.take(FOLD, data)
     codes = (folded[:-2] << 16) | (folded[1:-1] << 8) | folded[2:]
-    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     used = (codes != 0) & (row[:-2] == row[2:])
     digit = (folded >= ord("0")) & (folded <= ord("9"))
     wordy = ~(digit[:-2] | digit[1:-1] | digit[2:])

@@ -68,6 +68,16 @@ def test_host_and_markup_decide_unclear_texts(spark, model):
     assert identify_languages(texts.limit(0), model).count() == 0
 
 
+def test_one_letter_is_a_text(spark, model):
+    rng = random.Random(6)
+    rows = [(made_up(lang, 30, rng), lang) for lang in WORDS for _ in range(20)]
+    rows += [("A.", "en"), ("a", "fr"), ("é", "fr"), ("I", "de"), (".", "en"), ("", None)]
+    texts = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id int, text string, declared string")
+    found = {r.doc_id - 60: (r.language, r.accepted) for r in identify_languages(texts, model).where("doc_id >= 60").collect()}
+    assert [found[i] for i in range(4)] == [("en", True), ("fr", True), ("fr", True), ("de", True)]
+    assert found[4] == found[5] == (None, False)
+
+
 def test_markup(spark):
     html = '<!DOCTYPE html><HTML dir=ltr lang="DE-at"><style>p{}</style><p>Der&nbsp;<b>Text</b><!-- no --></p>'
     row = spark.createDataFrame([(html,), ("plain",), (None,)], "html string").select(
