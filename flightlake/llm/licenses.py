@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from flightlake.llm.text import Words, slices
 
-#: Words of a fingerprint, and neighbouring fingerprints of which the least is indexed: every
-#: shared run of five words has a common fingerprint.
+#: Words of a fingerprint, and neighbouring fingerprints of a template of which the least is indexed.
+#: Texts are searched for all of these, so every shared run of five words, and every copy of a
+#: shorter template, is found.
 GRAM_WORDS = 3
 WINDOW = 3
 #: Words that a copy may insert or leave out without losing the alignment.
@@ -43,6 +44,7 @@ TEMPLATES = {
     "CC-BY-4.0 notice": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0 notice": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
+    "All rights reserved": "All rights reserved.",
 }
 
 
@@ -154,11 +156,12 @@ def find_licenses(
         index = Index(templates)
         for batch in slices(batches, "text"):
             words = Words(batch.column("text"))
-            grams, places = winnowed(words)
-            known = np.isin(grams, index.grams)
+            grams, ends = words.shingles(GRAM_WORDS)
+            known = np.flatnonzero(np.isin(grams, index.grams))
             hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
-            rows = np.searchsorted(words.rows, places[known], side="right") - 1
-            for row, gram, place in zip(rows.tolist(), grams[known].tolist(), places[known].tolist()):
+            rows = np.searchsorted(ends, known, side="right") - 1
+            places = known - ends[rows] + words.rows[rows]
+            for row, gram, place in zip(rows.tolist(), grams[known].tolist(), places.tolist()):
                 hits[row].append((gram, place))
             found = []
             for row, own in hits.items():

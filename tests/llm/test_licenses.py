@@ -32,3 +32,11 @@ def test_notices_are_found_with_their_place(spark):
     assert apache.coverage == 1.0 and 0.85 <= bsd.coverage < 1.0
     assert bsd.passage.startswith("Redistribution and use") and late.start_word == 30_000
     assert find_licenses(frame.limit(0)).count() == 0
+
+
+def test_reserved_rights_are_found_wherever_they_stand(spark):
+    docs = [(i, f"{'before ' * i}some{i} words{i}.\nAll rights reserved.\nAnd{i} more{i} follow{i}.") for i in range(30)]
+    found = find_licenses(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.passage) for r in found) == [
+        (i, "All rights reserved", "All rights reserved") for i in range(30)
+    ]
