@@ -21,22 +21,69 @@ GRAM_WORDS = 3
 WINDOW = 3
 #: Words that a copy may insert or leave out without losing the alignment.
 BAND = 8
-
-#: Notices as their publishers word them.
+#: A part of a licence counts when it has so many words, or the whole template if that is shorter.
+PART_WORDS = 20
+
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met: 1. Redistributions of source code must retain "
+    "the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. "
+)
+_BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written permission. "
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR '
+    "IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND "
+    "FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR "
+    "CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL "
+    "DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, "
+    "DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER "
+    "IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT "
+    "OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_GPL_START = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "General Public License as published by the Free Software Foundation, either version "
+)
+_GPL_END = (
+    " of the License, or (at your option) any later version. This program is distributed in the hope that "
+    "it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or "
+    "FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. You should "
+    "have received a copy of the GNU General Public License along with this program"
+)
+
+#: Short licences whole, and notices as their publishers word them.
 TEMPLATES = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
     'software and associated documentation files (the "Software"), to deal in the Software '
     "without restriction, including without limitation the rights to use, copy, modify, merge, "
-    "publish, distribute, sublicense, and/or sell copies of the Software",
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom "
+    "the Software is furnished to do so, subject to the following conditions: The above copyright notice "
+    "and this permission notice shall be included in all copies or substantial portions of the Software. "
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
+    "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN "
+    "NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, "
+    "WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE "
+    "SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     "MIT notice": "Released under the MIT License.",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are "
-    "permitted provided that the following conditions are met",
+    "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
     "BSD notice": "Released under the BSD License.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the License); you may not use "
-    "this file except in compliance with the License. You may obtain a copy of the License at",
+    "this file except in compliance with the License. You may obtain a copy of the License at "
+    "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+    'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR '
+    "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+    "permissions and limitations under the License.",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL": "This program is free software: you can redistribute it and/or modify it under the "
-    "terms of the GNU General Public License as published by the Free Software Foundation",
+    "GPL-3.0": f"{_GPL_START}3{_GPL_END}. If not, see <https://www.gnu.org/licenses/>.",
+    "GPL-2.0": f"{_GPL_START}2{_GPL_END}; if not, write to the Free Software Foundation, Inc., 51 Franklin "
+    "Street, Fifth Floor, Boston, MA 02110-1301 USA.",
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
     "GPL-2.0 notice": "This work is licensed under the GNU General Public License, version 2.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
@@ -69,27 +116,30 @@ def winnowed(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=100_000)
-def align(template: tuple[int, ...], text: tuple[int, ...]) -> tuple[int, int, int]:
-    """Best local alignment within a band around the diagonal: words matched, first and last + 1.
+def align(template: tuple[int, ...], text: tuple[int, ...]) -> tuple[int, int, int, int]:
+    """Best local alignment within a band around the diagonal: words matched, first and last + 1 in
+    the text, and how many words of the template it spans.
 
-    ``text`` starts ``BAND`` words before the place where the template would start.
+    ``text`` starts ``BAND`` words before the place where the template would start. Of equally good
+    alignments, the one that ends nearest to the diagonal counts.
     """
-    best = (0, 0, 0, 0)
-    above: dict[int, tuple[int, int, int]] = {}
+    best = (0, 0, 0, 0, 0, 0)
+    above: dict[int, tuple[int, int, int, int]] = {}
     for i, word in enumerate(template):
-        row: dict[int, tuple[int, int, int]] = {}
+        row: dict[int, tuple[int, int, int, int]] = {}
         for j in range(i, min(i + 2 * BAND + 1, len(text))):
-            score, matched, start = above.get(j - 1, (0, 0, j))
+            score, matched, start, top = above.get(j - 1, (0, 0, j, i))
             same = word == text[j]
-            cell = (score + 2, matched + 1, start) if same else (score - 1, matched, start)
+            cell = (score + 2, matched + 1, start, top) if same else (score - 1, matched, start, top)
             for near in (above.get(j), row.get(j - 1)):
                 if near and near[0] - 1 > cell[0]:
                     cell = (near[0] - 1, *near[1:])
             if cell[0] > 0:
                 row[j] = cell
-                best = max(best, (cell[0], cell[1], cell[2], j + 1))
+                if cell[0] >= best[0]:
+                    best = max(best, (cell[0], -abs(j - i - BAND), cell[1], cell[2], j + 1, i + 1 - cell[3]))
         above = row
-    return best[1:]
+    return best[2:]
 
 
 class Index:
@@ -106,7 +156,7 @@ class Index:
         self.grams = np.array(sorted(self.places), np.uint64)
 
     def matches(self, words: Words, row: int, hits: list[tuple[int, int]], least: float) -> list[tuple]:
-        """Non-overlapping notices of one text, the best covered and longest first."""
+        """Non-overlapping notices of one text, those with most words first."""
         begin, end = int(words.rows[row]), int(words.rows[row + 1])
         starts = {(t, place - at) for gram, place in hits for t, at in self.places[gram]}
         found = []
@@ -115,14 +165,16 @@ class Index:
             low, high = start - BAND, start + len(own) + BAND
             window = words.hashes[max(low, begin) : min(high, end)].tolist()
             padded = (0,) * max(0, begin - low) + tuple(window)
-            matched, first, last = align(own, padded)
-            if matched >= least * len(own):
+            matched, first, last, span = align(own, padded)
+            if matched >= least * max(span, min(len(own), PART_WORDS)):
                 found.append((matched / len(own), matched, self.names[template], low + first, low + last))
-        found.sort(key=lambda m: (-m[0], -m[1], m[3], m[2]))
+        found = sorted(set(found), key=lambda m: (-m[1], -m[0], m[3], m[2]))
         taken: list[tuple] = []
         for match in found:
             if all(match[4] <= other[3] or match[3] >= other[4] for other in taken):
-                taken.append(match)
+                alike = sorted({m[2] for m in found if (m[1], *m[3:]) == (match[1], *match[3:])})
+                whole = match[0] == 1.0
+                taken.append((*match[:2], match[2] if whole else " or ".join(alike), *match[3:]))
         return sorted(taken, key=lambda m: m[3])
 
 
@@ -136,7 +188,9 @@ def find_licenses(
     """One row per licence notice: the key, ``license``, ``coverage`` (share of the template's
     words found in order), ``start_word``, ``end_word`` and the ``passage``.
 
-    Where notices overlap, the one with the best coverage is reported, then the longest. Null and
+    A part of a licence is reported with its coverage; when several licences have the same part,
+    ``license`` names them all. A part matches when ``least`` of its words do. Where notices overlap,
+    the one with most words in common is reported, then the best covered. Null and
     empty texts have none. Rows that repeat are scanned and reported as often as they occur. Texts
     are scanned whole, wherever their rows lie; nothing is shuffled.
     """
