@@ -198,10 +198,10 @@ def missed_links(
     ``banded`` holds the members (``id``) of each ``band``. Those outside the largest class of their
     band are set against all its members, in blocks of some 1024 by 1024 that spread over the cluster.
     A block first compares sketches, which must agree in nearly as many places as ``similarity`` lets
-    expect (four standard deviations below), then short hashes of all shingles. Chance matches of
+    expect (six standard deviations below), then short hashes of all shingles. Chance matches of
     these move an overlap by far less than the margin of 0.001, so few pairs remain to be verified.
     """
-    enough = places * similarity - 4 * np.sqrt(places * similarity * (1 - similarity))
+    enough = places * similarity - 6 * np.sqrt(places * similarity * (1 - similarity))
     members = materialised(
         banded.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
             "band", "id", F.coalesce("root", "id").alias("root")

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from flightlake.llm.graph import components
-from flightlake.llm.near_dedup import bag_minhash, near_duplicates
+from flightlake.llm.near_dedup import bag_minhash, missed_links, near_duplicates
 from tests.llm.test_decontaminate import words
 
 
@@ -96,3 +96,17 @@ def test_components_of_long_chains_and_stars(spark):
     expected = {i: 100 for i in range(101, 161)} | {500: 100, 7: 3, 9: 3}
     assert {r.node: r.root for r in found} == expected
     assert len(found) == len(expected)
+
+
+def test_unlike_sketches_of_like_texts_are_compared(spark):
+    # Sketches made up for the test: they agree in 80 of 128 places, far fewer than usual at this overlap.
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(1, text), (2, f"{text} more")], "id long, text string")
+    heads = spark.createDataFrame(
+        [(1, bytearray(128), [7, 8]), (2, bytearray(80) + bytearray([1]) * 48, [7, 9])],
+        "id long, sketch binary, bands array<long>",
+    )
+    banded = spark.createDataFrame([(7, 1), (7, 2)], "band long, id long")
+    linked = spark.createDataFrame([], "node long, root long")
+    found = missed_links(banded, heads, linked, docs, 128, 0.8).collect()
+    assert [(r.a, r.b) for r in found] == [(1, 2)]
