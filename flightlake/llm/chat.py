@@ -23,6 +23,7 @@ TYPES = {
     "null": type(None),
 }
 LINES = "conv_id {conv}, turn {turn}, step int, kind string, call_id string, line string, problem string"
+NEEDS = "needs array<string>"
 
 
 def canonical(value: Any) -> str:
@@ -69,7 +70,8 @@ def misfit(value: Any, schema: Mapping[str, Any], at: str = "arguments") -> str
 
 
 def ordered_calls(calls: list[Mapping[str, Any]], schemas: Mapping[str, Any]) -> Iterator[tuple]:
-    """The calls of one message, each after those whose results it takes: id, line and problem.
+    """The calls of one message, each after those whose results it takes: id, line, problem and
+    the identifiers of calls outside the message whose results it takes.
 
     Calls that wait for each other come last, as given.
     """
@@ -85,6 +87,7 @@ def ordered_calls(calls: list[Mapping[str, Any]], schemas: Mapping[str, Any]) ->
             problem = misfit(arguments, schemas[call["name"]]) if known else "unknown tool"
         line = canonical({"arguments": arguments, "id": call["id"], "name": call["name"], "type": "tool_call"})
         waiting.append((call["id"], set(references(arguments)), line, problem))
+    own_ids = {call_id for call_id, *_ in waiting}
     while waiting:
         open_ids = {call_id for call_id, *_ in waiting}
         ready = [w for w in waiting if not w[1] & open_ids]
@@ -92,7 +95,7 @@ def ordered_calls(calls: list[Mapping[str, Any]], schemas: Mapping[str, Any]) ->
             ready = [(i, needs, line, "circular reference") for i, needs, line, _ in waiting]
             waiting = []
         waiting = [w for w in waiting if w[1] & open_ids]
-        yield from ((call_id, line, problem) for call_id, _, line, problem in ready)
+        yield from ((call_id, line, problem, sorted(needs - own_ids)) for call_id, needs, line, problem in ready)
 
 
 def chat_lines(messages: DataFrame, schemas: Mapping[str, Any]) -> DataFrame:
@@ -106,13 +109,15 @@ def chat_lines(messages: DataFrame, schemas: Mapping[str, Any]) -> DataFrame:
     ``line`` and ``problem``. Sorted by conversation, turn, step and kind, the lines are the
     conversation: calls follow their message, in an order in which each finds the results it takes,
     and a result has the turn and step of its call. Nothing is dropped: calls that break their
-    schema or have no result, and results without a call, keep their line and name the problem.
-    When an identifier repeats in a conversation, results go to its first call. Null texts are
+    schema, take the result of a later call or of none, or have no result, and results without a call,
+    keep their line and name the problem.
+    When an identifier repeats in a conversation, results and references go to its first call. Null texts are
     JSON nulls.
 
     Calls and results meet by conversation and identifier, so a long conversation is spread out.
     """
     schemas = dict(schemas)
+    columns = ["conv_id", "turn", "step", "kind", "call_id", "line", "problem"]
 
     def serialise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -120,18 +125,18 @@ def chat_lines(messages: DataFrame, schemas: Mapping[str, Any]) -> DataFrame:
             for conv, turn, role, text, calls, answers in frame.itertuples(index=False, name=None):
                 if role == "tool":
                     line = canonical({"content": text, "id": answers, "type": "tool_result"})
-                    lines.append((conv, turn, 0, "result", answers, line, None))
+                    lines.append((conv, turn, 0, "result", answers, line, None, None))
                     continue
                 line = canonical({"content": text, "role": role, "type": "message"})
-                lines.append((conv, turn, 0, "message", None, line, None))
+                lines.append((conv, turn, 0, "message", None, line, None, None))
                 own = [] if calls is None else [c for c in calls if c is not None]
-                for step, (call_id, line, problem) in enumerate(ordered_calls(own, schemas), 1):
-                    lines.append((conv, turn, step, "call", call_id, line, problem))
-            yield pd.DataFrame(lines, columns=["conv_id", "turn", "step", "kind", "call_id", "line", "problem"])
+                for step, (call_id, line, problem, needs) in enumerate(ordered_calls(own, schemas), 1):
+                    lines.append((conv, turn, step, "call", call_id, line, problem, needs))
+            yield pd.DataFrame(lines, columns=[*columns, "needs"])
 
     read = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
     types = dict(read.dtypes)
-    schema = LINES.format(conv=types["conv_id"], turn=types["turn"])
+    schema = f"{LINES}, {NEEDS}".format(conv=types["conv_id"], turn=types["turn"])
     lines = materialised(read.mapInPandas(serialise, schema))
 
     calls, results = lines.where("kind = 'call'"), lines.where("kind = 'result'")
@@ -147,8 +152,20 @@ def chat_lines(messages: DataFrame, schemas: Mapping[str, Any]) -> DataFrame:
         F.when(F.col("of").isNull(), "no such call").alias("problem"),
     )
     answered = results.select(*identity, F.lit(True).alias("answered")).distinct()
+    taking = calls.where("size(needs) > 0")
+    taker = ["conv_id", "turn", "step", "needs"]
+    broken = (
+        taking.select(*taker, F.explode("needs").alias("need"))
+        .join(first.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left")
+        .where(F.col("of").isNull() | (F.col("of") >= F.struct("turn", "step")))
+        .groupBy(taker)
+        .agg(F.min(F.when(F.col("of").isNull(), "reference to no call").otherwise("reference to a later call")))
+        .toDF(*(f"of_{name}" for name in taker), "broken")
+    )
+    same = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in taker]
+    taking = taking.join(broken, same, "left").withColumn("problem", F.coalesce("problem", "broken"))
+    calls = calls.where("size(needs) = 0").select(columns).unionByName(taking.select(columns))
     checked = calls.join(answered, identity, "left").withColumn(
         "problem", F.coalesce("problem", F.when(F.col("answered").isNull(), "no result"))
     )
-    columns = ["conv_id", "turn", "step", "kind", "call_id", "line", "problem"]
-    return lines.where("kind = 'message'").unionByName(checked.select(columns)).unionByName(placed)
+    return lines.where("kind = 'message'").select(columns).unionByName(checked.select(columns)).unionByName(placed)

@@ -76,3 +76,26 @@ def test_problems_are_named_and_nothing_is_lost(spark):
     assert len(found) == len(calls) + 4
     assert all(json.loads(r.line) for r in found)
     assert lines(spark, []) == []
+
+
+def test_references_reach_earlier_messages_only(spark):
+    # Made-up chat turns: calls that take results of an earlier, a later and no call.
+    take = lambda call_id, *needs: (call_id, "show", json.dumps({"style": [{"$ref": n} for n in needs]}))
+    schemas = {"show": {"type": "object"}}
+    rows = [
+        (1, 0, "assistant", "", [take("a"), take("early", "b"), take("both", "a", "b", "gone")], None),
+        (1, 1, "assistant", "", [take("b", "a"), take("lost", "gone"), take("other", "elsewhere")], None),
+        (2, 0, "assistant", "", [take("elsewhere")], None),
+    ]
+    rows += [(c, 2, "tool", "", None, call[0]) for c, _, _, _, calls, _ in rows for call in calls]
+    found = chat_lines(spark.createDataFrame(rows, COLUMNS), schemas).where("kind = 'call'").collect()
+    assert {r.call_id: r.problem for r in found} == {
+        "a": None,
+        "early": "reference to a later call",
+        "both": "reference to a later call",
+        "b": None,
+        "lost": "reference to no call",
+        "other": "reference to no call",
+        "elsewhere": None,
+    }
+    assert len(found) == 7
