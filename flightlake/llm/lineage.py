@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,3 +25,11 @@ def materialised(frame: DataFrame) -> DataFrame:
     """The rows of ``frame``, computed once and read from the shared checkpoint folder after."""
     ensure_checkpoint_dir(frame.sparkSession)
     return frame.checkpoint()
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """The rows of ``frame`` as a Parquet table of their own in the shared checkpoint folder."""
+    ensure_checkpoint_dir(frame.sparkSession)
+    path = f"{frame.sparkSession.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex[:12]}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

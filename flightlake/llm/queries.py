@@ -22,6 +22,7 @@ from flightlake.llm.substring_dedup import without_repeats
 from flightlake.llm.token_counts import length_totals
 from flightlake.llm.tokens import read_vocabulary, with_token_count
 from flightlake.llm.url_filter import ALLOW, BLOCK, UNWANTED, address_rule, host_of, judge_urls
+from flightlake.llm.whitening import whiten
 
 #: Languages of the corpus.
 LANGUAGES = ("en", "de", "fr", "es")
@@ -126,3 +127,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = token_pieces(read(spark, data_dir, "documents"), vocabulary())
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(digests, order=F.struct("doc_id", "piece"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in whitened coordinates along the eight leading components."""
+    return whiten(read(spark, data_dir, "embeddings"))
