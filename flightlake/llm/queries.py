@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.llm.alignment import align_tokenizers
 from flightlake.llm.decontaminate import find_benchmark_text, is_contaminated
 from flightlake.llm.exact_dedup import exact_duplicates
 from flightlake.llm.languages import (
@@ -132,3 +133,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding in whitened coordinates along the eight leading components."""
     return whiten(read(spark, data_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary overlap in each document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return align_tokenizers(read(spark, data_dir, "documents"), vocabulary(), pieces)
