@@ -21,11 +21,11 @@ from flightlake.llm.lineage import written
 #: Bytes of numbers that are multiplied at once.
 BLOCK_BYTES = 4 << 20
 #: Directions iterated besides the wanted ones: the more, the fewer passes.
-SPARE = 24
+SPARE = 40
 #: Passes between two orthogonalisations.
 DEGREE = 10
 #: Error of V q - e q, against the largest eigenvalue, at which a component q is certified.
-TOLERANCE = 1e-14
+TOLERANCE = 1e-13
 MAX_CYCLES = 60
 LONG_MAX = 2**63 - 1
 
@@ -140,7 +140,7 @@ def fit_whitening(blocks: DataFrame, width: int, components: int = 8, seed: int
         values, turn = values[::-1], turn[:, ::-1]
         basis, image = basis @ turn, image @ turn
         residual = np.linalg.norm(image - basis * values, axis=0)[:wanted].max() / values[0]
-        if residual <= TOLERANCE or (residual < 1e-12 and residual > best / 2):
+        if residual <= TOLERANCE or (residual < 1e-11 and residual > best / 2):
             break
         best = min(best, residual)
         # The three-term recurrence, scaled so that the largest eigenvalue keeps its size.
