@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm.alignment import align_tokenizers
@@ -19,6 +20,7 @@ from flightlake.llm.languages import (
 from flightlake.llm.licenses import find_licenses
 from flightlake.llm.near_dedup import near_duplicates
 from flightlake.llm.packing import pack, token_pieces
+from flightlake.llm.personal_data import PATTERNS, TERM, find_personal_data
 from flightlake.llm.substring_dedup import without_repeats
 from flightlake.llm.token_counts import length_totals
 from flightlake.llm.tokens import read_vocabulary, with_token_count
@@ -140,3 +142,23 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         pieces = file.read()
     return align_tokenizers(read(spark, data_dir, "documents"), vocabulary(), pieces)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+    found = find_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def places(*kinds: str) -> Column:
+        each = (F.transform(kind, partial(_place, kind)) for kind in kinds)
+        return F.array_join(F.concat(*each), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(places(*PATTERNS), 256).alias("base_sha256"),
+        places(*PATTERNS, TERM).alias("spans"),
+    )
+
+
+def _place(kind: str, match: Column) -> Column:
+    return F.concat_ws(":", F.lit(kind), match["start"], match["end"])
