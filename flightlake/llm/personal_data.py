@@ -200,6 +200,8 @@ def _with_terms(docs: DataFrame, text: str) -> DataFrame:
     """Documents with ``_text``, empty for null, and ``_terms``: its disclosing words by what replaces them."""
     rows = docs.withColumn("_text", F.coalesce(text, F.lit(""))).withColumn("_digest", F.md5("_text"))
     terms = written(disclosing_terms(docs, text).select("term", "general"))
+    if terms.isEmpty():
+        return rows.withColumn("_terms", F.lit(None).cast("map<string, string>")).drop("_digest")
     used = rows.select("_digest", F.explode(F.array_distinct(_words(F.col("_text")))).alias("term"))
     # Equal texts have equal words, so the digest can stand for a row.
     found = written(
