@@ -7,7 +7,8 @@ per-file plan reaches the Spark driver.  The loaded files' rows are then
 written in one job, replacing each file's staging partition, and their
 success records are appended to the ledger afterwards: a stop in between
 leaves rows without a success record, which readers ignore and the next run
-replaces.
+replaces.  If that job fails, nothing of it is visible, and the files are
+written one by one up to the one that fails.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,6 +114,57 @@ def stage_files(
     return wh.read(S.STAGING_RAW_TABLE).filter(F.col("source_file").isin(files))
 
 
+def record_attempts(wh: Warehouse, attempts: list[tuple]) -> None:
+    """Appends one ledger record per attempt: a file of the plan, and its error text or None."""
+    next_id, now = _next_ids(wh)[0], dt.datetime.now()
+    rows = [
+        (
+            next_id + i,
+            S.STAGING_FLOW,
+            file["path"],
+            file["first_flight_dt"],
+            0 if error else int(file["line_count"]),
+            S.ERROR if error else S.SUCCESS,
+            error[:ERROR_TEXT_LIMIT] if error else None,
+            now,
+            now,
+        )
+        for i, (file, error) in enumerate(attempts)
+    ]
+    wh.append(S.LEDGER_TABLE, _ledger_rows(wh.spark, rows))
+
+
+def load_files(wh: Warehouse, records: DataFrame, files: list) -> tuple[list, tuple | None]:
+    """Stages files of the plan in path order; returns the loaded paths and (path, error) of a failed one.
+
+    A file's rows come first and its success record last.  All files are written in one job.  When
+    that fails they are written singly, so that those before the failed file stay loaded, the error
+    is recorded for the file that caused it, and the files after it are left alone.
+    """
+
+    def commit(group: list) -> None:
+        stage_files(wh, records, [f["path"] for f in group], _next_ids(wh)[1], dt.datetime.now())
+        record_attempts(wh, [(f, None) for f in group])
+
+    paths = [f["path"] for f in files]
+    if not files:
+        return [], None
+    if len(files) > 1:
+        try:
+            commit(files)
+            return paths, None
+        except PySparkException:
+            log.warning("writing %d files at once failed; writing them one by one", len(files))
+    for i, file in enumerate(files):
+        try:
+            commit([file])
+        except PySparkException as exc:
+            log.exception("writing %s failed", file["path"])
+            record_attempts(wh, [(file, str(exc))])
+            return paths[:i], (file["path"], str(exc)[:ERROR_TEXT_LIMIT])
+    return paths, None
+
+
 def staging_gate(wh: Warehouse, airports: DataFrame, prefix: str) -> DataFrame:
     """check_staging over the warehouse's staged rows and ledger."""
     from flightlake.operators import reports
@@ -139,7 +192,6 @@ def ingest_day(
     rows are kept in the result (``gate_errors``) so that a calling pipeline
     stops before the next layer, and raise ``GateFailed`` when ``strict``.
     """
-    spark = wh.spark
     check_folder_date(folder_date)
     listed = discover_files(inputs.landing, folder_date).filter(F.col("folder_date").isNotNull())
     if listed.isEmpty():
@@ -154,34 +206,13 @@ def ingest_day(
     result.skipped = [r["path"] for r in plan if r["result"] == "skipped"]
     to_load = [r for r in plan if r["result"] == "loaded"]
     failed = [r for r in plan if r["result"] == "failed"]
-    next_id, next_seq = _next_ids(wh)
-    now = dt.datetime.now()
-    if to_load:
-        paths = [r["path"] for r in to_load]
-        try:
-            stage_files(wh, inputs.records, paths, next_seq, now)
-            result.loaded = paths
-        except Exception as exc:
-            # The write is all or nothing: no file is loaded, and the first one carries the error.
-            log.exception("writing the files of %s failed", folder_date)
-            first, to_load, failed = to_load[0], [], []
-            result.failed, result.reason = first["path"], str(exc)[:ERROR_TEXT_LIMIT]
-            record = (next_id, S.STAGING_FLOW, first["path"], first["first_flight_dt"], 0, S.ERROR, result.reason, now, now)
-            wh.append(S.LEDGER_TABLE, _ledger_rows(spark, [record]))
-    ledger_rows = [
-        (next_id + i, S.STAGING_FLOW, r["path"], r["first_flight_dt"], int(r["line_count"]), S.SUCCESS, None, now, now)
-        for i, r in enumerate(to_load)
-    ]
-    if failed:
+    result.loaded, broken = load_files(wh, inputs.records, to_load)
+    if broken:
+        result.failed, result.reason = broken
+    elif failed:
         bad = failed[0]
         result.failed, result.reason = bad["path"], bad["reason"]
-        message = f"file rejected: {bad['reason']}"[:ERROR_TEXT_LIMIT]
-        ledger_rows.append(
-            (next_id + len(ledger_rows), S.STAGING_FLOW, bad["path"], bad["first_flight_dt"], 0, S.ERROR, message, now, now)
-        )
-    if ledger_rows:
-        # Written after the rows: the success record is the commit marker.
-        wh.append(S.LEDGER_TABLE, _ledger_rows(spark, ledger_rows))
+        record_attempts(wh, [(bad, f"file rejected: {bad['reason']}")])
     if result.loaded:
         warn = staging.folder_date_mismatch(
             inputs.records.filter(F.col("source_file").isin(result.loaded)), inputs.landing
@@ -208,15 +239,11 @@ def ingest_day(
 def record_empty_files(wh: Warehouse, inputs: Inputs) -> DataFrame:
     """Flight files without data lines, each recorded as an error attempt."""
     empty = staging.reject_empty_files(inputs.records, inputs.landing)
-    now, next_id = dt.datetime.now(), _next_ids(wh)[0]
     # One row per empty file reaches the Spark driver.
     paths = sorted(r["path"] for r in empty.select("path").collect())
-    records = [
-        (next_id + i, S.STAGING_FLOW, path, None, 0, S.ERROR, "file rejected: no data lines", now, now)
-        for i, path in enumerate(paths)
-    ]
-    if records:
-        wh.append(S.LEDGER_TABLE, _ledger_rows(wh.spark, records))
+    if paths:
+        files = [{"path": path, "first_flight_dt": None} for path in paths]
+        record_attempts(wh, [(file, "file rejected: no data lines") for file in files])
     return empty
 
 

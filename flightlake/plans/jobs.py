@@ -177,8 +177,14 @@ def build_pending_facts(wh: Warehouse, lay: Layers) -> None:
         wh.append(S.LEDGER_TABLE, wh.spark.createDataFrame(recs, S.LEDGER_SCHEMA))
 
 
-def refresh_warehouse(wh: Warehouse, lay: Layers, folder_date: str, consumer_db: str) -> DataFrame:
-    """Staging, facts, then marts for one folder date, each gated on the previous layer."""
+def refresh_warehouse(
+    wh: Warehouse, lay: Layers, folder_date: str, consumer_db: str, strict: bool = False
+) -> DataFrame:
+    """Staging, facts, then marts for one folder date; returns the rows of every layer.
+
+    A rejected file or a failed staging check stops the run.  Delivered flights hold unknown airports
+    and repeated lines, so failed key tests of the facts are only reported, unless ``strict``.
+    """
     wh.create_missing()
     load_airports(wh, lay)
     airports = wh.read(S.AIRPORTS_TABLE)
@@ -190,7 +196,7 @@ def refresh_warehouse(wh: Warehouse, lay: Layers, folder_date: str, consumer_db:
     except LandingError as exc:
         log.warning("staging failed for %s: %s", folder_date, exc)
         return row_counts(wh)
-    if staged.gate_errors:
+    if staged.stopped:
         return row_counts(wh)
     zones = reload_timezones(wh, lay)
     build_pending_facts(wh, lay.with_dimensions(airports, zones))
@@ -212,9 +218,10 @@ def refresh_warehouse(wh: Warehouse, lay: Layers, folder_date: str, consumer_db:
             )
         )
     )
-    if quality.failed_errors(fact_gate):
-        log.warning("fact tests failed: run stopped before the marts")
-        return row_counts(wh)
+    for row in quality.failed_errors(fact_gate):
+        log.warning("fact test %s failed for %s: %s", row["check"], row["subject"], row["observed"])
+        if strict:
+            return row_counts(wh)
     build.rebuild_marts(wh)
     publish_marts(wh, consumer_db)
     return row_counts(wh)

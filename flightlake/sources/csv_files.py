@@ -24,11 +24,18 @@ from pyspark.sql import types as T
 
 from flightlake.schemas import AIRPORT_REQUIRED_COLUMNS, RAW_FLIGHT_COLUMNS
 
-# Every narrower line is "short" for the reader, which then keeps its raw text
-# here; the line's field count is read from that text.
+# Every line of another width is malformed for the reader, which then keeps its
+# raw text here; the line's field count and surplus fields are read from that text.
 _RAW = "_raw_record"
-# Quoted sections (with doubled quotes inside) hide their commas.
-_QUOTED = r'"([^"]|"")*"'
+# Fields that one line may have at most; the reader reserves room for them.
+MAX_FIELDS = 1_000_000
+# Stands for a separating comma while a line is split: no valid text contains it.
+_CUT = "\uffff"
+# Fields that pandas reads as missing, besides empty ones.
+MISSING_ZONE_VALUES = (
+    "NA", "N/A", "n/a", "<NA>", "#N/A", "#N/A N/A", "#NA", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
+    "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
 
 
 def _relative(path: Column, root: str) -> Column:
@@ -70,26 +77,51 @@ def _positional_schema(width: int) -> T.StructType:
     )
 
 
+def _outside_quotes(record: Column, change) -> Column:
+    """A record as its parts between quotes; ``change`` applies to those outside of quoted fields."""
+    return F.transform(F.split(record, '"', -1), lambda part, i: F.when(i % 2 == 0, change(part)).otherwise(part))
+
+
+def count_fields(record: Column) -> Column:
+    """Fields of a raw record: commas outside of quotes, plus one."""
+    commas = _outside_quotes(record, lambda part: F.regexp_replace(part, "[^,]+", ""))
+    every_other = F.filter(commas, lambda _, i: i % 2 == 0)
+    return F.length(F.array_join(every_other, "")) + 1
+
+
+def split_fields(record: Column) -> Column:
+    """Fields of a raw record without their quotes, empty ones as NULL."""
+    cut = F.array_join(_outside_quotes(record, lambda part: F.replace(part, F.lit(","), F.lit(_CUT))), '"')
+
+    def content(field: Column) -> Column:
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+
+    return F.transform(F.split(cut, _CUT, -1), content)
+
+
 def read_csv_rows(spark: SparkSession, paths: list[str], width: int | None = None) -> DataFrame:
     """Rows of CSV files with file path, position, fields and field count (header included).
 
-    Empty fields read as NULL.  The field count comes from the raw record:
-    commas outside quoted sections, plus one.  ``width`` defaults to the fields
-    of the widest record (one pass over the files), so that no field is cut.
+    Empty fields read as NULL.  ``width`` defaults to the fields of the widest header (one pass over
+    the files).  Fields beyond it are split off the raw text of their record, so a broken line with
+    many commas is kept whole and makes no other line wider.
     """
     if width is None:
         # Spark does not answer from raw records alone, so a parsed field is read with them.
-        widest = read_csv_rows(spark, paths, 1).agg(F.max("_n"), F.max(F.col("_fields")[0]))
-        width = widest.first()[0] or 1
-    fields = [F.col(f"_c{i}") for i in range(width)]
+        heads = read_csv_rows(spark, paths, 1).groupBy("_file").agg(
+            F.min_by("_n", "_id").alias("_n"), F.max(F.col("_fields")[0]).alias("_field")
+        )
+        width = heads.agg(F.max("_n"), F.max("_field")).first()[0] or 1
+    fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
     raw = F.col(_RAW)
-    counted = F.size(F.split(F.regexp_replace(raw, _QUOTED, ""), ",", -1))
-    return (
+    rows = (
         spark.read.schema(_positional_schema(width))
         .option("header", "false")
         .option("multiLine", "true")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("maxColumns", MAX_FIELDS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("columnNameOfCorruptRecord", _RAW)
@@ -97,11 +129,15 @@ def read_csv_rows(spark: SparkSession, paths: list[str], width: int | None = Non
         .select(
             F.col("_metadata.file_path").alias("_file"),
             F.monotonically_increasing_id().alias("_id"),
-            F.array(*fields).alias("_fields"),
-            F.when(raw.isNotNull(), counted).otherwise(F.lit(width)).alias("_n"),
+            fields.alias("_fields"),
+            F.when(raw.isNotNull(), count_fields(raw)).otherwise(F.lit(width)).alias("_n"),
             raw.alias("_raw"),
         )
     )
+    if width == 1:
+        return rows
+    whole = F.when(F.col("_n") > width, split_fields(F.col("_raw"))).otherwise(F.col("_fields"))
+    return rows.withColumn("_fields", whole)
 
 
 def read_flight_lines(spark: SparkSession, root: str, paths: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -158,25 +194,50 @@ def landing_listing(spark: SparkSession, root: str, headers: DataFrame) -> DataF
     return list_objects(spark, root).join(headers, "path", "left")
 
 
-def read_airport_directory(spark: SparkSession, path: str) -> DataFrame:
-    """The airport directory CSV: names are case-sensitive and ``NA`` is a value."""
-    df = (
-        spark.read.option("header", "true")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("inferSchema", "false")
-        .csv(path)
+def _after_header(rows: DataFrame, names: Column) -> DataFrame:
+    """Rows below the first of each file, with that first row's ``names`` and field count."""
+    heads = rows.groupBy("_file").agg(
+        F.min("_id").alias("_head_id"), F.min_by("_n", "_id").alias("_head_n"), F.min_by(names, "_id").alias("_names")
     )
-    missing = [c for c in AIRPORT_REQUIRED_COLUMNS if c not in df.columns]
-    if missing:
-        raise ValueError(f"airport directory lacks columns: {', '.join(missing)}")
-    return df.select(*AIRPORT_REQUIRED_COLUMNS)
+    return rows.join(heads, "_file").filter(F.col("_id") != F.col("_head_id"))
+
+
+def read_airport_directory(spark: SparkSession, path: str) -> DataFrame:
+    """The airport directory CSV as text; an empty field is NULL and ``NA`` is a value.
+
+    Columns bind by their case-sensitive header names, so ``id`` and ``ID`` are different columns.
+    """
+    rows = read_csv_rows(spark, [path])
+    # The header: one row of names per file.
+    heads = rows.groupBy("_file").agg(F.min_by("_fields", "_id").alias("names")).collect()
+    for head in heads:
+        names = [(name or "").removeprefix("\ufeff") for name in head["names"]]
+        missing = [c for c in AIRPORT_REQUIRED_COLUMNS if c not in names]
+        if missing:
+            raise ValueError(f"airport directory lacks columns: {', '.join(missing)}")
+    names = F.transform("_fields", lambda v: F.regexp_replace(F.coalesce(v, F.lit("")), "^\ufeff", ""))
+    data = _after_header(rows, names)
+
+    def column(name: str) -> Column:
+        place = F.array_position("_names", F.lit(name)).cast("int")
+        return F.nullif(F.get("_fields", place - 1), F.lit("")).alias(name)
+
+    return data.select(*[column(name) for name in AIRPORT_REQUIRED_COLUMNS])
 
 
 def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
-    """The time zone CSV, its first two columns taken by position."""
-    df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    first, second = df.columns[0], df.columns[1]
-    return df.select(F.col(first).alias("iata_code"), F.col(second).alias("timezone"))
+    """The time zone CSV: its two columns by position, with the usual signs for missing values as NULL."""
+    rows = read_csv_rows(spark, [path])
+    # A parsed field is read along, see read_csv_rows.
+    widths = rows.groupBy("_file").agg(
+        F.min_by("_n", "_id").alias("header"), F.max("_n").alias("widest"), F.max(F.col("_fields")[0])
+    )
+    for file in widths.collect():
+        if (file["header"], file["widest"]) != (2, 2):
+            raise ValueError(f"zone file has {max(file['header'], file['widest'])} columns instead of two")
+
+    def column(place: int, name: str) -> Column:
+        value = F.col("_fields")[place]
+        return F.when((value != "") & ~value.isin(*MISSING_ZONE_VALUES), value).alias(name)
+
+    return _after_header(rows, F.col("_fields")).select(column(0, "iata_code"), column(1, "timezone"))

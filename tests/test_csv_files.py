@@ -7,6 +7,8 @@ import gzip
 import io
 import os
 
+import pytest
+
 from flightlake.operators import staging
 from flightlake.schemas import RAW_FLIGHT_COLUMNS
 from flightlake.session import run_dir
@@ -90,3 +92,49 @@ def test_lines_bind_by_header_and_keep_odd_values(spark):
     assert {a, b, "ontime/2024-03-05/notes.csv"} <= paths
     verdicts = {r["path"]: r["reason"] for r in staging.file_verdicts(lines, listing).collect()}
     assert verdicts[a] == "long_line" and verdicts[b] is None
+
+
+def test_long_values_and_broken_wide_lines_load(spark):
+    root = run_dir(spark, "csv-long")
+    folder = os.path.join(root.replace("file:", ""), "ontime", "2024-03-05")
+    long = 'x,"' * 350_000
+    broken = row(base_values(), RAW_FLIGHT_COLUMNS) + ['a,"b"', "", *["9"] * 100_000]
+    lines = [row(base_values(tail_number=long), RAW_FLIGHT_COLUMNS), broken, row(base_values(), RAW_FLIGHT_COLUMNS)]
+    write_gz(os.path.join(folder, "a.csv.gz"), RAW_FLIGHT_COLUMNS, lines)
+    rows, _ = csv_files.read_flight_lines(spark, root)
+    first, second, third = rows.orderBy("record_no").collect()
+    assert first["tail_number"] == long and first["n_fields"] == 24 and first["extra_fields"] is None
+    assert second["n_fields"] == 100_026 and second["extra_fields"] == 'a,"b",,' + ",".join(["9"] * 100_000)
+    assert second["dest"] == "BBB" and third["n_fields"] == 24
+    assert len(csv_files.read_csv_rows(spark, [folder]).first()["_fields"]) == 24
+
+
+def write_csv(spark, rows):
+    path = run_dir(spark, "csv-one").replace("file:", "") + ".csv"
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows(rows)
+    return path
+
+
+def test_airport_directory_binds_by_exact_name(spark):
+    from flightlake.schemas import AIRPORT_REQUIRED_COLUMNS as names
+
+    header = ["ID", *reversed(names), "id2"]
+    odd = {"id": " 7 ", "continent": "NA", "name": 'Old "A", é\r\nB ', "keywords": "k, " * 100_000}
+    rows = [["9", *(odd.get(n, "") for n in reversed(names)), "x"]] * 2
+    found = csv_files.read_airport_directory(spark, write_csv(spark, [header, *rows])).collect()
+    assert [r.asDict() for r in found] == [{n: odd.get(n) for n in names}] * 2
+    with pytest.raises(ValueError, match="id, keywords"):
+        short = ["ID", *(n for n in names if n not in ("id", "keywords"))]
+        csv_files.read_airport_directory(spark, write_csv(spark, [short, ["1"] * len(short)]))
+
+
+def test_zone_file_takes_two_columns_by_position(spark):
+    rows = [["tz", "code"], ["AAA", " Etc/UTC "], ["NA", "nan"], ["NAN", "UTC"], ["", ""], ["AAA", " Etc/UTC "]]
+    found = csv_files.read_zone_file(spark, write_csv(spark, rows))
+    assert found.columns == ["iata_code", "timezone"]
+    expected = [("AAA", " Etc/UTC "), (None, None), ("NAN", "UTC"), (None, None), ("AAA", " Etc/UTC ")]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+    for wrong in ([["a"], ["1"]], [["a", "b", "c"], ["1", "2", "3"]], [["a", "b"], ["1", "2", "3"]]):
+        with pytest.raises(ValueError, match="instead of two"):
+            csv_files.read_zone_file(spark, write_csv(spark, wrong))

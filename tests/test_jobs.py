@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import uuid
 
@@ -59,6 +60,27 @@ def test_ingest_stops_at_first_rejected_file_and_reruns_write_nothing(spark, del
     assert led.filter("status = 'success'").count() == 2
 
 
+@pytest.mark.parametrize("broken, kept", [("a", []), ("b", ["a"])])
+def test_failed_write_keeps_earlier_files_and_is_recorded_for_its_own(spark, broken, kept):
+    d = Delivery(spark)
+    paths = {n: d.add_file(f"ontime/2024-03-05/{n}.csv.gz", [line(), line(dep="0915")]) for n in "abc"}
+    good, bad = d.inputs(), d.inputs()
+    wh, lay = new_warehouse(spark), Layers(good)
+    breaks = (F.col("source_file") == paths[broken]) & (F.col("record_no") == 2)
+    text = F.when(breaks, F.raise_error(F.lit("no room left " * 100))).otherwise(F.col("tail_number"))
+    records = bad.records.withColumn("tail_number", text.cast("string"))
+    first = ingest.ingest_day(wh, dataclasses.replace(bad, records=records), lay.airports, "2024-03-05")
+    assert first.loaded == [paths[n] for n in kept] and first.failed == paths[broken]
+    assert staged_files(wh) == {paths[n]: 2 for n in kept}
+    error = wh.read(S.LEDGER_TABLE).filter("status = 'error'").collect()
+    assert [(r["source_file"], r["rows_loaded"], len(r["error_message"])) for r in error] == [(paths[broken], 0, 1000)]
+    second = ingest.ingest_day(wh, good, lay.airports, "2024-03-05")
+    assert not second.stopped and staged_files(wh) == {path: 2 for path in paths.values()}
+    done = wh.read(S.LEDGER_TABLE).filter("status = 'success'")
+    assert sorted(r["source_file"] for r in done.collect()) == sorted(paths.values())
+    assert wh.read(S.LEDGER_TABLE).select("id").distinct().count() == 4
+
+
 def test_empty_or_malformed_folder_fails_before_writing(spark, delivery):
     wh = new_warehouse(spark, delivery)
     lay = Layers(delivery)
