@@ -66,6 +66,40 @@ def type_airports(directory: DataFrame, loaded_at: Column | None = None) -> Data
     )
 
 
+def merge_airports(current: DataFrame, directory: DataFrame, loaded_at: Column) -> DataFrame:
+    """The dimension brought up to date with a newer directory, with ``change`` per row.
+
+    Airports match by airport_id.  Those already there keep airport_dk and take every other value from
+    the directory (``updated``, or ``unchanged`` with their old loaded_at); new ones get the next
+    numbers in order of airport_id (``inserted``); those the directory lacks stay (``missing``).
+    """
+    values = [f.name for f in AIRPORT_SCHEMA.fields if f.name not in ("airport_dk", "airport_id", "loaded_at")]
+    newer = type_airports(directory, loaded_at).select(
+        "airport_id", F.struct(*values).alias("_new"), F.col("loaded_at").alias("_new_at")
+    )
+    old = current.select("airport_id", "airport_dk", F.struct(*values).alias("_old"), F.col("loaded_at").alias("_old_at"))
+    change = (
+        F.when(F.col("airport_dk").isNull(), "inserted")
+        .when(F.col("_new_at").isNull(), "missing")
+        .when(F.col("_old") == F.col("_new"), "unchanged")
+        .otherwise("updated")
+    )
+    both = old.join(newer, "airport_id", "full").select(
+        "airport_id",
+        "airport_dk",
+        change.alias("change"),
+        F.when(F.col("_new_at").isNull(), F.col("_old")).otherwise(F.col("_new")).alias("_row"),
+        F.when(change.isin("missing", "unchanged"), F.col("_old_at")).otherwise(F.col("_new_at")).alias("loaded_at"),
+    )
+    last = F.coalesce(current.agg(F.max("airport_dk")).scalar(), F.lit(0))
+    added = with_position(both.filter(F.col("airport_dk").isNull()), "airport_id", "_position")
+    rows = both.filter(F.col("airport_dk").isNotNull()).unionByName(
+        added.withColumn("airport_dk", last + F.col("_position")).drop("_position")
+    )
+    flat = rows.select("airport_dk", "airport_id", "_row.*", "loaded_at", "change")
+    return flat.select(*AIRPORT_SCHEMA.fieldNames(), "change")
+
+
 def zones_by_position(zones: DataFrame) -> DataFrame:
     """The zone file's first two columns as iata_code and timezone, rows as delivered."""
     first, second = zones.columns[0], zones.columns[1]

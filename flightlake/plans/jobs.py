@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,25 @@ def load_airports(wh: Warehouse, lay: Layers) -> str:
     return "loaded"
 
 
+def merge_airports(wh: Warehouse, directory: DataFrame) -> DataFrame:
+    """Merges a newer airport directory into the loaded dimension and returns its rows with their ``change``.
+
+    A bad number or a repeated id fails the merge before anything is written.  The merged rows go to
+    a new version folder that the table is then pointed at, so readers see the old or the new dimension.
+    """
+    dimensions.validate_airports(directory)
+    repeated = directory.groupBy(F.col("id").cast("long")).count().filter("count > 1").count()
+    if repeated:
+        raise dimensions.AirportLoadError(f"airport directory repeats {repeated} ids")
+    before = wh.read(S.AIRPORTS_TABLE)
+    merged = dimensions.merge_airports(before, directory, F.lit(dt.datetime.now()))
+    changes = f"{wh.location(S.AIRPORTS_TABLE, 'changes')}-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(changes)
+    merged = wh.spark.read.parquet(changes)
+    wh.replace(S.AIRPORTS_TABLE, merged)
+    return merged
+
+
 def reload_timezones(wh: Warehouse, lay: Layers) -> DataFrame:
     """Replaces the zone lookup atomically with the zone file's rows as delivered."""
     wh.create_missing([S.ZONES_TABLE])

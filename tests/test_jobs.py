@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlake import schemas as S
-from flightlake.operators import marts
+from flightlake.operators import dimensions, marts
 from flightlake.plans import build, ingest, jobs
 from flightlake.plans.context import Layers
 from flightlake.plans.warehouse import Warehouse
@@ -188,3 +188,26 @@ def test_refresh_warehouse_runs_every_layer_when_gates_pass(spark):
     # A second run for the same folder builds nothing twice.
     again = {r["table_name"]: r["row_count"] for r in jobs.refresh_warehouse(wh, lay, "2024-03-05", f"{wh.prefix}consumer").collect()}
     assert again["dds.flights_performed"] == 2 and again["stg.flights_raw"] == 3
+
+
+def test_merged_airports_keep_their_keys(spark, delivery):
+    wh, lay = new_warehouse(spark), Layers(delivery)
+    jobs.load_airports(wh, lay)
+    keys = {r["airport_id"]: r["airport_dk"] for r in wh.read(S.AIRPORTS_TABLE).collect()}
+    old = delivery.airport_directory
+    renamed = old.filter("id = '10'").withColumn("name", F.lit("Alpha International"))
+    new = old.filter("id = '11'").withColumn("id", F.explode(F.array(F.lit("9"), F.lit("300"), F.lit("20"))))
+    merged = {r["airport_id"]: r for r in jobs.merge_airports(wh, renamed.unionByName(new)).collect()}
+    assert {i: r["change"] for i, r in merged.items()} == {
+        10: "updated", 11: "missing", 9: "inserted", 20: "inserted", 300: "inserted"
+    }
+    assert {i: r["airport_dk"] for i, r in merged.items()} == {**keys, 9: 3, 20: 4, 300: 5}
+    assert merged[10]["name"] == "Alpha International" and merged[11]["name"] == "Bravo"
+    table = wh.read(S.AIRPORTS_TABLE).orderBy("airport_dk").collect()
+    again = jobs.merge_airports(wh, renamed.unionByName(new))
+    assert {r["change"] for r in again.collect()} == {"unchanged", "missing"}
+    assert wh.read(S.AIRPORTS_TABLE).orderBy("airport_dk").collect() == table
+    for wrong in (renamed.withColumn("elevation_ft", F.lit("12x")), renamed.unionByName(renamed)):
+        with pytest.raises(dimensions.AirportLoadError):
+            jobs.merge_airports(wh, wrong)
+    assert wh.read(S.AIRPORTS_TABLE).orderBy("airport_dk").collect() == table
