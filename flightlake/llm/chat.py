@@ -77,16 +77,22 @@ def ordered_calls(calls: list[Mapping[str, Any]], schemas: Mapping[str, Any]) ->
     """
     waiting = []
     for call in calls:
-        problem = None
+        arguments, problem, needs = call["arguments"], None, set()
         try:
-            arguments = json.loads(call["arguments"] or "{}")
-        except ValueError:
-            arguments, problem = call["arguments"], "arguments: not JSON"
-        if problem is None:
+            parsed = json.loads(arguments or "{}")
+            canonical(parsed).encode()  # fails on half a character, such as "\\ud83d"
+            needs = set(references(parsed))
             known = call["name"] in schemas
-            problem = misfit(arguments, schemas[call["name"]]) if known else "unknown tool"
+            problem = misfit(parsed, schemas[call["name"]]) if known else "unknown tool"
+            arguments = parsed
+        except UnicodeEncodeError:
+            problem = "arguments: not valid text"
+        except ValueError:
+            problem = "arguments: not JSON"
+        except RecursionError:
+            problem = "arguments: nested too deeply"
         line = canonical({"arguments": arguments, "id": call["id"], "name": call["name"], "type": "tool_call"})
-        waiting.append((call["id"], set(references(arguments)), line, problem))
+        waiting.append((call["id"], needs, line, problem))
     own_ids = {call_id for call_id, *_ in waiting}
     while waiting:
         open_ids = {call_id for call_id, *_ in waiting}

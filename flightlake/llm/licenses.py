@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
@@ -169,13 +170,20 @@ class Index:
             if matched >= least * max(span, min(len(own), PART_WORDS)):
                 found.append((matched / len(own), matched, self.names[template], low + first, low + last))
         found = sorted(set(found), key=lambda m: (-m[1], -m[0], m[3], m[2]))
+        alike = defaultdict(set)
+        for match in found:
+            alike[match[1], *match[3:]].add(match[2])
+        # Notices taken so far, by place: only the neighbours of a match can overlap it.
+        begins: list[int] = []
         taken: list[tuple] = []
         for match in found:
-            if all(match[4] <= other[3] or match[3] >= other[4] for other in taken):
-                alike = sorted({m[2] for m in found if (m[1], *m[3:]) == (match[1], *match[3:])})
-                whole = match[0] == 1.0
-                taken.append((*match[:2], match[2] if whole else " or ".join(alike), *match[3:]))
-        return sorted(taken, key=lambda m: m[3])
+            at = bisect.bisect(begins, match[3])
+            before, after = taken[at - 1 : at] if at else [], taken[at : at + 1]
+            if all(other[4] <= match[3] for other in before) and all(other[3] >= match[4] for other in after):
+                name = match[2] if match[0] == 1.0 else " or ".join(sorted(alike[match[1], *match[3:]]))
+                begins.insert(at, match[3])
+                taken.insert(at, (*match[:2], name, *match[3:]))
+        return taken
 
 
 def find_licenses(

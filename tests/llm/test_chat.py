@@ -99,3 +99,17 @@ def test_references_reach_earlier_messages_only(spark):
         "elsewhere": None,
     }
     assert len(found) == 7
+
+
+def test_broken_arguments_are_named_and_kept(spark):
+    # Made-up arguments: half an emoji, a list in too many lists, and no JSON.
+    broken = {"half": '{"a": "\\ud83d"}', "deep": "[" * 50_000 + "]" * 50_000, "none": "{a}"}
+    rows = [(1, 0, "assistant", "", [(i, "show", text) for i, text in broken.items()], None)]
+    rows += [(1, 1, "tool", "", None, i) for i in broken]
+    found = chat_lines(spark.createDataFrame(rows, COLUMNS), {"show": {}}).where("kind = 'call'").collect()
+    assert {r.call_id: r.problem for r in found} == {
+        "half": "arguments: not valid text",
+        "deep": "arguments: nested too deeply",
+        "none": "arguments: not JSON",
+    }
+    assert {r.call_id: json.loads(r.line)["arguments"] for r in found} == broken

@@ -65,3 +65,9 @@ def test_whole_licences_and_their_parts(spark):
         (7, "MIT notice", True),
     ]
     assert found[0].passage.endswith("OTHER DEALINGS IN THE SOFTWARE")
+
+
+def test_texts_with_thousands_of_notices(spark):
+    text = " ".join(f"file{i} Released under the MIT License. by{i}" for i in range(8000))
+    found = find_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string")).collect()
+    assert len(found) == 8000 and {r.license for r in found} == {"MIT notice"}

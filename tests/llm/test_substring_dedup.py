@@ -41,3 +41,22 @@ def test_kept_bytes_equal_counting_every_string(spark, monkeypatch, limit):
     got = Counter((r.doc_id, bytes(r.kept), sum(s.stop - s.start for s in r.removed)) for r in found)
     assert got == expected
     assert without_repeats(frame.limit(0)).count() == 0
+
+
+def test_planted_passages_go_and_nothing_else(spark):
+    # Made-up prose; passages of 60 to 90 words stand in two to five texts each.
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(n))
+    texts = [words(rng.randint(50, 400)) for _ in range(60)]
+    for _ in range(12):
+        passage = words(rng.randint(60, 90))
+        for i in rng.sample(range(40), rng.randint(2, 5)):
+            texts[i] += f" {passage} {words(20)}"
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in without_repeats(frame).collect()}
+    for i, (kept, n) in enumerate(by_hand(texts, 400)):
+        removed = found[i].removed
+        assert bytes(found[i].kept) == kept and sum(r.stop - r.start for r in removed) == n
+        assert found[i].n_bytes == len(texts[i])
+    assert all(not found[i].removed for i in range(40, 60))
+    assert sum(bool(r.removed) for r in found.values()) > 20
