@@ -19,7 +19,9 @@ def latest_flight_versions(typed_with_file: DataFrame) -> DataFrame:
     Lines are versions of one flight when date, carrier, number, origin and scheduled time
     (``530`` is ``0530``) are known and equal.  A line that lacks one is a flight of its own.
     """
-    known = typed_with_file.withColumn("_departure", F.lpad("scheduled_dep_tm", 4, "0"))
+    time = F.col("scheduled_dep_tm")
+    # lpad would also cut longer texts.
+    known = typed_with_file.withColumn("_departure", F.when(F.length(time) < 4, F.lpad(time, 4, "0")).otherwise(time))
     complete = ~F.greatest(*(F.col(c).isNull() for c in FLIGHT_IDENTITY))
     newest = F.struct("modified_at", "source_file", "record_no", F.struct(*TYPED_FLIGHT_COLUMNS).alias("line"))
     grouped = (
