@@ -62,8 +62,8 @@ def merge_into(wh: Warehouse, logical: str, batch: DataFrame) -> list:
         return []
     current = wh.read_stored(logical).filter(in_dates("event_date", dates))
     merged = merge_frames(current.select(*S.LAYER_SCHEMAS[logical].fieldNames()), batch, FACT_KEYS[logical])
-    # The merged rows are written to a new folder before the partitions are
-    # repointed, so reading the old rows and replacing them never overlap.
+    # The merged rows are written before the table switches to them, so reading
+    # the old rows and replacing them never overlap.
     wh.swap_partitions(logical, merged, _text(dates))
     return dates
 
@@ -78,7 +78,7 @@ def replace_range(wh: Warehouse, logical: str, rows: DataFrame, first: dt.date,
     existing = [
         v for v in wh.partition_values(logical) if v is not None and first <= dt.date.fromisoformat(v) <= last
     ]
-    wh.swap_partitions(logical, in_range, existing, include_new=True)
+    wh.swap_partitions(logical, in_range, existing)
 
 
 def build_facts(wh: Warehouse, lay: Layers, typed: DataFrame, stamp: Column | None = None) -> None:

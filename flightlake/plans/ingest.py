@@ -4,7 +4,7 @@ A folder is planned in one pass: every candidate file's verdict comes from a
 single aggregate over its lines, and the outcome of each file (skipped,
 loaded, failed, not reached) follows from the path order.  Only that
 per-file plan reaches the Spark driver.  The loaded files' rows are then
-written in one job, replacing each file's staging partition, and their
+written in one job, replacing rows of an earlier attempt, and their
 success records are appended to the ledger afterwards: a stop in between
 leaves rows without a success record, which readers ignore and the next run
 replaces.  If that job fails, nothing of it is visible, and the files are
@@ -17,7 +17,6 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,7 +96,7 @@ def _ledger_rows(spark, rows: list[tuple]) -> DataFrame:
 def stage_files(
     wh: Warehouse, records: DataFrame, files: list, first_seq: int, loaded_at: dt.datetime
 ) -> DataFrame:
-    """Writes the typed rows of ``files`` (path order) into their staging partitions.
+    """Makes the typed rows of ``files`` (path order) their rows in staging, in place of earlier ones.
 
     flight_raw_id packs the file's load sequence number above the line number,
     so ids are unique across files and runs without any coordination.
@@ -110,7 +109,7 @@ def stage_files(
     rows = typed.withColumn(
         "flight_raw_id", F.shiftleft(F.col("_seq"), 32) + F.col("record_no").cast("long")
     ).withColumn("loaded_at", F.lit(loaded_at))
-    wh.overwrite_partitions(S.STAGING_RAW_TABLE, rows.drop("_seq"))
+    wh.replace_files(S.STAGING_RAW_TABLE, rows.drop("_seq"), files)
     return wh.read(S.STAGING_RAW_TABLE).filter(F.col("source_file").isin(files))
 
 
@@ -153,12 +152,12 @@ def load_files(wh: Warehouse, records: DataFrame, files: list) -> tuple[list, tu
         try:
             commit(files)
             return paths, None
-        except PySparkException:
+        except Exception:
             log.warning("writing %d files at once failed; writing them one by one", len(files))
     for i, file in enumerate(files):
         try:
             commit([file])
-        except PySparkException as exc:
+        except Exception as exc:
             log.exception("writing %s failed", file["path"])
             record_attempts(wh, [(file, str(exc))])
             return paths[:i], (file["path"], str(exc)[:ERROR_TEXT_LIMIT])

@@ -1,14 +1,16 @@
-"""Warehouse storage: the eight layer tables as catalog tables over Parquet.
-
-* ``stg.flights_raw`` is partitioned by ``source_file`` so that a file's rows
-  are replaced as a unit (dynamic partition overwrite): a retry after a crash
-  replaces partial rows instead of adding to them.
-* the facts are partitioned by the UTC date of their instant (``event_date``)
-  and the delay and cancellation marts by ``flight_date``, so merges and
-  repairs rewrite only the dates they touch.
-* whole-table replacements (zones, marts) write a new version directory and
-  then repoint the catalog table to it, so readers see the old rows or the
-  new rows, never a mix.
+"""Warehouse storage: the eight layer tables over Parquet, registered in the catalog.
+
+* staging, the facts and the marts are read through a view of their current
+  snapshot. A snapshot is a catalog table that lists the stored pieces it
+  consists of; a change writes new pieces, registers a new snapshot of the old
+  and new ones, and switches the view to it. So readers see all of a change or
+  nothing of it, and pieces that did not change are never copied.
+* the facts are cut by the UTC date of their instant (``event_date``) and the
+  marts by ``flight_date``, so merges and repairs rewrite only the dates they touch.
+* staging has one piece per load, however many files it delivered. A list of
+  each piece's files tells which piece to rewrite when a file is loaded again.
+* the dimensions are replaced by a new version folder that the table is then
+  pointed at.
 * the ledger is append-only; a file's success record is written after its
   rows, so readers trust only files with a success record.
 """
@@ -19,15 +21,15 @@ import uuid
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake import schemas as S
 
-# Storage partition column of each partitioned table (not part of the logical schema
-# unless it is one of its own columns).
+# The date that cuts each table with snapshots into partitions, if any (not part of the
+# logical schema unless it is one of its own columns).
 PARTITION_COLUMN = {
-    S.STAGING_RAW_TABLE: "source_file",
+    S.STAGING_RAW_TABLE: None,
     S.PERFORMED_TABLE: "event_date",
     S.CANCELLED_TABLE: "event_date",
     S.DELAY_MART_TABLE: "flight_date",
@@ -36,6 +38,10 @@ PARTITION_COLUMN = {
 FACT_INSTANT = {S.PERFORMED_TABLE: "flight_dttm_local", S.CANCELLED_TABLE: "sched_dttm_local"}
 # Folder name Spark gives the partition of NULL values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Storage column that names the piece a row was written in.
+PIECE = "piece"
+# Readers of a snapshot are undisturbed by this many later changes.
+SNAPSHOTS_KEPT = 10
 
 
 def _ddl_type(dtype) -> str:
@@ -65,13 +71,9 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}/{version}"
 
     def storage_schema(self, logical: str):
-        schema = S.LAYER_SCHEMAS[logical]
+        """A table's columns without its partition date, and the name of that date or None."""
         part = PARTITION_COLUMN.get(logical)
-        fields = [f for f in schema.fields if f.name != part]
-        if part is None:
-            return fields, None
-        part_type = "date" if part in ("event_date", "flight_date") else "string"
-        return fields, (part, part_type)
+        return [f for f in S.LAYER_SCHEMAS[logical].fields if f.name != part], part
 
     # ------------------------------------------------------------- create and read
 
@@ -86,16 +88,14 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION '{self.root}/{layer}'")
             if self.exists(logical):
                 continue
-            fields, part = self.storage_schema(logical)
-            cols = [f"`{f.name}` {_ddl_type(f.dataType)}" for f in fields]
-            partitioned = ""
-            if part is not None:
-                cols.append(f"`{part[0]}` {part[1]}")
-                partitioned = f" PARTITIONED BY (`{part[0]}`)"
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table_name(logical)} ({', '.join(cols)}) "
-                f"USING parquet{partitioned} LOCATION '{self.location(logical)}'"
-            )
+            if logical in PARTITION_COLUMN:
+                self._publish(logical, [])
+            else:
+                cols = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in S.LAYER_SCHEMAS[logical].fields)
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {self.table_name(logical)} ({cols}) "
+                    f"USING parquet LOCATION '{self.location(logical)}'"
+                )
             created.append(logical)
         return created
 
@@ -118,97 +118,155 @@ class Warehouse:
         fields, part = self.storage_schema(logical)
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]
         if part is not None:
-            if part[0] == "event_date":
-                cols.append(F.to_date(F.col(FACT_INSTANT[logical])).alias("event_date"))
-            else:
-                cols.append(F.col(part[0]).cast(part[1]).alias(part[0]))
+            cols.append(F.to_date(F.col(FACT_INSTANT.get(logical, part))).alias(part))
         return df.select(*cols)
 
     def append(self, logical: str, df: DataFrame) -> None:
+        """Adds rows to a table without snapshots."""
         self._storage_frame(logical, df).write.insertInto(self.table_name(logical), overwrite=False)
 
-    def overwrite_partitions(self, logical: str, df: DataFrame) -> None:
-        """Replaces exactly the partitions present in ``df``; others stay.
-
-        The mode is set on the session that runs the write, which inside a
-        streaming ``foreachBatch`` is the stream's own session.
-        """
-        session = df.sparkSession
-        key = "spark.sql.sources.partitionOverwriteMode"
-        prev = session.conf.get(key)
-        session.conf.set(key, "dynamic")
-        try:
-            self._storage_frame(logical, df).write.insertInto(self.table_name(logical), overwrite=True)
-        finally:
-            session.conf.set(key, prev)
-        self.spark.catalog.refreshTable(self.table_name(logical))
-
-    def replace(self, logical: str, df: DataFrame) -> str:
-        """Replaces the whole table with ``df``'s rows.
-
-        An unpartitioned table gets a new version folder and the table is
-        repointed to it in one catalog change.  A partitioned table has each
-        partition repointed (new ones added, vanished ones unregistered), so
-        every partition switches as a unit; old files stay where they were.
-        """
-        part = PARTITION_COLUMN.get(logical)
-        if part is not None:
-            return self.swap_partitions(logical, df, self.partition_values(logical), include_new=True)
-        version = f"v{uuid.uuid4().hex[:12]}"
-        path = self.location(logical, version)
+    def replace(self, logical: str, df: DataFrame) -> None:
+        """Replaces the whole table with ``df``'s rows, in one change of the catalog."""
+        if logical in PARTITION_COLUMN:
+            self._publish(logical, self._write_piece(logical, df))
+            return
+        path = self.location(logical, f"v{uuid.uuid4().hex[:12]}")
         self._storage_frame(logical, df).write.mode("errorifexists").parquet(path)
         name = self.table_name(logical)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(name)
-        return path
 
     def partition_values(self, logical: str) -> list:
-        """Registered partition values of a table, from the catalog (no data read).
+        """Dates of a fact or mart, from the catalog (no data read).
 
-        Values are text; None stands for the NULL partition.
+        Values are text; None stands for rows without a date.
         """
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.table_name(logical)}").collect()
-        values = [unquote(r[0].split("=", 1)[1]) for r in rows]
-        return [None if v == NULL_PARTITION else v for v in values]
-
-    def swap_partitions(self, logical: str, df: DataFrame, replaced: list, include_new: bool = False) -> str:
-        """Replaces whole partitions by repointing them, one metadata change each.
-
-        ``df`` holds the new rows of the partitions listed in ``replaced`` (text
-        values, None for the NULL partition).  The rows go to a new folder, each
-        date gathered into few files; each listed partition is then pointed at its
-        new files in one step, so readers always find it, or unregistered when it
-        has no new rows.  Other partitions and the old files are untouched.
-        With ``include_new`` every partition present in ``df`` is registered too.
+        return [value for _, value in self._partitions(logical)]
+
+    def swap_partitions(self, logical: str, df: DataFrame, replaced: list) -> None:
+        """Makes ``df`` the rows of the dates in ``replaced`` (text, None for no date) and of its own dates.
+
+        Readers see all of these dates change at once. Other dates keep their stored pieces.
         """
-        part = PARTITION_COLUMN[logical]
-        name = self.table_name(logical)
-        path = self.location(logical, f"v{uuid.uuid4().hex[:12]}")
-        rows = self._storage_frame(logical, df).hint("rebalance", F.col(part))
-        rows.write.mode("errorifexists").partitionBy(part).parquet(path)
-        registered = set(self.partition_values(logical))
-        written = self._partition_values(path, part)
-        targets = list(dict.fromkeys(list(replaced) + (sorted(written, key=str) if include_new else [])))
-        for value in targets:
-            spec = f"(`{part}` = NULL)" if value is None else f"(`{part}` = '{value}')"
-            folder = NULL_PARTITION if value is None else value
-            if value not in written:
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION {spec}")
-            elif value in registered:
-                self.spark.sql(f"ALTER TABLE {name} PARTITION {spec} SET LOCATION '{path}/{part}={folder}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION {spec} LOCATION '{path}/{part}={folder}'")
-        self.spark.catalog.refreshTable(name)
-        return path
+        new = self._write_piece(logical, df)
+        gone = {*replaced, *(value for _, value in new)}
+        self._publish(logical, [p for p in self._partitions(logical) if p[1] not in gone] + new)
+
+    # ------------------------------------------------------------- staging by file
 
-    def _partition_values(self, path: str, part: str) -> set:
-        """Partition values present under a freshly written folder (text; None for NULL)."""
+    def replace_files(self, logical: str, df: DataFrame, files: list) -> None:
+        """Makes ``df`` the rows of the delivered ``files``; other files keep theirs.
+
+        The new rows are one piece. Pieces that hold rows of ``files`` from an earlier attempt are
+        written anew without them.
+        """
+        current = self._partitions(logical)
+        held = self._files(df.sparkSession, logical, current)
+        again = [r[0] for r in held.where(F.col("source_file").isin(files)).select(PIECE).distinct().collect()]
+        new = self._write_piece(logical, df)
+        listed = df.sparkSession.createDataFrame([(f,) for f in files], "source_file string")
+        self._list_files(logical, new, listed)
+        others = ~F.col("source_file").isin(files)
+        if not held.where(F.col(PIECE).isin(again) & others).isEmpty():
+            new += self._merge_pieces(df.sparkSession, logical, held, again, others)
+        self._publish(logical, [p for p in current if p[0] not in again] + new)
+
+    def compact(self, logical: str = S.STAGING_RAW_TABLE, full: int = 1000) -> int:
+        """Merges the pieces that hold fewer than ``full`` files into one; returns how many there were.
+
+        No row changes, and readers see every row once at any time: the merged piece takes the
+        place of the others in one change. A merge that breaks off has changed nothing.
+        """
+        current = self._partitions(logical)
+        held = self._files(self.spark, logical, current)
+        small = [r[0] for r in held.groupBy(PIECE).count().where(F.col("count") < full).collect()]
+        if len(small) < 2:
+            return 0
+        merged = self._merge_pieces(self.spark, logical, held, small, F.lit(True))
+        self._publish(logical, [p for p in current if p[0] not in small] + merged)
+        return len(small)
+
+    def _merge_pieces(self, spark: SparkSession, logical: str, held: DataFrame, pieces: list, kept: Column) -> list:
+        """Writes the ``kept`` rows of some pieces as one new piece, each file's rows side by side."""
+        rows = spark.table(self._snapshots(logical)[0]).where(F.col(PIECE).isin(pieces) & kept)
+        new = self._write_piece(logical, rows.hint("rebalance", F.col("source_file")), "source_file")
+        self._list_files(logical, new, held.where(F.col(PIECE).isin(pieces) & kept).select("source_file"))
+        return new
+
+    def _files(self, spark: SparkSession, logical: str, partitions: list) -> DataFrame:
+        """The delivered files of each piece; a small table beside the rows."""
+        paths = [f"{self.location(logical, 'files')}/{PIECE}={piece}" for piece, _ in partitions]
+        reader = spark.read.schema(f"source_file string, {PIECE} string")
+        if not paths:
+            return spark.createDataFrame([], f"source_file string, {PIECE} string")
+        return reader.option("basePath", self.location(logical, "files")).parquet(*paths)
+
+    def _list_files(self, logical: str, new: list, files: DataFrame) -> None:
+        for piece, _ in new:
+            files.coalesce(1).write.parquet(f"{self.location(logical, 'files')}/{PIECE}={piece}")
+
+    # ------------------------------------------------------------- snapshots
+
+    def _snapshots(self, logical: str) -> list[str]:
+        """Catalog tables of the latest snapshots, the current one first."""
+        if not self.exists(logical):
+            return []
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.table_name(logical)} ('snapshots')").first()
+        return found["value"].split(",")
+
+    def _partitions(self, logical: str) -> list[tuple]:
+        """(piece, date) of every partition of the current snapshot; the date is None where there is none."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self._snapshots(logical)[0]}").collect()
+        specs = [[unquote(level.split("=", 1)[1]) for level in r[0].split("/")] for r in rows]
+        return [(piece, date[0] if date and date[0] != NULL_PARTITION else None) for piece, *date in specs]
+
+    def _write_piece(self, logical: str, df: DataFrame, *order: str) -> list[tuple]:
+        """Writes rows as a new piece, each date in few files; returns its partitions."""
+        part, piece = PARTITION_COLUMN[logical], uuid.uuid4().hex[:12]
+        path = f"{self.location(logical)}/{PIECE}={piece}"
+        rows = self._storage_frame(logical, df)
+        if part is None:
+            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(path)
+            return [(piece, None)]
+        rows.hint("rebalance", F.col(part)).write.partitionBy(part).parquet(path)
         try:
-            values = self.spark.read.parquet(path).select(part).distinct().collect()
+            values = df.sparkSession.read.parquet(path).select(part).distinct().collect()
         except AnalysisException:
             # Nothing was written: the new rows were empty.
-            return set()
-        return {None if r[0] is None else str(r[0]) for r in values}
+            return []
+        return [(piece, None if r[0] is None else str(r[0])) for r in values]
+
+    def _publish(self, logical: str, partitions: list[tuple]) -> None:
+        """Registers a snapshot of the given partitions and switches the table's view to it."""
+        fields, part = self.storage_schema(logical)
+        earlier = self._snapshots(logical)
+        snapshot = f"{self.table_name(logical)}_{uuid.uuid4().hex[:12]}"
+        stored = [f"`{f.name}` {_ddl_type(f.dataType)}" for f in fields] + [f"{PIECE} string"]
+        keys = [PIECE]
+        if part is not None:
+            stored.append(f"{part} date")
+            keys.append(part)
+        self.spark.sql(
+            f"CREATE TABLE {snapshot} ({', '.join(stored)}) USING parquet "
+            f"PARTITIONED BY ({', '.join(keys)}) LOCATION '{self.location(logical)}'"
+        )
+        if partitions:
+            specs = []
+            for piece, value in partitions:
+                date = "" if part is None else f", {part} = " + ("NULL" if value is None else f"'{value}'")
+                folder = "" if part is None else f"/{part}={NULL_PARTITION if value is None else value}"
+                place = f"{self.location(logical)}/{PIECE}={piece}{folder}"
+                specs.append(f"PARTITION ({PIECE} = '{piece}'{date}) LOCATION '{place}'")
+            self.spark.sql(f"ALTER TABLE {snapshot} ADD {' '.join(specs)}")
+        kept = [snapshot, *earlier[:SNAPSHOTS_KEPT]]
+        columns = ", ".join(f"`{f.name}`" for f in fields) + (f", {part}" if part else "")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.table_name(logical)} TBLPROPERTIES ('snapshots' = '{','.join(kept)}') "
+            f"AS SELECT {columns} FROM {snapshot}"
+        )
+        for old in earlier[SNAPSHOTS_KEPT:]:
+            # The catalog forgets the snapshot; stored files stay.
+            self.spark.sql(f"DROP TABLE IF EXISTS {old}")
 
     # ------------------------------------------------------------- publishing
 

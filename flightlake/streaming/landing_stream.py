@@ -7,7 +7,7 @@ file can be judged as a whole inside ``foreachBatch``.
 
 Exactly-once comes from the checkpoint plus idempotent batch writes:
 
-* staging rows replace their file's partition, and the success record is
+* staging rows replace their file's earlier rows, and the success record is
   appended after them; a replayed batch skips files that already have one;
 * aggregate streams write each batch's partial aggregate into a partition
   named by the batch id (replacing it on replay); the result is the sum of
@@ -95,7 +95,7 @@ class StagingSink:
             rows = typed.withColumn(
                 "flight_raw_id", F.shiftleft(F.col("_seq"), 32) + F.col("record_no").cast("long")
             ).withColumn("loaded_at", F.lit(now))
-            wh.overwrite_partitions(S.STAGING_RAW_TABLE, rows.drop("_seq"))
+            wh.replace_files(S.STAGING_RAW_TABLE, rows.drop("_seq"), good)
         records = []
         for r in sorted(plan, key=lambda r: r["path"]):
             ok = bool(r["accepted"])

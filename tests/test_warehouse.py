@@ -23,15 +23,90 @@ def test_positions_of_many_wide_rows(spark):
     assert tuple(found) == (60_000, 1, 60_000, 0)
 
 
-def test_a_merged_partition_is_repointed_and_has_few_files(spark, delivery, monkeypatch):
+def seen_after_each_statement(spark, monkeypatch, look):
+    """What a reader finds after every catalog statement from here on."""
+    seen, run = [], type(spark).sql
+
+    def watched(self, text, *args, **kwargs):
+        result = run(self, text, *args, **kwargs)
+        if text.startswith(("CREATE", "ALTER", "DROP")):
+            seen.append(look())
+        return result
+
+    monkeypatch.setattr(type(spark), "sql", watched)
+    return seen
+
+
+def test_readers_see_a_rebuilt_mart_change_at_once(spark, delivery, monkeypatch):
+    wh, lay = new_warehouse(spark), Layers(delivery)
+    built = jobs.build_layer(wh, lay, S.DELAY_MART_TABLE)
+    earlier, rows = built.first().processed_dttm, built.count()
+    name = wh.table_name(S.DELAY_MART_TABLE)
+    assert len(wh.partition_values(S.DELAY_MART_TABLE)) > 1
+
+    def look():
+        found = spark.table(name).groupBy("processed_dttm").count().collect()
+        return tuple((r["processed_dttm"] > earlier, r["count"]) for r in found)
+
+    # The new mart lacks one date, which must go with the rest.
+    last = built.agg(F.max("flight_date")).first()[0]
+    newer = built.where(F.col("flight_date") < F.lit(last)).withColumn("processed_dttm", F.current_timestamp())
+    left = newer.count()
+    with monkeypatch.context() as patched:
+        seen = seen_after_each_statement(spark, patched, look)
+        wh.replace(S.DELAY_MART_TABLE, newer)
+    assert set(seen) == {((False, rows),), ((True, left),)} and len(seen) <= 4
+
+
+def test_merged_dates_have_few_files_and_others_keep_theirs(spark, delivery):
     wh, lay = new_warehouse(spark), Layers(delivery)
     jobs.merge_batch(wh, lay, "2024-03-06")
-    statements, run = [], type(spark).sql
-    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: statements.append(text) or run(self, text, *a, **k))
-    wh.swap_partitions(S.PERFORMED_TABLE, wh.read(S.PERFORMED_TABLE).repartition(16), wh.partition_values(S.PERFORMED_TABLE))
-    assert any("SET LOCATION" in s for s in statements) and not any("DROP" in s for s in statements)
-    files = wh.read_stored(S.PERFORMED_TABLE).select("event_date", F.input_file_name().alias("file")).distinct()
-    assert max(r["count"] for r in files.groupBy("event_date").count().collect()) == 1
+
+    def files():
+        stored = wh.read_stored(S.PERFORMED_TABLE).select("event_date", F.input_file_name().alias("file")).distinct()
+        return {str(r["event_date"]): r["files"] for r in stored.groupBy("event_date").agg(F.collect_list("file").alias("files")).collect()}
+
+    before, first = files(), wh.partition_values(S.PERFORMED_TABLE)[0]
+    rows = wh.read(S.PERFORMED_TABLE).where(F.to_date("flight_dttm_local") == F.lit(first).cast("date"))
+    wh.swap_partitions(S.PERFORMED_TABLE, rows.repartition(16), [first])
+    after = files()
+    assert [d for d in before if before[d] != after[d]] == [first] and len(after[first]) == 1
+
+
+def test_rows_without_a_date_are_a_partition_of_their_own(spark, delivery):
+    wh, lay = new_warehouse(spark), Layers(delivery)
+    facts = lay.performed_from(lay.typed)
+    undated = facts.limit(1).withColumn("flight_dttm_local", F.lit(None).cast("timestamp_ntz"))
+    wh.replace(S.PERFORMED_TABLE, facts.unionByName(undated))
+    assert None in wh.partition_values(S.PERFORMED_TABLE)
+    assert wh.read(S.PERFORMED_TABLE).where("flight_dttm_local IS NULL").count() == 1
+    wh.swap_partitions(S.PERFORMED_TABLE, facts.limit(0), [None])
+    assert wh.read(S.PERFORMED_TABLE).count() == facts.count()
+
+
+def test_many_files_are_few_pieces_and_one_can_still_be_replaced(spark, monkeypatch):
+    d = Delivery(spark)
+    paths = [d.add_file(f"ontime/2024-03-05/{i}.csv.gz", [line(dep="0830"), line(dep="0930")]) for i in range(6)]
+    wh, records = new_warehouse(spark), d.inputs().records
+    ingest.stage_files(wh, records.where("record_no = 1"), paths[:4], 1, d.arrived)
+    ingest.stage_files(wh, records, paths[4:5], 5, d.arrived)
+    ingest.stage_files(wh, records, paths[5:], 6, d.arrived)
+    rows = wh.read(S.STAGING_RAW_TABLE).collect()
+
+    def pieces():
+        return len(wh._partitions(S.STAGING_RAW_TABLE))
+
+    def look():
+        return wh.read(S.STAGING_RAW_TABLE).count()
+
+    assert pieces() == 3 and len(rows) == 8
+    with monkeypatch.context() as patched:
+        seen = seen_after_each_statement(spark, patched, look)
+        assert wh.compact() == 3
+    assert set(seen) == {8} and pieces() == 1 and wh.compact() == 0
+    assert sorted(wh.read(S.STAGING_RAW_TABLE).collect()) == sorted(rows)
+    ingest.stage_files(wh, records, paths[:1], 7, d.arrived)
+    assert staged_files(wh) == dict(zip(paths, [2, 1, 1, 1, 2, 2]))
 
 
 def test_a_failed_write_is_recorded_and_retried(spark, delivery, monkeypatch):
