@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators import dimensions, facts, ledger, marts, monitoring, quality, reports, staging
+from flightlake.operators import dimensions, facts, ledger, marts, monitoring, prediction, quality, reports, staging
 from flightlake.plans.context import Layers
 from flightlake.schemas import LANDING_PREFIX
 from flightlake.sources import landing as landing_src
@@ -263,6 +263,11 @@ def aircraft_rotations(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.aircraft_rotations(monitoring.latest_flight_versions(lay.typed_with_file), lay.zones)
 
 
+def predict_arrival_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrival delays of the latest flights, foretold at take-off from earlier ones."""
+    return prediction.predict_arrival_delay(_layers(spark, base_dir).typed)
+
+
 def carrier_delay_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly delays per carrier with the change from the week before."""
     return monitoring.carrier_delay_trend(_layers(spark, base_dir).performed)
