@@ -94,10 +94,12 @@ def _ledger_rows(spark, rows: list[tuple]) -> DataFrame:
 
 
 def stage_files(
-    wh: Warehouse, records: DataFrame, files: list, first_seq: int, loaded_at: dt.datetime
+    wh: Warehouse, records: DataFrame, files: list, first_seq: int, loaded_at: dt.datetime, apart: bool = False
 ) -> DataFrame:
     """Makes the typed rows of ``files`` (path order) their rows in staging, in place of earlier ones.
 
+    With ``apart`` every file is stored in a piece of its own.
+
     flight_raw_id packs the file's load sequence number above the line number,
     so ids are unique across files and runs without any coordination.
     """
@@ -109,7 +111,7 @@ def stage_files(
     rows = typed.withColumn(
         "flight_raw_id", F.shiftleft(F.col("_seq"), 32) + F.col("record_no").cast("long")
     ).withColumn("loaded_at", F.lit(loaded_at))
-    wh.replace_files(S.STAGING_RAW_TABLE, rows.drop("_seq"), files)
+    wh.replace_files(S.STAGING_RAW_TABLE, rows.drop("_seq"), files, apart)
     return wh.read(S.STAGING_RAW_TABLE).filter(F.col("source_file").isin(files))
 
 

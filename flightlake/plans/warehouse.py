@@ -7,8 +7,9 @@
   nothing of it, and pieces that did not change are never copied.
 * the facts are cut by the UTC date of their instant (``event_date``) and the
   marts by ``flight_date``, so merges and repairs rewrite only the dates they touch.
-* staging has one piece per load, however many files it delivered. A list of
-  each piece's files tells which piece to rewrite when a file is loaded again.
+* staging has one piece per load, however many files it delivered, or one per file
+  on request. A list of each piece's files tells which piece to rewrite when a file
+  is loaded again.
 * the dimensions are replaced by a new version folder that the table is then
   pointed at.
 * the ledger is append-only; a file's success record is written after its
@@ -154,18 +155,21 @@ class Warehouse:
 
     # ------------------------------------------------------------- staging by file
 
-    def replace_files(self, logical: str, df: DataFrame, files: list) -> None:
+    def replace_files(self, logical: str, df: DataFrame, files: list, apart: bool = False) -> None:
         """Makes ``df`` the rows of the delivered ``files``; other files keep theirs.
 
-        The new rows are one piece. Pieces that hold rows of ``files`` from an earlier attempt are
-        written anew without them.
+        The new rows are one piece or, with ``apart``, one piece per file, written in one job all the
+        same. Pieces that hold rows of ``files`` from an earlier attempt are written anew without them.
         """
         current = self._partitions(logical)
         held = self._files(df.sparkSession, logical, current)
         again = [r[0] for r in held.where(F.col("source_file").isin(files)).select(PIECE).distinct().collect()]
-        new = self._write_piece(logical, df)
-        listed = df.sparkSession.createDataFrame([(f,) for f in files], "source_file string")
-        self._list_files(logical, new, listed)
+        if apart:
+            new = self._write_apart(logical, df, files)
+        else:
+            new = self._write_piece(logical, df)
+            listed = df.sparkSession.createDataFrame([(f,) for f in files], "source_file string")
+            self._list_files(logical, new, listed)
         others = ~F.col("source_file").isin(files)
         if not held.where(F.col(PIECE).isin(again) & others).isEmpty():
             new += self._merge_pieces(df.sparkSession, logical, held, again, others)
@@ -195,16 +199,40 @@ class Warehouse:
 
     def _files(self, spark: SparkSession, logical: str, partitions: list) -> DataFrame:
         """The delivered files of each piece; a small table beside the rows."""
-        paths = [f"{self.location(logical, 'files')}/{PIECE}={piece}" for piece, _ in partitions]
-        reader = spark.read.schema(f"source_file string, {PIECE} string")
-        if not paths:
+        pieces = [piece for piece, _ in partitions]
+        if not pieces:
             return spark.createDataFrame([], f"source_file string, {PIECE} string")
-        return reader.option("basePath", self.location(logical, "files")).parquet(*paths)
+        # Pieces written together share a list, which numbers them.
+        paths = sorted({f"{self.location(logical, 'files')}/{PIECE}={piece.split('.')[0]}" for piece in pieces})
+        reader = spark.read.schema(f"source_file string, number string, {PIECE} string")
+        listed = reader.option("basePath", self.location(logical, "files")).parquet(*paths)
+        return listed.select("source_file", F.concat_ws(".", PIECE, "number").alias(PIECE)).where(
+            F.col(PIECE).isin(pieces)
+        )
 
     def _list_files(self, logical: str, new: list, files: DataFrame) -> None:
         for piece, _ in new:
             files.coalesce(1).write.parquet(f"{self.location(logical, 'files')}/{PIECE}={piece}")
 
+    def _write_apart(self, logical: str, df: DataFrame, files: list) -> list[tuple]:
+        """Writes and lists each file's rows as a piece of its own, all in one job; returns their partitions."""
+        group = uuid.uuid4().hex[:12]
+        numbered = [(file, str(i)) for i, file in enumerate(files)]
+        listed = df.sparkSession.createDataFrame(numbered, "source_file string, number string")
+        name = F.concat_ws(".", F.lit(group), F.col("number"))
+        rows = self._storage_frame(logical, df).join(F.broadcast(listed), "source_file").withColumn(PIECE, name)
+        stored = [f.name for f in self.storage_schema(logical)[0]]
+        rows.select(*stored, PIECE).hint("rebalance", F.col(PIECE)).write.partitionBy(PIECE).parquet(
+            f"{self.location(logical)}/{group}"
+        )
+        self._list_files(logical, [(group, None)], listed)
+        return [(f"{group}.{number}", None) for _, number in numbered]
+
+    def _place(self, logical: str, piece: str) -> str:
+        """The folder of a piece; pieces written together lie in one named by their common part."""
+        group = f"{piece.split('.')[0]}/" if "." in piece else ""
+        return f"{self.location(logical)}/{group}{PIECE}={piece}"
+
     # ------------------------------------------------------------- snapshots
 
     def _snapshots(self, logical: str) -> list[str]:
@@ -223,7 +251,7 @@ class Warehouse:
     def _write_piece(self, logical: str, df: DataFrame, *order: str) -> list[tuple]:
         """Writes rows as a new piece, each date in few files; returns its partitions."""
         part, piece = PARTITION_COLUMN[logical], uuid.uuid4().hex[:12]
-        path = f"{self.location(logical)}/{PIECE}={piece}"
+        path = self._place(logical, piece)
         rows = self._storage_frame(logical, df)
         if part is None:
             (rows.sortWithinPartitions(*order) if order else rows).write.parquet(path)
@@ -255,7 +283,7 @@ class Warehouse:
             for piece, value in partitions:
                 date = "" if part is None else f", {part} = " + ("NULL" if value is None else f"'{value}'")
                 folder = "" if part is None else f"/{part}={NULL_PARTITION if value is None else value}"
-                place = f"{self.location(logical)}/{PIECE}={piece}{folder}"
+                place = f"{self._place(logical, piece)}{folder}"
                 specs.append(f"PARTITION ({PIECE} = '{piece}'{date}) LOCATION '{place}'")
             self.spark.sql(f"ALTER TABLE {snapshot} ADD {' '.join(specs)}")
         kept = [snapshot, *earlier[:SNAPSHOTS_KEPT]]

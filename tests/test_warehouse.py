@@ -109,6 +109,24 @@ def test_many_files_are_few_pieces_and_one_can_still_be_replaced(spark, monkeypa
     assert staged_files(wh) == dict(zip(paths, [2, 1, 1, 1, 2, 2]))
 
 
+def test_files_stored_apart_are_written_together_and_merged(spark):
+    d = Delivery(spark)
+    paths = [d.add_file(f"ontime/2024-03-05/{i}.csv.gz", [line(dep="0830"), line(dep="0930")]) for i in range(8)]
+    records, jobs_run = d.inputs().records, []
+    for count in (2, 8):
+        wh = new_warehouse(spark)
+        spark.sparkContext.setJobGroup(f"apart-{count}", "stage files apart")
+        ingest.stage_files(wh, records, paths[:count], 1, d.arrived, apart=True)
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"apart-{count}")))
+        assert len(wh._partitions(S.STAGING_RAW_TABLE)) == count
+    assert jobs_run[0] == jobs_run[1] > 0
+    # One of the files is loaded anew before the merge, another one after it.
+    ingest.stage_files(wh, records.where("record_no = 1"), paths[3:4], 9, d.arrived)
+    assert wh.compact() == 8 and len(wh._partitions(S.STAGING_RAW_TABLE)) == 1
+    ingest.stage_files(wh, records.where("record_no = 2"), paths[5:6], 10, d.arrived)
+    assert staged_files(wh) == dict(zip(paths, [2, 2, 2, 1, 2, 1, 2, 2]))
+
+
 def test_a_failed_write_is_recorded_and_retried(spark, delivery, monkeypatch):
     wh, lay = new_warehouse(spark, delivery), Layers(delivery)
 
