@@ -1,9 +1,10 @@
 """Structured Streaming over the landing area.
 
 Delivered files land as line objects (one Parquet object per delivered file,
-under a ``source_file=`` partition folder).  A file stream reads them with
-``maxFilesPerTrigger``, so each micro-batch holds whole delivered files and a
-file can be judged as a whole inside ``foreachBatch``.
+under a ``source_file=`` partition folder).  A file stream reads whole objects,
+so a file can be judged as a whole inside ``foreachBatch``.  Micro-batches are
+bounded by volume: every batch costs a few seconds whatever it holds, so a
+backlog of many small files is taken in few batches.
 
 Exactly-once comes from the checkpoint plus idempotent batch writes:
 
@@ -29,6 +30,9 @@ from flightlake.operators import facts, staging
 from flightlake.operators import ledger as ledger_ops
 from flightlake.plans.warehouse import Warehouse
 
+# Stored bytes of the files that one micro-batch takes (at least one file).
+BATCH_BYTES = 256 << 20
+
 RECORD_SCHEMA = T.StructType(
     [T.StructField("record_no", T.IntegerType())]
     + [T.StructField(c, T.StringType()) for c in S.RAW_FLIGHT_COLUMNS]
@@ -40,11 +44,15 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def read_landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 8) -> DataFrame:
-    """Lines of delivered files as a stream, whole files per micro-batch."""
+def read_landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of delivered files as a stream, whole files per micro-batch.
+
+    A batch takes files up to ``BATCH_BYTES`` or, if given, ``files_per_trigger`` files.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.schema(RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .option("basePath", landing_dir)
         .parquet(landing_dir)
     )
@@ -117,7 +125,12 @@ class StagingSink:
 
 
 def start_staging_stream(
-    spark: SparkSession, wh: Warehouse, landing_dir: str, landing: DataFrame, checkpoint: str, files_per_trigger: int = 8
+    spark: SparkSession,
+    wh: Warehouse,
+    landing_dir: str,
+    landing: DataFrame,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
 ):
     stream = read_landing_stream(spark, landing_dir, files_per_trigger)
     return (

@@ -74,3 +74,28 @@ def test_partial_aggregates_equal_batch_answer(spark):
     ls.start_partial_stream(spark, landing_dir, canc, f"{root}/cancels", f"{root}/_ck2", 2).awaitTermination()
     rows = ls.daily_cancellations_result(spark, f"{root}/cancels").collect()
     assert sum(r["cancelled_flights"] for r in rows) == lay.cancelled.count() == 1
+
+
+def many_files(spark):
+    """Ten small files, one flight each; every other flight is cancelled."""
+    d = Delivery(spark)
+    for i in range(10):
+        over = {"cancelled": "1", "cancellationcode": "A"} if i % 2 else {}
+        d.add_file(f"ontime/2024-03-05/{i}.csv.gz", [line(dep="0830", delay="6.00", **over)])
+    inputs, root = d.inputs(), run_dir(spark, "many-test")
+    land(inputs, f"{root}/landing", [row[0] for row in d.landing])
+    return inputs, root
+
+
+def batches(query):
+    query.awaitTermination()
+    return sum(p.numInputRows > 0 for p in query.recentProgress)
+
+
+def test_a_backlog_of_small_files_is_staged_in_one_batch(spark):
+    inputs, root = many_files(spark)
+    wh = Warehouse(spark, root, prefix=f"s{uuid.uuid4().hex[:8]}_")
+    wh.create_missing()
+    assert batches(ls.start_staging_stream(spark, wh, f"{root}/landing", inputs.landing, f"{root}/_ck")) == 1
+    assert wh.read(S.STAGING_RAW_TABLE).select("source_file").distinct().count() == 10
+    assert wh.read(S.LEDGER_TABLE).where("status = 'success'").count() == 10
