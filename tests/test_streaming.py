@@ -99,3 +99,17 @@ def test_a_backlog_of_small_files_is_staged_in_one_batch(spark):
     assert batches(ls.start_staging_stream(spark, wh, f"{root}/landing", inputs.landing, f"{root}/_ck")) == 1
     assert wh.read(S.STAGING_RAW_TABLE).select("source_file").distinct().count() == 10
     assert wh.read(S.LEDGER_TABLE).where("status = 'success'").count() == 10
+
+
+def test_hourly_delays_do_not_depend_on_the_volume_of_a_batch(spark, monkeypatch):
+    inputs, root = many_files(spark)
+    lay = Layers(inputs)
+    partial = ls.hourly_delay_partials(inputs.landing, lay.airports, lay.zones)
+    for volume, expected in ((ls.BATCH_BYTES, 1), (1, 10)):
+        monkeypatch.setattr(ls, "BATCH_BYTES", volume)
+        out = f"{root}/hourly-{volume}"
+        query = ls.start_partial_stream(spark, f"{root}/landing", partial, out, f"{root}/_ck-{volume}")
+        assert batches(query) == expected
+        rows = ls.hourly_delays_result(spark, out).collect()
+        found = [(r.window_start, r.total_flights, r.total_delayed_flights, float(r.avg_delay_mins)) for r in rows]
+        assert found == [(dt.datetime(2024, 3, 5, 13), 5, 5, 6.0)]
