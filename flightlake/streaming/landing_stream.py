@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from flightlake import schemas as S
 from flightlake.functions.measures import cents, mean_from_cents
-from flightlake.operators import facts, staging
+from flightlake.operators import staging
 from flightlake.operators import ledger as ledger_ops
 from flightlake.plans.context import Layers
 from flightlake.plans.warehouse import Warehouse
@@ -238,7 +238,7 @@ def daily_cancellation_partials(landing: DataFrame, airports: DataFrame, zones:
     """Per micro-batch: accepted files' cancelled fact rows by day, origin and code."""
 
     def partial(lay: Layers) -> DataFrame:
-        return facts.flights_cancelled(lay.typed, lay.airports, lay.zones).groupBy(
+        return lay.cancelled.groupBy(
             F.to_date("sched_dttm_local").alias("flight_date"), "origin_airport_dk", "cancellation_code"
         ).agg(F.count(F.lit(1)).alias("cancelled_flights"))
 

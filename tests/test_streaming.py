@@ -113,3 +113,12 @@ def test_hourly_delays_do_not_depend_on_the_volume_of_a_batch(spark, monkeypatch
         rows = ls.hourly_delays_result(spark, out).collect()
         found = [(r.window_start, r.total_flights, r.total_delayed_flights, float(r.avg_delay_mins)) for r in rows]
         assert found == [(dt.datetime(2024, 3, 5, 13), 5, 5, 6.0)]
+
+
+def test_a_backlog_of_cancellations_is_counted_in_one_batch(spark):
+    inputs, root = many_files(spark)
+    lay = Layers(inputs)
+    partial = ls.daily_cancellation_partials(inputs.landing, lay.airports, lay.zones)
+    assert batches(ls.start_partial_stream(spark, f"{root}/landing", partial, f"{root}/out", f"{root}/_ck")) == 1
+    rows = ls.daily_cancellations_result(spark, f"{root}/out").collect()
+    assert [(r.flight_date, r.cancellation_code, r.cancelled_flights) for r in rows] == [(dt.date(2024, 3, 5), "A", 5)]
