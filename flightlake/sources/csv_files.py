@@ -12,8 +12,9 @@ with different column orders stay correct.  Parsing uses Spark's CSV reader
 in multi-line mode, so quoted commas, doubled quotes and line breaks inside
 a value survive.  A gzip file cannot be split, so each file is read in order
 by one task; line numbers come from ``monotonically_increasing_id`` minus the
-id of the file's header row (one small per-file aggregate), without
-shuffling any line.
+id of the file's header row.  Files are parsed twice: once for their headers
+(one row per file, sent to every task) and once for their lines, which are
+never shuffled.
 """
 
 from __future__ import annotations
@@ -110,9 +111,9 @@ def read_csv_rows(spark: SparkSession, paths: list[str], width: int | None = Non
     if width is None:
         # Spark does not answer from raw records alone, so a parsed field is read with them.
         heads = read_csv_rows(spark, paths, 1).groupBy("_file").agg(
-            F.min_by("_n", "_id").alias("_n"), F.max(F.col("_fields")[0]).alias("_field")
+            F.min_by("_raw", "_id").alias("_raw"), F.max(F.col("_fields")[0]).alias("_field")
         )
-        width = heads.agg(F.max("_n"), F.max("_field")).first()[0] or 1
+        width = heads.agg(F.max(count_fields(F.col("_raw"))), F.max("_field")).first()[0] or 1
     fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
     raw = F.col(_RAW)
     rows = (
@@ -151,30 +152,34 @@ def read_flight_lines(spark: SparkSession, root: str, paths: list[str] | None =
         listed = _objects(spark, root).filter(F.col("path").endswith(".csv.gz"))
         # One row per delivered file: the list of files to open.
         paths = [r[0] for r in listed.select("uri").collect()]
-    rows = read_csv_rows(spark, paths)
-    # The header is each file's first row, i.e. its smallest id (one row per file).
-    first = rows.groupBy("_file").agg(
-        F.min_by("_fields", "_id").alias("_head"),
-        F.min_by("_raw", "_id").alias("_head_raw"),
-        F.min_by("_n", "_id").alias("_head_n"),
-        F.min("_id").alias("_head_id"),
+    # The header is each file's first row, i.e. its smallest id.
+    first = read_csv_rows(spark, paths, len(RAW_FLIGHT_COLUMNS)).groupBy("_file").agg(
+        F.min("_id").alias("_head_id"), F.min_by(F.struct("_fields", "_n", "_raw"), "_id").alias("_head")
     )
     # An empty name keeps its place, so the names after it still bind to their own fields.
     names = F.transform(
-        F.slice("_head", F.lit(1), F.col("_head_n")),
+        F.slice("_head._fields", F.lit(1), F.col("_head._n")),
         lambda v: F.lower(F.trim(F.regexp_replace(F.coalesce(v, F.lit("")), "^\ufeff", ""))),
     )
-    heads = first.select("_file", "_head_id", names.alias("_names"), "_head", "_head_raw")
-    data = rows.join(heads, "_file", "inner").filter(F.col("_id") != F.col("_head_id"))
+    line = F.coalesce("_head._raw", F.array_join("_head._fields", ",", ""))
+    found = first.select("_file", "_head_id", names.alias("_names"), line.alias("header_line"))
+    # One row per delivered file, like the list of files itself.
+    heads = spark.createDataFrame(found.collect(), found.schema)
+    width = heads.agg(F.max(F.size("_names"))).first()[0] or 1
+    # Where each flight column stands in a file; of equal names the last one counts.
+    places = F.array(*[
+        F.size("_names") - F.nullif(F.array_position(F.reverse("_names"), F.lit(name)), F.lit(0))
+        for name in RAW_FLIGHT_COLUMNS
+    ])
+    bound = heads.select(
+        "_file", "_head_id", F.size("_names").alias("_width"), places.cast("array<int>").alias("_places")
+    )
+    rows = read_csv_rows(spark, paths, width)
+    data = rows.join(F.broadcast(bound), "_file", "inner").filter(F.col("_id") != F.col("_head_id"))
     n_fields = F.col("_n")
-    width = F.size(F.col("_names"))
+    width = F.col("_width")
     extra = F.slice(F.col("_fields"), width + 1, F.greatest(n_fields - width, F.lit(0)))
-    cols = []
-    for name in RAW_FLIGHT_COLUMNS:
-        # Of equal names the last one counts.
-        from_end = F.array_position(F.reverse("_names"), F.lit(name))
-        value = F.when(from_end > 0, F.element_at(F.col("_fields"), (width - from_end + 1).cast("int")))
-        cols.append(value.alias(name))
+    cols = [F.get("_fields", F.col("_places")[i]).alias(name) for i, name in enumerate(RAW_FLIGHT_COLUMNS)]
     lines = data.select(
         _relative(F.col("_file"), _uri(root)).alias("source_file"),
         (F.col("_id") - F.col("_head_id")).cast("int").alias("record_no"),
@@ -182,10 +187,7 @@ def read_flight_lines(spark: SparkSession, root: str, paths: list[str] | None =
         n_fields.cast("long").alias("n_fields"),
         F.when(n_fields > width, F.array_join(extra, ",", "")).alias("extra_fields"),
     )
-    headers = heads.select(
-        _relative(F.col("_file"), _uri(root)).alias("path"),
-        F.coalesce(F.col("_head_raw"), F.array_join(F.col("_head"), ",", "")).alias("header_line"),
-    )
+    headers = heads.select(_relative(F.col("_file"), _uri(root)).alias("path"), "header_line")
     return lines, headers
 
 

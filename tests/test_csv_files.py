@@ -138,3 +138,24 @@ def test_zone_file_takes_two_columns_by_position(spark):
     for wrong in ([["a"], ["1"]], [["a", "b", "c"], ["1", "2", "3"]], [["a", "b"], ["1", "2", "3"]]):
         with pytest.raises(ValueError, match="instead of two"):
             csv_files.read_zone_file(spark, write_csv(spark, wrong))
+
+
+def test_lines_are_not_shuffled_to_their_headers(spark, tmp_path, capsys):
+    root = tmp_path / "ontime"
+    root.mkdir()
+    for i, names in enumerate([RAW_FLIGHT_COLUMNS, RAW_FLIGHT_COLUMNS[::-1] + ["more"]]):
+        with gzip.open(root / f"{i}.csv.gz", "wt") as out:
+            out.write(",".join(names) + "\n" + ",".join(f"{n}-{i}" for n in names) + "\n")
+    lines, _ = csv_files.read_flight_lines(spark, str(root))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with files that are far too large to be sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines.explain()
+        rows = lines.orderBy("source_file").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+    for i, row in enumerate(rows):
+        assert [row[n] for n in RAW_FLIGHT_COLUMNS] == [f"{n}-{i}" for n in RAW_FLIGHT_COLUMNS]
